@@ -11,3 +11,16 @@ The package is organised by what code does:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_python_helpers_by_value() -> None:
+    """Send this package's Python helpers (pandas UDFs and grouped-map functions) to tasks by
+    value, so executors run them without the package being installed on every worker."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_python_helpers_by_value()
