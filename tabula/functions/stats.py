@@ -11,6 +11,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -88,7 +89,7 @@ def chi2_upper_tail(statistic: float | None, dof: int | None) -> float | None:
     return _gamma_continued_fraction(a, x)
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def chi2_p_value(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     """Vectorised chi-square upper tail, for per-group tests such as one test per word."""
     out = [

@@ -17,8 +17,9 @@ KEY = ("user_id", "item_id")
 CURRENT_COLUMNS = ("user_id", "item_id", "rating", "rated_at")
 
 
-def is_valid_rating(rating: Column = F.col("rating")) -> Column:
-    """A usable rating: not NULL and between 1 and 5 inclusive."""
+def is_valid_rating(rating: Column | None = None) -> Column:
+    """A usable rating: not NULL and between 1 and 5 inclusive (column ``rating`` by default)."""
+    rating = F.col("rating") if rating is None else rating
     return F.coalesce(rating.between(1.0, 5.0), F.lit(False))
 
 
