@@ -7,6 +7,8 @@ aggregates map-side, so a heavily repeated id never lands whole in one task.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -33,6 +35,8 @@ from tabula.sources.tables import MEASUREMENTS, read_table
 
 SEED = 42
 TRAIN_SHARE = 0.8
+# Independent model fits submitted to the cluster at the same time.
+PARALLEL_FITS = 4
 
 
 def _all_measured() -> Column:
@@ -280,7 +284,7 @@ def flower_tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFram
         evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
         cv = CrossValidator(
             estimator=tree, estimatorParamMaps=grid, evaluator=evaluator, numFolds=5,
-            foldCol="fold", seed=SEED,
+            foldCol="fold", seed=SEED, parallelism=PARALLEL_FITS,
         )
         metrics = cv.fit(data).avgMetrics
     finally:
@@ -353,20 +357,23 @@ def flower_kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks: range = rang
     data = _assembler().transform(_complete_measurements(spark, data_dir)).select(
         "flower_id", *MEASUREMENTS, "features"
     ).persist()
+    def fit(k: int) -> tuple:
+        model = KMeans(featuresCol="features", k=k, maxIter=20, seed=SEED).fit(data)
+        centres = [list(map(float, c)) for c in model.clusterCenters()]
+        assigned = model.transform(data).withColumn(
+            "d2", F.pow(_centre_distance(centres, F.col("prediction")), 2)
+        )
+        sizes = assigned.groupBy("prediction").agg(F.count(F.lit(1)).alias("size"), F.sum("d2").alias("c"))
+        row = sizes.agg(
+            F.sum("size").alias("n"), F.sum("c").alias("cost"),
+            F.sort_array(F.collect_list("size"), asc=False).alias("sizes"),
+        ).first()
+        return (k, int(row["n"] or 0), float(row["cost"] or 0.0), [int(s) for s in row["sizes"]])
+
     try:
-        results = []
-        for k in ks:
-            model = KMeans(featuresCol="features", k=k, maxIter=20, seed=SEED).fit(data)
-            centres = [list(map(float, c)) for c in model.clusterCenters()]
-            assigned = model.transform(data).withColumn(
-                "d2", F.pow(_centre_distance(centres, F.col("prediction")), 2)
-            )
-            sizes = assigned.groupBy("prediction").agg(F.count(F.lit(1)).alias("size"), F.sum("d2").alias("c"))
-            row = sizes.agg(
-                F.sum("size").alias("n"), F.sum("c").alias("cost"),
-                F.sort_array(F.collect_list("size"), asc=False).alias("sizes"),
-            ).first()
-            results.append((k, int(row["n"] or 0), float(row["cost"] or 0.0), [int(s) for s in row["sizes"]]))
+        # The fits are independent Spark jobs; submitting them together lets them share the cluster.
+        with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+            results = list(pool.map(fit, ks))
     finally:
         data.unpersist()
     return spark.createDataFrame(results, "k int, n bigint, cost double, sizes array<bigint>")

@@ -8,6 +8,8 @@ ten iterations, so a lost executor does not replay the whole fit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from tabula.sources.tables import read_table
 
 SEED = 42
 TRAIN_SHARE = 0.8
+PARALLEL_FITS = 3
 RANK = 10
 MAX_ITER = 20
 REG = 0.01
@@ -102,12 +105,17 @@ def als_hyperparameter_search(
     try:
         train = pairs.where(F.col("side") == "train")
         test = pairs.where(F.col("side") == "test")
-        results = []
-        for rank in ranks:
-            for reg in penalties:
-                scored = _fit(train, rank, reg).transform(test)
-                row = scored.agg(F.count(F.lit(1)).alias("n"), rmse("rating", "prediction").alias("e")).first()
-                results.append((rank, reg, int(row["n"]), None if row["e"] is None else float(row["e"])))
+
+        def evaluate(params: tuple[int, float]) -> tuple:
+            rank, reg = params
+            scored = _fit(train, rank, reg).transform(test)
+            row = scored.agg(F.count(F.lit(1)).alias("n"), rmse("rating", "prediction").alias("e")).first()
+            return (rank, reg, int(row["n"]), None if row["e"] is None else float(row["e"]))
+
+        grid = [(rank, reg) for rank in ranks for reg in penalties]
+        # Each fit is its own set of Spark jobs; running them together keeps the cluster busy.
+        with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+            results = list(pool.map(evaluate, grid))
     finally:
         pairs.unpersist()
     finite = [r for r in results if r[3] is not None]

@@ -135,9 +135,13 @@ def rating_stream_daily_top_items(
 
 
 def rating_stream_hourly_users_approx(
-    spark: SparkSession, data_dir: str, rsd: float = 0.01, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, rsd: float = 0.02, work_dir: str | None = None
 ) -> DataFrame:
-    """Per UTC hour of rating: exact rows and an estimate of distinct raters (HyperLogLog++)."""
+    """Per UTC hour of rating: exact rows and an estimate of distinct raters (HyperLogLog++).
+
+    The sketch is the whole per-hour state: its size is fixed by ``rsd`` (2% keeps the 10%
+    tolerance five standard errors away) and does not grow with the raters of the hour.
+    """
     work_dir = work_dir or fresh_dir(spark, "rating-stream-hourly-users")
     counted = _events(spark, data_dir, deduplicate=False).where(_not_late())
     agg = counted.groupBy(F.window("rated_at", "1 hour").start.alias("window_start")).agg(

@@ -42,3 +42,12 @@ def medium_dir() -> str:
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small copies of the tables with NULLs, repeated rows and repeated keys, when present."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd table set next to the scale folders")
+    return path
