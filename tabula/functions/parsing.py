@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits, optional dot and digits. No exponent, no comma.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# \z anchors at the very end, so a trailing line break does not pass as it would with $.
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A base-10 integer: optional minus sign and digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 

@@ -20,11 +20,12 @@ from tabula.sources.tables import SCHEMAS
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame over the files of table ``name`` in ``data_dir``."""
+    """A streaming DataFrame over the files of table ``name`` in ``data_dir``: ``<name>.parquet``
+    and any later parts named ``<name>-<suffix>.parquet``, one or more files per micro-batch."""
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
         .parquet(data_dir)
     )
 
