@@ -22,24 +22,23 @@ def chi_square_independence(df: DataFrame, a: str, b: str, weight: Column | None
     cells = (
         df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
         .groupBy(a, b)
-        .agg(F.sum(w).cast("double").alias("o"))
+        .agg(F.sum(w).cast("double").alias("__obs"))
     )
-    rows = cells.groupBy(a).agg(F.sum("o").alias("r"))
-    cols = cells.groupBy(b).agg(F.sum("o").alias("c"))
+    rows = cells.groupBy(a).agg(F.sum("__obs").alias("__row_total"))
+    cols = cells.groupBy(b).agg(F.sum("__obs").alias("__col_total"))
     joined = cells.join(rows, a).join(cols, b)
+    obs = F.col("__obs")
     summary = joined.agg(
-        F.sum("o").alias("n"),
-        F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("c"))).alias("s"),
-        F.count_distinct(a).alias("ra"),
-        F.count_distinct(b).alias("cb"),
-    )
-    dof = ((F.col("ra") - 1) * (F.col("cb") - 1)).cast("int")
-    result = summary.select(
-        F.when(F.col("n") > 0, F.col("n") * (F.col("s") - 1.0)).alias("statistic"),
-        F.coalesce(dof, F.lit(0)).alias("dof"),
+        F.sum(obs).alias("__n"),
+        F.sum(obs * obs / (F.col("__row_total") * F.col("__col_total"))).alias("__s"),
+        F.count_distinct(a).alias("__rows"),
+        F.count_distinct(b).alias("__cols"),
     )
+    dof = ((F.col("__rows") - 1) * (F.col("__cols") - 1)).cast("int")
+    statistic = F.when(F.col("__n") > 0, F.greatest(F.col("__n") * (F.col("__s") - 1.0), F.lit(0.0)))
+    result = summary.select(statistic.alias("statistic"), F.coalesce(dof, F.lit(0)).alias("dof"))
     return result.select(
-        F.when(F.col("statistic") < 0, F.lit(0.0)).otherwise(F.col("statistic")).alias("statistic"),
+        "statistic",
         "dof",
         F.when(F.col("dof") > 0, chi2_p_value(F.col("statistic"), F.col("dof"))).alias("p_value"),
     )
