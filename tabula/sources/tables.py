@@ -77,8 +77,9 @@ MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` in a folder of Parquet tables."""
-    return os.path.join(data_dir, f"{name}.parquet")
+    """Location of table ``name`` in a folder of Parquet tables: the file ``<name>.parquet`` and
+    any parts appended later as ``<name>-<suffix>.parquet``."""
+    return os.path.join(data_dir, f"{{{name}.parquet,{name}-*.parquet}}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
