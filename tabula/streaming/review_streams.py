@@ -21,11 +21,17 @@ def fit_sentiment_model(spark: SparkSession, data_dir: str, model_dir: str) -> s
     return model_dir
 
 
-def review_stream_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """One prediction per review with text, scored as the reviews stream in."""
+def review_stream_scoring(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """One prediction per review with text, scored as the reviews stream in.
+
+    The model is fitted and saved before streaming starts (unless ``model_dir`` already holds
+    one), so a restart scores the remaining reviews with the very same model.
+    """
     work_dir = work_dir or fresh_dir(spark, "review-stream-scoring")
-    model_dir = posixpath.join(work_dir, "model")
-    if not _exists(spark, model_dir):
+    model_dir = model_dir or posixpath.join(work_dir, "model")
+    if not _exists(model_dir):
         fit_sentiment_model(spark, data_dir, model_dir)
     model = PipelineModel.load(model_dir)
     reviews = review_words(stream_table(spark, data_dir, "review_lines"))
@@ -37,7 +43,8 @@ def review_stream_scoring(spark: SparkSession, data_dir: str, work_dir: str | No
     return spark.read.parquet(out)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _exists(path: str) -> bool:
+    """Whether a saved pipeline can be loaded from ``path``."""
     try:
         PipelineModel.load(path)
         return True
