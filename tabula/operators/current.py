@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tabula.sinks import CommittedBatches
 
 KEY = ("user_id", "item_id")
 CURRENT_COLUMNS = ("user_id", "item_id", "rating", "rated_at")
@@ -43,23 +44,21 @@ def merge_current(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 class CurrentRatingsTable:
-    """A stored current-ratings table kept as numbered Parquet versions under one folder.
+    """A stored current-ratings table kept as numbered versions under one folder.
 
-    Version ``n`` holds the whole table after batch ``n``. Upserting batch ``n`` again when its
-    version exists changes nothing, which makes replays after a restart harmless. A version only
-    becomes visible when its write job commits.
+    Version ``n`` holds the whole table after batch ``n``. Upserting batch ``n`` again once its
+    version is committed changes nothing, which makes replays after a restart harmless. Versions
+    are written through ``CommittedBatches``: no folder is ever overwritten or deleted.
     """
 
+    SCHEMA = "user_id bigint, item_id bigint, rating float, rated_at timestamp"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.versions_store = CommittedBatches(spark, path)
 
     def versions(self) -> list[int]:
-        try:
-            found = self.spark.read.parquet(self.path).select("version").distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(int(r["version"]) for r in found)
+        return sorted(self.versions_store.committed())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version`` (default: the latest); empty before the first batch."""
@@ -67,12 +66,8 @@ class CurrentRatingsTable:
         if version is None:
             version = known[-1] if known else None
         if version is None:
-            return self.spark.createDataFrame([], "user_id bigint, item_id bigint, rating float, rated_at timestamp")
-        return (
-            self.spark.read.parquet(self.path)
-            .where(F.col("version") == version)
-            .select(*CURRENT_COLUMNS)
-        )
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return self.versions_store.read(version).select(*CURRENT_COLUMNS)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge ``batch`` as version ``batch_id``; returns False when that version already exists."""
@@ -82,6 +77,4 @@ class CurrentRatingsTable:
         if known and batch_id < known[-1]:
             raise ValueError(f"batch {batch_id} arrives after batch {known[-1]}; batch ids must increase")
         stored = self.read(known[-1] if known else None)
-        merged = merge_current(stored, batch)
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
-        return True
+        return self.versions_store.write(merge_current(stored, batch), batch_id)

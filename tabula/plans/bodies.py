@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabula.functions.keys import hash_unit, side_by_weights
 from tabula.functions.stats import pearson
 from tabula.models.evaluation import holdout_report
+from tabula.models.partitioning import spread_for_fitting
 from tabula.plans.job import JobResult
 from tabula.sources.bodies import parse_body_lines
 from tabula.sources.tables import read_table
@@ -47,7 +48,7 @@ def body_decision_tree_job(spark: SparkSession, data_dir: str) -> JobResult:
     u = hash_unit("line_id", "pair_pos", seed=SEED)
     # The tree learns classes 0 .. k-1; file codes 1 and 2 are shifted down and back up.
     data = (
-        rows.withColumn("u", u)
+        spread_for_fitting(rows).withColumn("u", u)
         .withColumn("side", side_by_weights(F.col("u"), (TRAIN_SHARE, 1 - TRAIN_SHARE)))
         .withColumn("label0", F.col("category") - 1)
     )

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tabula.functions.keys import fold_of, hash_unit, side_by_weights
 from tabula.models.evaluation import holdout_report
+from tabula.models.partitioning import spread_for_fitting
 from tabula.operators.correlation import correlation_matrix
 from tabula.operators.summary import column_summary, grouped_column_summary
 from tabula.plans.job import JobResult
@@ -91,6 +92,7 @@ def _tree(max_depth: int = 5) -> DecisionTreeClassifier:
 
 def _fit_and_score(data: DataFrame, stages: list) -> tuple[PipelineModel, DataFrame]:
     """Fit a pipeline on the training side and score every row; prediction becomes an int."""
+    data = spread_for_fitting(data)
     model = Pipeline(stages=stages).fit(data.where(F.col("side") == "train"))
     scored = model.transform(data).withColumn("prediction", F.col("prediction").cast("int"))
     return model, scored
@@ -276,7 +278,7 @@ def flower_tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFram
     """Pick the tree depth among 3, 5 and 8 by 5-fold cross-validation on hash folds."""
     depths = [3, 5, 8]
     data = labelled_flowers(spark, data_dir).withColumn("fold", fold_of(F.col("u"), 5))
-    data = _assembler().transform(data).select("features", "label", "fold").persist()
+    data = spread_for_fitting(_assembler().transform(data).select("features", "label", "fold")).persist()
     try:
         rows = data.count()
         tree = _tree()
@@ -299,8 +301,8 @@ def flower_tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFram
 def flower_model_batch_score_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> JobResult:
     """Fit a species tree, save it, load it back and score every distinct flower with the copy."""
     model_dir = model_dir or fresh_dir(spark, "flower-species-model")
-    training = labelled_flowers(spark, data_dir)
-    Pipeline(stages=[_assembler(), _tree()]).fit(training).write().overwrite().save(model_dir)
+    training = spread_for_fitting(labelled_flowers(spark, data_dir))
+    Pipeline(stages=[_assembler(), _tree()]).fit(training).save(model_dir)
     loaded = PipelineModel.load(model_dir)
     flowers = distinct_flowers(spark, data_dir)
     scorable = _all_measured()
@@ -354,8 +356,8 @@ def flower_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks: range = range(2, 9)) -> DataFrame:
     """Within-cluster cost and cluster sizes of k-means for each k, on all measured flowers."""
-    data = _assembler().transform(_complete_measurements(spark, data_dir)).select(
-        "flower_id", *MEASUREMENTS, "features"
+    data = spread_for_fitting(
+        _assembler().transform(_complete_measurements(spark, data_dir)).select("flower_id", *MEASUREMENTS, "features")
     ).persist()
     def fit(k: int) -> tuple:
         model = KMeans(featuresCol="features", k=k, maxIter=20, seed=SEED).fit(data)
@@ -382,7 +384,7 @@ def flower_kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks: range = rang
 def flower_lda_job(spark: SparkSession, data_dir: str) -> JobResult:
     data = labelled_flowers(spark, data_dir, nonnegative=True)
     train = _assembler().transform(data.where(F.col("side") == "train")).select("flower_id", "features")
-    train = train.persist()
+    train = spread_for_fitting(train).persist()
     try:
         model = LDA(k=3, maxIter=40, seed=SEED, featuresCol="features").fit(train)
         log_likelihood = float(model.logLikelihood(train))

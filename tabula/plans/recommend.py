@@ -143,7 +143,7 @@ def recommender_model_persist_job(spark: SparkSession, data_dir: str, model_dir:
     """Fit on all current ratings, save, load the saved copy and score the training pairs with it."""
     model_dir = model_dir or fresh_dir(spark, "rating-model")
     pairs = _with_int_ids(current_ratings(read_table(spark, data_dir, "movie_ratings")))
-    _fit(pairs).write().overwrite().save(model_dir)
+    _fit(pairs).save(model_dir)
     loaded = ALSModel.load(model_dir)
     scored = loaded.transform(pairs).select(
         "user_id", "item_id", "rating", F.col("prediction").cast("float").alias("prediction")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabula.functions.keys import hash_unit, side_by_weights
 from tabula.models.evaluation import holdout_report
+from tabula.models.partitioning import spread_for_fitting
 from tabula.operators.text import (
     NUM_BUCKETS,
     document_frequencies,
@@ -41,6 +42,11 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_words(read_table(spark, data_dir, "review_lines"))
 
 
+def reviews_for_fitting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews spread over the cluster's task slots, for the iterative estimators."""
+    return spread_for_fitting(reviews(spark, data_dir))
+
+
 def review_prep_job(spark: SparkSession, data_dir: str) -> JobResult:
     raw = read_table(spark, data_dir, "review_lines")
     rows = review_words(raw).select("review_id", "label", "words")
@@ -137,7 +143,7 @@ def review_sentiment_svc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_topics_job(spark: SparkSession, data_dir: str) -> JobResult:
     """Three-topic LDA on word counts of all reviews: mixtures, top words and fit bounds."""
-    docs = reviews(spark, data_dir).select("review_id", "words")
+    docs = reviews_for_fitting(spark, data_dir).select("review_id", "words")
     counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_VOCABULARY, minDF=1.0)
     cv_model = counts.fit(docs)
     vectors = cv_model.transform(docs).select("review_id", "words", "features").persist()

@@ -1,8 +1,8 @@
 """Streaming jobs over the rating events and the raw rating file.
 
 Every job keeps a checkpoint under the shared checkpoint folder and writes through a sink that
-is exactly-once across restarts: the file sink's commit log, or per-batch folders that a
-replayed batch overwrites with the same rows. Repeated deliveries are dropped with streaming
+is exactly-once across restarts: the file sink's commit log, or committed per-batch folders
+where a replayed batch is skipped. Repeated deliveries are dropped with streaming
 de-duplication over all five columns, whose state lives in the (distributed) state store; no
 watermark is used there because a repeat may arrive arbitrarily late. Aggregations run in
 update mode and emit only the groups a batch changed.
@@ -11,6 +11,7 @@ update mode and emit only the groups a batch changed.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,7 +50,8 @@ def rating_lines_stream_parse(spark: SparkSession, data_dir: str, work_dir: str
 
     lines = stream_table(spark, data_dir, "rating_lines")
     run_available(lines.writeStream.foreachBatch(write), posixpath.join(work_dir, "checkpoint"))
-    return spark.read.parquet(valid.path).select("line_id", "user_id", "item_id", "rating")
+    schema = "line_id bigint, user_id bigint, item_id bigint, rating float"
+    return valid.all_rows(schema).select("line_id", "user_id", "item_id", "rating")
 
 
 def rating_stream_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -177,7 +179,8 @@ def rating_stream_model_refresh(
             userCol="user", itemCol="item", ratingCol="rating", rank=10, maxIter=20, regParam=0.01,
             seed=SEED, coldStartStrategy="drop",
         ).fit(current)
-        model.write().overwrite().save(posixpath.join(work_dir, "models", f"batch_id={batch_id}"))
+        # A replayed batch refits the same model; each fit is kept in its own new folder.
+        model.save(posixpath.join(work_dir, "models", f"batch_id={batch_id}", uuid.uuid4().hex))
         recs = model.recommendForAllUsers(k).select(
             F.col("user").cast("bigint").alias("user_id"), F.posexplode("recommendations").alias("pos", "rec")
         ).select(
@@ -191,6 +194,6 @@ def rating_stream_model_refresh(
 
     events = _events(spark, data_dir, deduplicate=False)
     run_available(events.writeStream.foreachBatch(refresh), posixpath.join(work_dir, "checkpoint"))
-    rows = spark.read.parquet(served.path)
+    rows = served.all_rows("user_id bigint, rank int, item_id bigint, score float, model_version bigint")
     newest = rows.agg(F.max("batch_id").alias("b")).first()["b"]
     return rows.where(F.col("batch_id") == newest).select("user_id", "rank", "item_id", "score", "model_version")

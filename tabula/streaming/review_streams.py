@@ -17,7 +17,7 @@ from tabula.streaming.runner import run_available, stream_table
 def fit_sentiment_model(spark: SparkSession, data_dir: str, model_dir: str) -> str:
     """Fit TF-IDF and naive Bayes on the 70% training texts and save the pipeline."""
     train = split_reviews(spark, data_dir).where(F.col("side") == "train")
-    sentiment_pipeline().fit(train).write().overwrite().save(model_dir)
+    sentiment_pipeline().fit(train).save(model_dir)
     return model_dir
 
 

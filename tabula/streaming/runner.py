@@ -3,19 +3,17 @@
 - ``stream_table`` reads a table folder as a file stream with a fixed schema.
 - ``run_available`` runs a query over everything available now and stops; re-running it with the
   same checkpoint resumes after the last committed batch, so a stop never loses or repeats rows.
-- ``ChangelogSink`` stores the rows an update-mode aggregation emits, one folder per batch
-  (overwritten if the batch is replayed), and reads back the latest row per key.
+- ``ChangelogSink`` stores the rows an update-mode aggregation emits, each batch exactly once
+  (a replayed batch is skipped), and reads back the latest row per key.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
+from tabula.sinks import CommittedBatches
 from tabula.sources.tables import SCHEMAS
 
 
@@ -38,21 +36,22 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
 
 
 class ChangelogSink:
-    """Per-batch folders of emitted rows; the latest batch's row per key is the current value."""
+    """Rows emitted per micro-batch, each batch stored exactly once (see ``CommittedBatches``);
+    the row of the latest batch per key is the current value."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.batches = CommittedBatches(spark, self.path)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(posixpath.join(self.path, f"batch_id={batch_id}"))
+        self.batches.write(batch, batch_id)
+
+    def all_rows(self, schema: str | None = None) -> DataFrame:
+        """Every stored row with its ``batch_id``."""
+        return self.batches.read_all(schema)
 
     def latest(self, keys: list[str], values: list[str], schema: str | None = None) -> DataFrame:
-        try:
-            rows = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            if schema is None:
-                raise
-            return self.spark.createDataFrame([], schema)
+        rows = self.batches.read_all(schema)
         newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
         return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
