@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
     "flower_naive_bayes": flowers.flower_naive_bayes_job,
     "flower_decision_tree": flowers.flower_decision_tree_job,
     "flower_linear_svc": flowers.flower_linear_svc_job,
+    "flower_tree_class_metrics": flowers.flower_tree_class_metrics,
     "flower_pca_tree": flowers.flower_pca_tree_job,
     "flower_logistic_regression": flowers.flower_logistic_regression,
     "flower_tree_cross_validation": flowers.flower_tree_cross_validation,
@@ -61,6 +62,7 @@ JOBS: dict[str, Job] = {
     "item_rating_summary": ratings.item_rating_summary,
     "user_rating_summary": ratings.user_rating_summary,
     "item_distinct_users_approx": ratings.item_distinct_users_approx,
+    "rating_value_histogram": ratings.rating_value_histogram,
     "rating_current_upsert": ratings.rating_current_upsert_job,
     "als_fit_factors": recommend.als_fit_factors,
     "als_predict_cold_start": recommend.als_predict_cold_start,
@@ -74,6 +76,7 @@ JOBS: dict[str, Job] = {
     "review_tfidf": reviews.review_tfidf,
     "review_doc_freq": reviews.review_doc_freq,
     "review_word_chi_square": reviews.review_word_chi_square,
+    "review_discriminative_words": reviews.review_discriminative_words,
     "review_length_quantiles_approx": reviews.review_length_quantiles_approx,
     "review_sentiment": reviews.review_sentiment_job,
     "review_sentiment_svc": reviews.review_sentiment_svc_job,

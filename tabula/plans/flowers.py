@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.keys import fold_of, hash_unit, side_by_weights
-from tabula.models.evaluation import holdout_report
+from tabula.models.evaluation import class_metrics, holdout_report
 from tabula.models.partitioning import spread_for_fitting
 from tabula.operators.correlation import correlation_matrix
 from tabula.operators.summary import column_summary, grouped_column_summary
@@ -231,6 +231,13 @@ def flower_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return flower_decision_tree_job(spark, data_dir).main
 
 
+def flower_tree_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per species: held-out support, precision, recall and F1 of the flower tree, which the
+    single accuracy figure hides when one species is harder than the others."""
+    predictions = flower_decision_tree_job(spark, data_dir).sides["predictions"]
+    return class_metrics(predictions, "label", "prediction")
+
+
 def flower_linear_svc_job(spark: SparkSession, data_dir: str) -> JobResult:
     data = labelled_flowers(spark, data_dir, classes=(0, 1))
     svc = LinearSVC(featuresCol="features", labelCol="label", maxIter=20, regParam=0.1)

@@ -138,6 +138,16 @@ def user_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rating_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events per stored rating value (NULL included), marked valid or not: shows how
+    much of the feed is half stars, out-of-range values or missing ratings before any model
+    drops them."""
+    events = distinct_events(spark, data_dir)
+    return events.groupBy("rating").agg(F.count(F.lit(1)).cast("bigint").alias("events")).select(
+        "rating", is_valid_rating().alias("valid"), "events"
+    )
+
+
 def item_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per title: exact rows and a HyperLogLog++ estimate of distinct raters (never above rows).
 

@@ -12,7 +12,7 @@ from pyspark.ml.classification import LinearSVC, NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.keys import hash_unit, side_by_weights
@@ -79,6 +79,31 @@ def review_word_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_chi_square(reviews(spark, data_dir), "review_id", "words", "polarity")
 
 
+def review_discriminative_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` words whose presence depends most on polarity (largest chi-square statistic,
+    ties to the smaller word), with the polarity they lean to: a top-k report of the words that
+    carry the sentiment signal the classifiers learn."""
+    docs = reviews(spark, data_dir)
+    tests = word_chi_square(docs, "review_id", "words", "polarity")
+    totals = docs.agg(
+        F.count_if(F.col("polarity") == "pos").alias("p"), F.count_if(F.col("polarity") == "neg").alias("q")
+    ).first()
+    present = (
+        docs.select("polarity", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.count_if(F.col("polarity") == "pos").alias("a"), F.count_if(F.col("polarity") == "neg").alias("b"))
+    )
+    pos_share = F.col("a") / F.lit(max(int(totals["p"]), 1))
+    neg_share = F.col("b") / F.lit(max(int(totals["q"]), 1))
+    leaning = F.when(pos_share > neg_share, "pos").when(pos_share < neg_share, "neg").otherwise("none")
+    top = tests.where(F.col("statistic").isNotNull()).orderBy(F.col("statistic").desc(), F.col("word")).limit(k)
+    # The window runs over at most k rows that the limit has already gathered.
+    ranked = top.join(present.select("word", leaning.alias("leaning")), "word").withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("statistic").desc(), F.col("word"))).cast("int")
+    )
+    return ranked.select("rank", "word", "reviews", "statistic", "p_value", "leaning")
+
+
 def review_length_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per polarity: approximate quartiles and 99th percentile of review length in words."""
     lengths = reviews(spark, data_dir).select("polarity", F.size("words").alias("len"))

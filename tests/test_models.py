@@ -171,3 +171,24 @@ def test_quantiles_within_rank_error(spark, medium_dir):
             hi = n - vals[::-1].index(v)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
             assert not math.isnan(v)
+
+
+def test_class_metrics_agree_with_accuracy(spark, medium_dir):
+    result = flowers.flower_decision_tree_job(spark, medium_dir)
+    metrics = flowers.flower_tree_class_metrics(spark, medium_dir).collect()
+    report = result.main.first()
+    assert sum(r["support"] for r in metrics) == report["n_test"] == sum(r["predicted"] for r in metrics)
+    hits = sum(r["true_positives"] for r in metrics)
+    assert hits / report["n_test"] == pytest.approx(report["accuracy"])
+    for r in metrics:
+        if r["precision"] is not None and r["recall"] is not None and r["precision"] + r["recall"] > 0:
+            assert r["f1"] == pytest.approx(2 * r["precision"] * r["recall"] / (r["precision"] + r["recall"]))
+
+
+def test_discriminative_words_are_the_top_statistics(spark, medium_dir):
+    top = reviews.review_discriminative_words(spark, medium_dir).orderBy("rank").collect()
+    every = reviews.review_word_chi_square(spark, medium_dir).where("statistic is not null").collect()
+    best = sorted(every, key=lambda r: (-r["statistic"], r["word"]))[:20]
+    assert [r["word"] for r in top] == [r["word"] for r in best]
+    assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
+    assert {r["leaning"] for r in top} <= {"pos", "neg", "none"}
