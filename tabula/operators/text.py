@@ -53,13 +53,15 @@ def document_frequencies(docs: DataFrame, doc_id: str = "review_id", words: str
     )
 
 
-def word_chi_square(docs: DataFrame, doc_id: str = "review_id", words: str = "words",
-                    polarity: str = "polarity") -> DataFrame:
-    """Per word: Pearson chi-square test (no continuity correction) of presence against class.
+def word_presence_statistics(docs: DataFrame, doc_id: str = "review_id", words: str = "words",
+                             polarity: str = "polarity") -> DataFrame:
+    """Per word: ``word, pos_docs, neg_docs, reviews, statistic, leaning``.
 
     With ``a`` positive and ``b`` negative documents containing the word, ``P`` and ``Q`` the class
-    sizes and ``N = P + Q``: statistic = N (a (Q - b) - b (P - a))^2 / (P Q (a + b) (N - a - b)).
-    NULL when a class is empty or the word is in every document.
+    sizes and ``N = P + Q``: statistic = N (a (Q - b) - b (P - a))^2 / (P Q (a + b) (N - a - b)),
+    the Pearson chi-square of the 2 x 2 presence table without continuity correction. NULL when a
+    class is empty or the word is in every document. ``leaning`` names the class in which the
+    word is relatively more frequent.
     """
     totals = docs.agg(
         F.count_if(F.col(polarity) == "pos").alias("p"), F.count_if(F.col(polarity) == "neg").alias("q")
@@ -70,19 +72,31 @@ def word_chi_square(docs: DataFrame, doc_id: str = "review_id", words: str = "wo
         docs.select(doc_id, polarity, F.explode(F.array_distinct(words)).alias("word"))
         .groupBy("word")
         .agg(
-            F.count_if(F.col(polarity) == "pos").alias("a"),
-            F.count_if(F.col(polarity) == "neg").alias("b"),
+            F.count_if(F.col(polarity) == "pos").alias("pos_docs"),
+            F.count_if(F.col(polarity) == "neg").alias("neg_docs"),
         )
     )
-    a, b = F.col("a").cast("double"), F.col("b").cast("double")
+    a, b = F.col("pos_docs").cast("double"), F.col("neg_docs").cast("double")
     denominator = F.lit(p * q) * (a + b) * (F.lit(n) - a - b)
     numerator = F.lit(n) * F.pow(a * (F.lit(q) - b) - b * (F.lit(p) - a), 2)
-    statistic = F.when(denominator > 0, numerator / denominator)
+    pos_share, neg_share = a / F.lit(max(p, 1.0)), b / F.lit(max(q, 1.0))
     return present.select(
         "word",
-        (F.col("a") + F.col("b")).cast("bigint").alias("reviews"),
-        statistic.alias("statistic"),
-    ).withColumn("p_value", chi2_p_value(F.col("statistic"), F.lit(1)))
+        "pos_docs",
+        "neg_docs",
+        (F.col("pos_docs") + F.col("neg_docs")).cast("bigint").alias("reviews"),
+        F.when(denominator > 0, numerator / denominator).alias("statistic"),
+        F.when(pos_share > neg_share, "pos").when(pos_share < neg_share, "neg").otherwise("none").alias("leaning"),
+    )
+
+
+def word_chi_square(docs: DataFrame, doc_id: str = "review_id", words: str = "words",
+                    polarity: str = "polarity") -> DataFrame:
+    """Per word: ``word, reviews, statistic, p_value`` of the presence-against-class test."""
+    stats = word_presence_statistics(docs, doc_id, words, polarity)
+    return stats.select("word", "reviews", "statistic").withColumn(
+        "p_value", chi2_p_value(F.col("statistic"), F.lit(1))
+    )
 
 
 @F.udf(returnType=T.StructType([T.StructField("n_terms", T.LongType()), T.StructField("n_buckets", T.IntegerType())]))

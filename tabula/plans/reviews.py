@@ -24,7 +24,9 @@ from tabula.operators.text import (
     hashed_term_counts,
     tf_idf,
     word_chi_square,
+    word_presence_statistics,
 )
+from tabula.functions.stats import chi2_p_value
 from tabula.plans.job import JobResult
 from tabula.sources.reviews import review_words
 from tabula.sources.tables import read_table
@@ -83,25 +85,18 @@ def review_discriminative_words(spark: SparkSession, data_dir: str, k: int = 20)
     """The ``k`` words whose presence depends most on polarity (largest chi-square statistic,
     ties to the smaller word), with the polarity they lean to: a top-k report of the words that
     carry the sentiment signal the classifiers learn."""
-    docs = reviews(spark, data_dir)
-    tests = word_chi_square(docs, "review_id", "words", "polarity")
-    totals = docs.agg(
-        F.count_if(F.col("polarity") == "pos").alias("p"), F.count_if(F.col("polarity") == "neg").alias("q")
-    ).first()
-    present = (
-        docs.select("polarity", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(F.count_if(F.col("polarity") == "pos").alias("a"), F.count_if(F.col("polarity") == "neg").alias("b"))
+    stats = word_presence_statistics(reviews(spark, data_dir), "review_id", "words", "polarity")
+    top = stats.where(F.col("statistic").isNotNull()).orderBy(F.col("statistic").desc(), F.col("word")).limit(k)
+    # The window and the tail probability run over the at most k rows the limit has gathered.
+    order = Window.orderBy(F.col("statistic").desc(), F.col("word"))
+    return top.select(
+        F.row_number().over(order).cast("int").alias("rank"),
+        "word",
+        "reviews",
+        "statistic",
+        chi2_p_value(F.col("statistic"), F.lit(1)).alias("p_value"),
+        "leaning",
     )
-    pos_share = F.col("a") / F.lit(max(int(totals["p"]), 1))
-    neg_share = F.col("b") / F.lit(max(int(totals["q"]), 1))
-    leaning = F.when(pos_share > neg_share, "pos").when(pos_share < neg_share, "neg").otherwise("none")
-    top = tests.where(F.col("statistic").isNotNull()).orderBy(F.col("statistic").desc(), F.col("word")).limit(k)
-    # The window runs over at most k rows that the limit has already gathered.
-    ranked = top.join(present.select("word", leaning.alias("leaning")), "word").withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("statistic").desc(), F.col("word"))).cast("int")
-    )
-    return ranked.select("rank", "word", "reviews", "statistic", "p_value", "leaning")
 
 
 def review_length_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
