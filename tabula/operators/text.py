@@ -99,7 +99,10 @@ def word_chi_square(docs: DataFrame, doc_id: str = "review_id", words: str = "wo
     )
 
 
-@F.udf(returnType=T.StructType([T.StructField("n_terms", T.LongType()), T.StructField("n_buckets", T.IntegerType())]))
+@F.udf(
+    returnType=T.StructType([T.StructField("n_terms", T.LongType()), T.StructField("n_buckets", T.IntegerType())]),
+    useArrow=True,
+)
 def _vector_counts(v):
     """Total count and number of non-zero entries of one term-count vector."""
     if v is None:
@@ -111,8 +114,9 @@ def hashed_term_counts(docs: DataFrame, doc_id: str = "review_id", words: str =
                        num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """``doc_id, n_terms, n_buckets`` of the hashed term-count vectors the classifiers use.
 
-    Buckets come from ``HashingTF`` (the same as in the text classifier); a small helper reads the
-    total count and the number of non-zero buckets off each sparse vector.
+    Buckets come from ``HashingTF`` (the same as in the text classifier); a small Arrow-batched
+    helper reads the total count and the number of non-zero buckets off each sparse vector, since
+    Spark SQL has no functions on ML vectors.
     """
     if num_buckets <= 0 or num_buckets > 1 << 30:
         raise ValueError("num_buckets must be in 1 .. 2^30")
