@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.functions.keys import hash_unit, side_by_weights
 from tabula.functions.stats import pearson
+from tabula.models.estimators import decision_tree
 from tabula.models.evaluation import holdout_report
 from tabula.models.partitioning import spread_for_fitting
 from tabula.plans.job import JobResult
 from tabula.sources.bodies import parse_body_lines
+from tabula.sources.files import read_body_files
 from tabula.sources.tables import read_table
 
 SEED = 42
@@ -43,8 +44,9 @@ def body_summary_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def body_decision_tree_job(spark: SparkSession, data_dir: str) -> JobResult:
-    rows = parse_body_lines(read_table(spark, data_dir, "body_lines")).rows
+def pair_tree(rows: DataFrame) -> JobResult:
+    """Gini tree telling the file classes apart from ``height, weight`` pairs, split 80/20 by a
+    hash of ``(line_id, pair_pos)``: held-out accuracy report and per-pair predictions."""
     u = hash_unit("line_id", "pair_pos", seed=SEED)
     # The tree learns classes 0 .. k-1; file codes 1 and 2 are shifted down and back up.
     data = (
@@ -54,9 +56,7 @@ def body_decision_tree_job(spark: SparkSession, data_dir: str) -> JobResult:
     )
     stages = [
         VectorAssembler(inputCols=["height", "weight"], outputCol="features"),
-        DecisionTreeClassifier(
-            labelCol="label0", featuresCol="features", impurity="gini", maxDepth=5, maxBins=32, seed=SEED
-        ),
+        decision_tree("features", "label0"),
     ]
     model = Pipeline(stages=stages).fit(data.where(F.col("side") == "train"))
     scored = model.transform(data).select(
@@ -67,6 +67,18 @@ def body_decision_tree_job(spark: SparkSession, data_dir: str) -> JobResult:
     return JobResult(holdout_report(scored), {"predictions": predictions})
 
 
+def body_decision_tree_job(spark: SparkSession, data_dir: str) -> JobResult:
+    return pair_tree(parse_body_lines(read_table(spark, data_dir, "body_lines")).rows)
+
+
+def two_source_tree(spark: SparkSession, paths_by_sex: dict[str, str]) -> JobResult:
+    """The two-file tree program from raw files: one height/weight list per class."""
+    parsed = read_body_files(spark, paths_by_sex)
+    result = pair_tree(parsed.rows)
+    result.sides["quarantine"] = parsed.quarantine
+    return result
+
+
 def body_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the two files apart from height and weight with a Gini tree: held-out accuracy."""
     return body_decision_tree_job(spark, data_dir).main

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.keys import fold_of, hash_unit, side_by_weights
+from tabula.models.estimators import decision_tree
 from tabula.models.evaluation import class_metrics, holdout_report
 from tabula.models.partitioning import spread_for_fitting
 from tabula.operators.correlation import correlation_matrix
@@ -85,9 +86,7 @@ def _assembler(output: str = "features") -> VectorAssembler:
 
 
 def _tree(max_depth: int = 5) -> DecisionTreeClassifier:
-    return DecisionTreeClassifier(
-        labelCol="label", featuresCol="features", impurity="gini", maxDepth=max_depth, maxBins=32, seed=SEED
-    )
+    return decision_tree("features", "label", max_depth=max_depth)
 
 
 def _fit_and_score(data: DataFrame, stages: list) -> tuple[PipelineModel, DataFrame]:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALS, ALSModel
+
+from tabula.models.estimators import als as als_estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,7 @@ REG = 0.01
 
 def als(rank: int = RANK, reg: float = REG, max_iter: int = MAX_ITER) -> ALS:
     """Explicit-feedback ALS on columns ``user``, ``item``, ``rating``; unseen ids are dropped."""
-    return ALS(
-        userCol="user", itemCol="item", ratingCol="rating", rank=rank, maxIter=max_iter,
-        regParam=reg, seed=SEED, coldStartStrategy="drop", implicitPrefs=False,
-    )
+    return als_estimator("user", "item", "rating", rank=rank, max_iter=max_iter, reg=reg)
 
 
 def _with_int_ids(df: DataFrame) -> DataFrame:

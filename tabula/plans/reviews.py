@@ -28,6 +28,7 @@ from tabula.operators.text import (
 )
 from tabula.functions.stats import chi2_p_value
 from tabula.plans.job import JobResult
+from tabula.sources.files import read_review_files
 from tabula.sources.reviews import review_words
 from tabula.sources.tables import read_table
 
@@ -114,10 +115,13 @@ def review_length_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
 
 def split_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews with text, a hash of the text ``u`` and a 70/30 ``side``."""
+    return split_by_text(reviews(spark, data_dir))
+
+
+def split_by_text(docs: DataFrame) -> DataFrame:
+    """Adds ``u`` (hash of the text) and a 70/30 ``side``; copies of a text share a side."""
     u = hash_unit(F.col("text"), seed=SEED)
-    return reviews(spark, data_dir).withColumn("u", u).withColumn(
-        "side", side_by_weights(F.col("u"), (TRAIN_SHARE, 1 - TRAIN_SHARE))
-    )
+    return docs.withColumn("u", u).withColumn("side", side_by_weights(F.col("u"), (TRAIN_SHARE, 1 - TRAIN_SHARE)))
 
 
 def tfidf_stages() -> list:
@@ -135,7 +139,11 @@ def sentiment_pipeline() -> Pipeline:
 
 
 def _text_classifier(spark: SparkSession, data_dir: str, pipeline: Pipeline) -> JobResult:
-    data = split_reviews(spark, data_dir)
+    return classify_texts(split_reviews(spark, data_dir), pipeline)
+
+
+def classify_texts(data: DataFrame, pipeline: Pipeline) -> JobResult:
+    """Fit ``pipeline`` on the training side of split word lists; accuracy report and predictions."""
     model = pipeline.fit(data.where(F.col("side") == "train"))
     scored = model.transform(data).withColumn("prediction", F.col("prediction").cast("int"))
     predictions = scored.where(F.col("side") == "test").select("review_id", "label", "prediction")
@@ -151,6 +159,12 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_sentiment_job(spark, data_dir).main
 
 
+def text_sentiment_from_files(spark: SparkSession, paths_by_polarity: dict[str, str]) -> JobResult:
+    """The sentiment program from raw files (one review per line, one file per polarity):
+    tokenise, split 70/30 by text, TF-IDF fitted on the training part, naive Bayes, accuracy."""
+    return classify_texts(split_by_text(read_review_files(spark, paths_by_polarity)), sentiment_pipeline())
+
+
 def review_sentiment_svc_job(spark: SparkSession, data_dir: str) -> JobResult:
     svc = LinearSVC(featuresCol="features", labelCol="label", maxIter=20, regParam=0.1)
     return _text_classifier(spark, data_dir, Pipeline(stages=[*tfidf_stages(), svc]))

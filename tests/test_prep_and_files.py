@@ -94,3 +94,21 @@ def test_raw_file_readers(spark, tmp_path):
     assert sorted((r["label"], tuple(r["words"])) for r in reviews.collect()) == [
         (0, ("slow", "and", "dull")), (1, ("fresh", "and", "witty"))
     ]
+
+
+def test_programs_from_raw_files(spark, tmp_path):
+    from tabula.plans.bodies import two_source_tree
+    from tabula.plans.reviews import text_sentiment_from_files
+
+    # Made-up height and weight lists where the two classes differ clearly.
+    male = "\n".join(f"[{180 + i % 7}, {80 + i % 5}], [{182 + i % 3}, {78 + i % 4}]" for i in range(60))
+    female = "\n".join(f"[{160 + i % 7}, {50 + i % 5}]" for i in range(80)) + "\n[1]\n"
+    result = two_source_tree(spark, {"male": _write(tmp_path / "m.txt", male), "female": _write(tmp_path / "f.txt", female)})
+    row = result.main.first()
+    assert row["accuracy"] > row["majority"] and result.sides["quarantine"].count() == 1
+    # Made-up one-line reviews with distinct vocabularies per polarity.
+    pos = "\n".join(f"great fresh witty film number{i}" for i in range(60))
+    neg = "\n".join(f"dull slow boring film number{i}" for i in range(60))
+    text = text_sentiment_from_files(spark, {"pos": _write(tmp_path / "pos.txt", pos), "neg": _write(tmp_path / "neg.txt", neg)})
+    row = text.main.first()
+    assert row["accuracy"] > row["majority"]
