@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def local_session(
@@ -32,6 +33,9 @@ def local_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming de-duplication keeps every distinct event as state: keep it in RocksDB on
+        # local disk and in checkpoints rather than on the executor heap.
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
