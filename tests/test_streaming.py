@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tabula.plans import ratings, reviews
