@@ -31,6 +31,7 @@ PARALLEL_FITS = 3
 RANK = 10
 MAX_ITER = 20
 REG = 0.01
+MAX_BLOCKS = 200
 
 
 def als(rank: int = RANK, reg: float = REG, max_iter: int = MAX_ITER) -> ALS:
@@ -52,9 +53,17 @@ def rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def als_blocks(spark: SparkSession) -> int:
+    """User and item blocks for ALS: one per task slot, at most ``MAX_BLOCKS``. Each iteration
+    exchanges factors between every user block and item block, so the block count is capped
+    rather than grown with very large clusters."""
+    return max(2, min(spark.sparkContext.defaultParallelism, MAX_BLOCKS))
+
+
 def _fit(train: DataFrame, rank: int = RANK, reg: float = REG) -> ALSModel:
-    checkpoint_root(train.sparkSession)  # ALS checkpoints only when a folder is set
-    return als(rank, reg).fit(train)
+    # Without a checkpoint folder, 20 iterations build a lineage deep enough to overflow the stack.
+    checkpoint_root(train.sparkSession)
+    return als(rank, reg).setNumBlocks(als_blocks(train.sparkSession)).fit(train)
 
 
 def als_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:

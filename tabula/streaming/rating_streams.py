@@ -13,12 +13,12 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.operators.current import CurrentRatingsTable, is_valid_rating
 from tabula.plans.ratings import EVENT_COLUMNS, MICROS_PER_SECOND, utc_day
+from tabula.plans.recommend import als, als_blocks
 from tabula.session import fresh_dir
 from tabula.sources.ratings import parse_rating_lines
 from tabula.streaming.runner import ChangelogSink, run_available, stream_table
@@ -175,10 +175,7 @@ def rating_stream_model_refresh(
         current = table.read().select(
             F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"), "rating"
         )
-        model = ALS(
-            userCol="user", itemCol="item", ratingCol="rating", rank=10, maxIter=20, regParam=0.01,
-            seed=SEED, coldStartStrategy="drop",
-        ).fit(current)
+        model = als(10, 0.01).setNumBlocks(als_blocks(spark)).fit(current)
         # A replayed batch refits the same model; each fit is kept in its own new folder.
         model.save(posixpath.join(work_dir, "models", f"batch_id={batch_id}", uuid.uuid4().hex))
         recs = model.recommendForAllUsers(k).select(
