@@ -2,16 +2,18 @@
 
 ``amounts`` lines hold rainfall numbers only. ``pairs`` lines mix years and rainfall: values above
 1000 are years and the rest rainfall, and a station's n-th year pairs with its n-th rainfall,
-counting across its lines in ``line_id`` order. Positions are numbered with per-line arrays and a
-running total over each station's lines, so no window ever spans individual values.
+counting across its lines in ``line_id`` order. Positions are numbered with per-line arrays plus
+a running total of each station's earlier lines, computed over range partitions so that a station
+with very many lines is spread over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabula.functions.parsing import is_decimal
+from tabula.operators.running import running_totals_before
 
 YEAR_THRESHOLD = 1000.0
 
@@ -43,15 +45,9 @@ def rain_series_parts(rain_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.filter("vals", lambda v: v > YEAR_THRESHOLD).alias("years"),
         F.filter("vals", lambda v: v <= YEAR_THRESHOLD).alias("rains"),
     )
-    before = Window.partitionBy("station_id").orderBy("line_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = per_line.select(
-        "station_id",
-        "years",
-        "rains",
-        F.coalesce(F.sum(F.size("years")).over(before), F.lit(0)).alias("y0"),
-        F.coalesce(F.sum(F.size("rains")).over(before), F.lit(0)).alias("r0"),
+    counted = per_line.withColumn("ny", F.size("years").cast("long")).withColumn("nr", F.size("rains").cast("long"))
+    offsets = running_totals_before(counted, "station_id", ["line_id"], ["ny", "nr"]).select(
+        "station_id", "years", "rains", F.col("before_ny").alias("y0"), F.col("before_nr").alias("r0")
     )
 
     def numbered(arr: str, start: str) -> DataFrame:

@@ -67,7 +67,9 @@ def _window_partition_specs(plan: str) -> list[str]:
 
 
 def test_windows_are_partitioned_or_after_a_limit(spark, small_dir):
-    specs = _window_partition_specs(_plan(rain.rain_year_pairs(spark, small_dir)))
-    assert specs and all("station_id" in s for s in specs)
+    # Rainfall positions use range-partitioned running totals: no window over a station at all.
+    assert _window_partition_specs(_plan(rain.rain_year_pairs(spark, small_dir))) == []
+    specs = _window_partition_specs(_plan(ratings.user_rating_summary(spark, small_dir)))
+    assert all(s for s in specs)
     preview = _plan(flowers.flower_random_preview(spark, small_dir))
     assert "TakeOrderedAndProject" in preview
