@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabula.functions.keys import hash_unit, side_by_weights
 from tabula.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN
 from tabula.functions.text import words
+from tabula.operators.running import running_totals_before
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -102,19 +103,22 @@ def pair_by_position(
     left: DataFrame, right: DataFrame, order: Sequence[str], by: Sequence[str] = (), value: str = "value",
     names: tuple[str, str] = ("x", "y"),
 ) -> DataFrame:
-    """Pair the n-th value of one series with the n-th of the other, per ``by`` group.
-
-    Each side is numbered by ``order`` within its group (with ``position_numbers`` when there are
-    no groups); a group whose two series differ in length fails the job.
-    """
-    if by:
-        w = Window.partitionBy(*by).orderBy(*order)
-        a = left.select(*by, F.row_number().over(w).alias("seq"), F.col(value).alias(names[0]))
-        b = right.select(*by, F.row_number().over(w).alias("seq"), F.col(value).alias(names[1]))
-    else:
-        a = position_numbers(left, order).select("seq", F.col(value).alias(names[0]))
-        b = position_numbers(right, order).select("seq", F.col(value).alias(names[1]))
-    joined = a.join(b, [*by, "seq"], "full_outer")
+    """Pair the n-th value of one series with the n-th of the other, per ``by`` group (at most one
+    column). Each side is numbered by ``order`` within its group with range-partitioned running
+    counts (``position_numbers`` when there are no groups), so no task holds a whole group; a
+    group whose two series differ in length fails the job."""
+    if len(by) > 1:
+        raise ValueError("pair_by_position groups by at most one column")
+
+    def numbered(df: DataFrame, name: str) -> DataFrame:
+        if not by:
+            return position_numbers(df, order).select("seq", F.col(value).alias(name))
+        counted = df.select(by[0], *order, F.col(value).alias(name), F.lit(1).cast("long").alias("__one"))
+        return running_totals_before(counted, by[0], order, ["__one"]).select(
+            by[0], (F.col("before___one") + 1).alias("seq"), name
+        )
+
+    joined = numbered(left, names[0]).join(numbered(right, names[1]), [*by, "seq"], "full_outer")
     unmatched = F.col(names[0]).isNull() | F.col(names[1]).isNull()
     failure = F.raise_error(F.lit("the two series have different lengths"))
     return joined.select(

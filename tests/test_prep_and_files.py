@@ -112,3 +112,12 @@ def test_programs_from_raw_files(spark, tmp_path):
     text = text_sentiment_from_files(spark, {"pos": _write(tmp_path / "pos.txt", pos), "neg": _write(tmp_path / "neg.txt", neg)})
     row = text.main.first()
     assert row["accuracy"] > row["majority"]
+
+
+def test_pairing_per_group(spark):
+    years = spark.createDataFrame([(1, 1, 2003.0), (1, 2, 2002.0), (2, 1, 1999.0)], "s long, pos long, value double")
+    rain = spark.createDataFrame([(1, 5, 512.3), (1, 9, 640.0), (2, 3, 488.1)], "s long, pos long, value double")
+    got = sorted(tuple(r) for r in prep.pair_by_position(years, rain, ["pos"], by=["s"]).collect())
+    assert got == [(1, 1, 2003.0, 512.3), (1, 2, 2002.0, 640.0), (2, 1, 1999.0, 488.1)]
+    with pytest.raises(Exception, match="different lengths"):
+        prep.pair_by_position(years, rain.where("s = 1"), ["pos"], by=["s"]).collect()
