@@ -157,21 +157,26 @@ def rating_stream_hourly_users_approx(
 
 
 def rating_stream_model_refresh(
-    spark: SparkSession, data_dir: str, k: int = 10, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, k: int = 10, work_dir: str | None = None, refit_every: int = 1
 ) -> DataFrame:
-    """Keep current ratings from the stream, refit the rating model after every micro-batch and
-    serve each user's top-k titles from the latest fit.
+    """Keep current ratings from the stream, refit the rating model periodically and serve each
+    user's top-k titles from the latest fit.
 
-    Every batch is merged into the stored current-ratings table, the factorisation (rank 10,
-    20 iterations, penalty 0.01) is refitted on the whole table and saved under the batch number,
-    and the recommendations of that fit replace the served ones.
+    Every batch is merged into the stored current-ratings table. Every ``refit_every``-th batch
+    (and the first) the factorisation (rank 10, 20 iterations, penalty 0.01) is refitted on the
+    whole table and saved under the batch number, and its recommendations replace the served
+    ones.
     """
+    if refit_every < 1:
+        raise ValueError("refit_every must be at least 1")
     work_dir = work_dir or fresh_dir(spark, "rating-model-refresh")
     table = CurrentRatingsTable(spark, posixpath.join(work_dir, "current"))
     served = ChangelogSink(spark, posixpath.join(work_dir, "served"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
+        if batch_id % refit_every != 0:
+            return
         current = table.read().select(
             F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"), "rating"
         )

@@ -17,7 +17,7 @@ from tabula.sinks import CommittedBatches
 from tabula.sources.tables import SCHEMAS
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 64) -> DataFrame:
     """A streaming DataFrame over the files of table ``name`` in ``data_dir``: ``<name>.parquet``
     and any later parts named ``<name>-<suffix>.parquet``, one or more files per micro-batch."""
     return (
