@@ -57,13 +57,14 @@ def pair_tree(rows: DataFrame) -> JobResult:
         VectorAssembler(inputCols=["height", "weight"], outputCol="features"),
         decision_tree("features", "label0"),
     ]
-    model = Pipeline(stages=stages).fit(data.where(F.col("side") == "train"))
-    scored = model.transform(data).select(
-        "line_id", "pair_pos", "side", F.col("category").alias("label"),
+    train = data.where(F.col("side") == "train")
+    model = Pipeline(stages=stages).fit(train)
+    scored = model.transform(data.where(F.col("side") == "test")).select(
+        "line_id", "pair_pos", F.col("category").alias("label"),
         (F.col("prediction").cast("int") + 1).alias("prediction"),
     )
-    predictions = scored.where(F.col("side") == "test").select("line_id", "pair_pos", "label", "prediction")
-    return JobResult(holdout_report(scored), {"predictions": predictions})
+    counted = train.select(F.col("category").alias("label"))
+    return JobResult(holdout_report(scored, train=counted), {"predictions": scored})
 
 
 def body_decision_tree_job(spark: SparkSession, data_dir: str) -> JobResult:

@@ -88,11 +88,13 @@ def _tree(max_depth: int = 5) -> DecisionTreeClassifier:
     return decision_tree("features", "label", max_depth=max_depth)
 
 
-def _fit_and_score(data: DataFrame, stages: list) -> tuple[PipelineModel, DataFrame]:
-    """Fit a pipeline on the training side and score every row; prediction becomes an int."""
-    model = Pipeline(stages=stages).fit(data.where(F.col("side") == "train"))
-    scored = model.transform(data).withColumn("prediction", F.col("prediction").cast("int"))
-    return model, scored
+def _fit_and_score(data: DataFrame, stages: list) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Fit a pipeline on the training side and score the test side only; prediction becomes an
+    int. Returns the model, the scored test rows and the (unscored) training rows."""
+    train = data.where(F.col("side") == "train")
+    model = Pipeline(stages=stages).fit(train)
+    scored = model.transform(data.where(F.col("side") == "test"))
+    return model, scored.withColumn("prediction", F.col("prediction").cast("int")), train
 
 
 def _test_predictions(scored: DataFrame, key: str = "flower_id") -> DataFrame:
@@ -208,7 +210,7 @@ def flower_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def flower_naive_bayes_job(spark: SparkSession, data_dir: str) -> JobResult:
     data = labelled_flowers(spark, data_dir, nonnegative=True)
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
-    _, scored = _fit_and_score(data, [_assembler(), nb])
+    _, scored, _ = _fit_and_score(data, [_assembler(), nb])
     return JobResult(_test_predictions(scored))
 
 
@@ -219,8 +221,8 @@ def flower_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_decision_tree_job(spark: SparkSession, data_dir: str) -> JobResult:
     data = labelled_flowers(spark, data_dir)
-    _, scored = _fit_and_score(data, [_assembler(), _tree()])
-    return JobResult(holdout_report(scored), {"predictions": _test_predictions(scored)})
+    _, scored, train = _fit_and_score(data, [_assembler(), _tree()])
+    return JobResult(holdout_report(scored, train=train), {"predictions": _test_predictions(scored)})
 
 
 def flower_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,8 +240,8 @@ def flower_tree_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def flower_linear_svc_job(spark: SparkSession, data_dir: str) -> JobResult:
     data = labelled_flowers(spark, data_dir, classes=(0, 1))
     svc = LinearSVC(featuresCol="features", labelCol="label", maxIter=20, regParam=0.1)
-    _, scored = _fit_and_score(data, [_assembler(), svc])
-    return JobResult(holdout_report(scored), {"predictions": _test_predictions(scored)})
+    _, scored, train = _fit_and_score(data, [_assembler(), svc])
+    return JobResult(holdout_report(scored, train=train), {"predictions": _test_predictions(scored)})
 
 
 def flower_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,8 +252,8 @@ def flower_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
 def flower_pca_tree_job(spark: SparkSession, data_dir: str) -> JobResult:
     data = labelled_flowers(spark, data_dir)
     pca = PCA(k=3, inputCol="raw", outputCol="features")
-    _, scored = _fit_and_score(data, [_assembler("raw"), pca, _tree()])
-    return JobResult(holdout_report(scored), {"predictions": _test_predictions(scored)})
+    _, scored, train = _fit_and_score(data, [_assembler("raw"), pca, _tree()])
+    return JobResult(holdout_report(scored, train=train), {"predictions": _test_predictions(scored)})
 
 
 def flower_pca_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +268,7 @@ def flower_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         featuresCol="features", labelCol="label", family="multinomial", maxIter=1, regParam=0.3,
         elasticNetParam=0.8,
     )
-    model, scored = _fit_and_score(data, [_assembler(), lr])
+    model, scored, _ = _fit_and_score(data, [_assembler(), lr])
     iterations = int(model.stages[-1].summary.totalIterations)
     probs = vector_to_array("probability")
     return scored.where(F.col("side") == "test").select(
@@ -341,7 +343,7 @@ def _centre_distance(centres: list[list[float]], cluster: Column) -> Column:
 def flower_kmeans_job(spark: SparkSession, data_dir: str) -> JobResult:
     data = labelled_flowers(spark, data_dir)
     km = KMeans(featuresCol="features", k=3, maxIter=10, seed=SEED)
-    model, scored = _fit_and_score(data, [_assembler(), km])
+    model, scored, _ = _fit_and_score(data, [_assembler(), km])
     centres = [list(map(float, c)) for c in model.stages[-1].clusterCenters()]
     test = scored.where(F.col("side") == "test").select(
         "flower_id",
@@ -435,7 +437,7 @@ def _parsed_flower_lines(spark: SparkSession, data_dir: str, nonnegative: bool =
 def flower_csv_naive_bayes_job(spark: SparkSession, data_dir: str) -> JobResult:
     data, quarantine = _parsed_flower_lines(spark, data_dir, nonnegative=True)
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
-    _, scored = _fit_and_score(data, [_assembler(), nb])
+    _, scored, _ = _fit_and_score(data, [_assembler(), nb])
     return JobResult(_test_predictions(scored, "line_id"), {"quarantine": quarantine})
 
 
@@ -446,9 +448,9 @@ def flower_csv_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_csv_decision_tree_job(spark: SparkSession, data_dir: str) -> JobResult:
     data, quarantine = _parsed_flower_lines(spark, data_dir)
-    _, scored = _fit_and_score(data, [_assembler(), _tree()])
+    _, scored, train = _fit_and_score(data, [_assembler(), _tree()])
     return JobResult(
-        holdout_report(scored),
+        holdout_report(scored, train=train),
         {"quarantine": quarantine, "predictions": _test_predictions(scored, "line_id")},
     )
 

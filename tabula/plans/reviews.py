@@ -144,10 +144,11 @@ def _text_classifier(spark: SparkSession, data_dir: str, pipeline: Pipeline) ->
 
 def classify_texts(data: DataFrame, pipeline: Pipeline) -> JobResult:
     """Fit ``pipeline`` on the training side of split word lists; accuracy report and predictions."""
-    model = pipeline.fit(data.where(F.col("side") == "train"))
-    scored = model.transform(data).withColumn("prediction", F.col("prediction").cast("int"))
-    predictions = scored.where(F.col("side") == "test").select("review_id", "label", "prediction")
-    return JobResult(holdout_report(scored), {"predictions": predictions})
+    train = data.where(F.col("side") == "train")
+    model = pipeline.fit(train)
+    scored = model.transform(data.where(F.col("side") == "test"))
+    predictions = scored.select("review_id", "label", F.col("prediction").cast("int").alias("prediction"))
+    return JobResult(holdout_report(predictions, train=train), {"predictions": predictions})
 
 
 def review_sentiment_job(spark: SparkSession, data_dir: str) -> JobResult:
