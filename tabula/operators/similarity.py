@@ -2,8 +2,9 @@
 
 Rows are hashed into blocks of bounded size. Every (left block, right block) pair meets in one
 task through a co-grouped ``applyInPandas``: the task multiplies the two unit-vector blocks with
-NumPy and keeps only the k best partners of each left row. A row is therefore sent once per block
-of the other side, never once per partner, and no task holds more than two blocks. A final window
+NumPy, a chunk of left rows at a time, and keeps only the k best partners of each left row. A row
+is therefore sent once per block of the other side, never once per partner; large blocks keep that
+replication low, and no task holds more than two blocks and one chunk of scores. A final window
 per row picks the k best among its at most (blocks x k) candidates. Nothing is sampled or capped:
 every pair is scored, so the result is exact.
 """
@@ -18,9 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OUTPUT_SCHEMA = "id long, other_id long, cosine double"
+# Smallest block worth a task of its own.
+MIN_BLOCK = 1024
 
 
-def _top_k_pairs(k: int):
+def _top_k_pairs(k: int, chunk: int = 1024):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"id": [], "other_id": [], "cosine": []})
@@ -28,18 +31,24 @@ def _top_k_pairs(k: int):
         rv = np.vstack(right["unit"].to_numpy()).astype(np.float64)
         lid = left["id"].to_numpy(dtype=np.int64)
         rid = right["id"].to_numpy(dtype=np.int64)
-        sims = np.clip(lv @ rv.T, -1.0, 1.0)
-        sims[lid[:, None] == rid[None, :]] = -np.inf
-        take = min(k, len(rid))
+        m = len(rid)
         out_id, out_other, out_cos = [], [], []
-        for row in range(len(lid)):
-            s = sims[row]
-            # Order by cosine descending, then partner id ascending; keep the first ``take``.
-            order = np.lexsort((rid, -s))[:take]
-            keep = order[np.isfinite(s[order])]
-            out_id.append(np.full(len(keep), lid[row], dtype=np.int64))
-            out_other.append(rid[keep])
-            out_cos.append(s[keep])
+        # Left rows are taken in chunks, so a task holds at most chunk x (right block) scores.
+        for start in range(0, len(lid), chunk):
+            ids = lid[start:start + chunk]
+            sims = np.clip(lv[start:start + chunk] @ rv.T, -1.0, 1.0)
+            sims[ids[:, None] == rid[None, :]] = -np.inf
+            take = min(k, m)
+            # The take-th largest score of each row; every partner at or above it is a candidate,
+            # so ties at the boundary are all kept and then broken by the smaller id.
+            threshold = np.partition(sims, m - take, axis=1)[:, m - take]
+            for row in range(len(ids)):
+                s = sims[row]
+                cand = np.nonzero((s >= threshold[row]) & np.isfinite(s))[0]
+                best = cand[np.lexsort((rid[cand], -s[cand]))][:take]
+                out_id.append(np.full(len(best), ids[row], dtype=np.int64))
+                out_other.append(rid[best])
+                out_cos.append(s[best])
         return pd.DataFrame(
             {
                 "id": np.concatenate(out_id),
@@ -52,7 +61,7 @@ def _top_k_pairs(k: int):
 
 
 def top_k_cosine(
-    vectors: DataFrame, id_col: str, vec_col: str, k: int = 10, block_size: int = 2048
+    vectors: DataFrame, id_col: str, vec_col: str, k: int = 10, block_size: int = 16384
 ) -> DataFrame:
     """``id, rank, other_id, cosine``: the ``k`` most similar other rows of every row.
 
@@ -68,6 +77,10 @@ def top_k_cosine(
     )
     n = units.count()
     blocks = max(1, math.ceil(n / block_size))
+    # Enough block pairs to keep every task slot busy once there is real work to share.
+    slots = units.sparkSession.sparkContext.defaultParallelism
+    if n >= 4 * MIN_BLOCK and blocks * blocks < slots:
+        blocks = min(max(blocks, math.ceil(math.sqrt(slots))), math.ceil(n / MIN_BLOCK))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     every = F.sequence(F.lit(0), F.lit(blocks - 1))
     left = units.select("id", "unit", block.alias("lb"), F.explode(every).alias("rb"))
