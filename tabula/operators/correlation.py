@@ -1,9 +1,10 @@
 """Correlation of two columns, per group or overall, and correlation matrices of many columns.
 
-Pairwise coefficients are SQL aggregates. Matrices use ``pyspark.ml.stat.Correlation``: Pearson
-from one distributed pass of co-moments, Spearman by a distributed range sort that gives tied
-values their mean rank. Only the d x d result reaches the driver, so d must stay small (it is
-checked); hashed text vectors are not accepted.
+Pairwise coefficients are SQL aggregates. A Pearson matrix is one SQL aggregate of the d(d+1)/2
+co-moments (partial aggregation, no driver round trip). A Spearman matrix uses
+``pyspark.ml.stat.Correlation``, whose distributed range sort gives tied values their mean rank;
+only its d x d result reaches the driver, so d must stay small (it is checked) and hashed text
+vectors are not accepted.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
@@ -57,38 +57,64 @@ def _matrix_rows(vectors: DataFrame, column: str, d: int, n: int, methods: Seque
     return [tuple([i, j] + [values[m][i][j] for m in methods]) for i in range(d) for j in range(d)]
 
 
-def correlation_of_vectors(
-    df: DataFrame, vector: Column, d: int, methods: Sequence[str] = METHODS
-) -> DataFrame:
-    """``i, j, <method>...``: coefficients between the ``d`` positions of a vector column.
+def pearson_matrix_of(df: DataFrame, values: list[Column], d: int) -> DataFrame:
+    """``i, j, pearson`` for ``d`` numeric expressions, from one aggregate. The diagonal is 1.0;
+    a coefficient is NULL for a constant column or fewer than two rows."""
+    if d > MAX_MATRIX_SIZE:
+        raise ValueError(f"{d} columns give a {d}x{d} matrix; at most {MAX_MATRIX_SIZE}")
+    aggs = [F.stddev_samp(values[i]).alias(f"s_{i}") for i in range(d)]
+    aggs += [F.covar_samp(values[i], values[j]).alias(f"c_{i}_{j}") for i in range(d) for j in range(i + 1, d)]
+    one = df.agg(*aggs)
+
+    def entry(i: int, j: int) -> Column:
+        if i == j:
+            r = F.lit(1.0)
+        else:
+            a, b = min(i, j), max(i, j)
+            r = F.try_divide(F.col(f"c_{a}_{b}"), F.col(f"s_{a}") * F.col(f"s_{b}"))
+        return F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), r.cast("double").alias("pearson"))
 
-    The diagonal is 1.0; an undefined coefficient (constant position, fewer than two rows) is NULL.
-    """
-    for method in methods:
-        if method not in METHODS:
-            raise ValueError(f"unknown correlation method {method!r}")
+    return one.select(F.inline(F.array(*[entry(i, j) for i in range(d) for j in range(d)])))
+
+
+def spearman_matrix_of(df: DataFrame, vector: Column, d: int) -> DataFrame:
+    """``i, j, spearman`` of the ``d`` positions of a vector column (mean ranks for ties)."""
     if d > MAX_MATRIX_SIZE:
         raise ValueError(f"{d} positions give a {d}x{d} matrix on the driver; at most {MAX_MATRIX_SIZE}")
     spark = df.sparkSession
     vectors = df.select(vector.alias("v")).persist()
     try:
         n = vectors.count()
-        rows = _matrix_rows(vectors, "v", d, n, methods)
+        rows = _matrix_rows(vectors, "v", d, n, ("spearman",))
     finally:
         vectors.unpersist()
-    schema = "i int, j int, " + ", ".join(f"{m} double" for m in methods)
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, "i int, j int, spearman double")
+
+
+def _combine(values: list[Column], vector: Column, df: DataFrame, d: int, methods: Sequence[str]) -> DataFrame:
+    for method in methods:
+        if method not in METHODS:
+            raise ValueError(f"unknown correlation method {method!r}")
+    parts = []
+    if "pearson" in methods:
+        parts.append(pearson_matrix_of(df, values, d))
+    if "spearman" in methods:
+        parts.append(spearman_matrix_of(df, vector, d))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.join(p, ["i", "j"])
+    return out.select("i", "j", *methods)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], method: str | Sequence[str] = METHODS) -> DataFrame:
     """``i, j, <method>...`` for the numeric ``columns`` (numbered in the given order)."""
     methods = (method,) if isinstance(method, str) else tuple(method)
-    assembled = VectorAssembler(inputCols=list(columns), outputCol="__v").transform(
-        df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    )
-    return correlation_of_vectors(assembled, F.col("__v"), len(columns), methods)
+    numeric = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    vector = F.array(*[F.col(c) for c in columns])
+    return _combine([F.col(c) for c in columns], array_to_vector(vector), numeric, len(columns), methods)
 
 
 def correlation_of_arrays(df: DataFrame, array: str, d: int, methods: Sequence[str] = METHODS) -> DataFrame:
     """Correlation matrix of an ``array<double>`` column of length ``d``."""
-    return correlation_of_vectors(df, array_to_vector(F.col(array)), d, methods)
+    values = [F.get(F.col(array), k).cast("double") for k in range(d)]
+    return _combine(values, array_to_vector(F.col(array)), df, d, tuple(methods))
