@@ -1,23 +1,21 @@
 """Correlation of two columns, per group or overall, and correlation matrices of many columns.
 
 Pairwise coefficients are SQL aggregates. A Pearson matrix is one SQL aggregate of the d(d+1)/2
-co-moments (partial aggregation, no driver round trip). A Spearman matrix uses
-``pyspark.ml.stat.Correlation``, whose distributed range sort gives tied values their mean rank;
-only its d x d result reaches the driver, so d must stay small (it is checked) and hashed text
-vectors are not accepted.
+co-moments (partial aggregation, no driver round trip). A Spearman matrix is the same aggregate
+over mean ranks; ranks come from per-value counts and running totals over range partitions, so
+neither a single task nor the driver holds a whole column. d is checked against a bound, since
+the result has d x d rows and the aggregate d(d+1)/2 columns.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabula.functions.stats import ols_slope, pearson
+from tabula.operators.running import running_totals_before
 
 MAX_MATRIX_SIZE = 1000
 METHODS = ("pearson", "spearman")
@@ -42,21 +40,6 @@ def pearson_and_slope_by(df: DataFrame, x: str, y: str, by: Sequence[str]) -> Da
     )
 
 
-def _matrix_rows(vectors: DataFrame, column: str, d: int, n: int, methods: Sequence[str]) -> list[tuple]:
-    values: dict[str, list[list[float | None]]] = {}
-    for method in methods:
-        if n < 2:
-            grid = [[1.0 if i == j else None for j in range(d)] for i in range(d)]
-        else:
-            m = Correlation.corr(vectors, column, method).head()[0].toArray()
-            grid = [
-                [1.0 if i == j else (None if math.isnan(m[i][j]) else float(m[i][j])) for j in range(d)]
-                for i in range(d)
-            ]
-        values[method] = grid
-    return [tuple([i, j] + [values[m][i][j] for m in methods]) for i in range(d) for j in range(d)]
-
-
 def pearson_matrix_of(df: DataFrame, values: list[Column], d: int) -> DataFrame:
     """``i, j, pearson`` for ``d`` numeric expressions, from one aggregate. The diagonal is 1.0;
     a coefficient is NULL for a constant column or fewer than two rows."""
@@ -77,21 +60,35 @@ def pearson_matrix_of(df: DataFrame, values: list[Column], d: int) -> DataFrame:
     return one.select(F.inline(F.array(*[entry(i, j) for i in range(d) for j in range(d)])))
 
 
-def spearman_matrix_of(df: DataFrame, vector: Column, d: int) -> DataFrame:
-    """``i, j, spearman`` of the ``d`` positions of a vector column (mean ranks for ties)."""
-    if d > MAX_MATRIX_SIZE:
-        raise ValueError(f"{d} positions give a {d}x{d} matrix on the driver; at most {MAX_MATRIX_SIZE}")
-    spark = df.sparkSession
-    vectors = df.select(vector.alias("v")).persist()
+def mean_ranks(long: DataFrame) -> DataFrame:
+    """``k, x, rank`` for a long table ``k, x``: every distinct value of every position with its
+    rank among that position's rows, ties taking the mean of their ranks. Values are counted first
+    (map-side, so a value shared by many rows becomes one row), and the count of smaller values
+    comes from running totals over range partitions of (position, value)."""
+    counts = long.groupBy("k", "x").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    before = running_totals_before(counts, "k", ["x"], ["n"])
+    return before.select("k", "x", (F.col("before_n") + (F.col("n") + 1) / 2.0).alias("rank"))
+
+
+def spearman_matrix_of(df: DataFrame, values: list[Column], d: int) -> DataFrame:
+    """``i, j, spearman``: the Pearson matrix of the mean ranks of ``d`` numeric expressions.
+
+    The rows are turned into a long table (row, position, value), ranked per position, joined
+    back on (position, value) and regrouped by row: a fixed number of shuffles whatever ``d``.
+    """
+    rows = df.select(F.monotonically_increasing_id().alias("row"), F.array(*values).alias("xs"))
+    long = rows.select("row", F.posexplode("xs").alias("k", "x")).persist()
     try:
-        n = vectors.count()
-        rows = _matrix_rows(vectors, "v", d, n, ("spearman",))
+        ranked = long.join(mean_ranks(long), ["k", "x"])
+        wide = ranked.groupBy("row").agg(*[F.max(F.when(F.col("k") == k, F.col("rank"))).alias(f"r{k}") for k in range(d)])
+        matrix = pearson_matrix_of(wide, [F.col(f"r{k}") for k in range(d)], d).withColumnRenamed("pearson", "spearman")
+        out = matrix.collect()
     finally:
-        vectors.unpersist()
-    return spark.createDataFrame(rows, "i int, j int, spearman double")
+        long.unpersist()
+    return df.sparkSession.createDataFrame(out, "i int, j int, spearman double")
 
 
-def _combine(values: list[Column], vector: Column, df: DataFrame, d: int, methods: Sequence[str]) -> DataFrame:
+def _combine(values: list[Column], df: DataFrame, d: int, methods: Sequence[str]) -> DataFrame:
     for method in methods:
         if method not in METHODS:
             raise ValueError(f"unknown correlation method {method!r}")
@@ -99,7 +96,7 @@ def _combine(values: list[Column], vector: Column, df: DataFrame, d: int, method
     if "pearson" in methods:
         parts.append(pearson_matrix_of(df, values, d))
     if "spearman" in methods:
-        parts.append(spearman_matrix_of(df, vector, d))
+        parts.append(spearman_matrix_of(df, values, d))
     out = parts[0]
     for p in parts[1:]:
         out = out.join(p, ["i", "j"])
@@ -110,11 +107,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], method: str | Sequ
     """``i, j, <method>...`` for the numeric ``columns`` (numbered in the given order)."""
     methods = (method,) if isinstance(method, str) else tuple(method)
     numeric = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    vector = F.array(*[F.col(c) for c in columns])
-    return _combine([F.col(c) for c in columns], array_to_vector(vector), numeric, len(columns), methods)
+    return _combine([F.col(c) for c in columns], numeric, len(columns), methods)
 
 
 def correlation_of_arrays(df: DataFrame, array: str, d: int, methods: Sequence[str] = METHODS) -> DataFrame:
     """Correlation matrix of an ``array<double>`` column of length ``d``."""
     values = [F.get(F.col(array), k).cast("double") for k in range(d)]
-    return _combine(values, array_to_vector(F.col(array)), df, d, tuple(methods))
+    return _combine(values, df, d, tuple(methods))
