@@ -69,34 +69,11 @@ def filter_classes(df: DataFrame, column: str = "label", keep: Sequence[int] = (
 
 
 def position_numbers(df: DataFrame, order: Sequence[str], output: str = "seq") -> DataFrame:
-    """Number all rows 1, 2, ... in ``order`` without a single-partition window.
-
-    Rows are range-partitioned on ``order`` and sorted within each partition; a small aggregate
-    counts the rows of every partition, and each row's number is the count of the partitions
-    before its own plus its position inside it. Only one count per partition reaches the driver.
-    """
-    spark = df.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.select(
-        "*",
-        F.spark_partition_id().alias("__pid"),
-        F.monotonically_increasing_id().alias("__mid"),
-    ).persist()
-    try:
-        counts = {r["__pid"]: r["n"] for r in tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    except Exception:
-        tagged.unpersist()
-        raise
-    offsets, running = [], 0
-    for pid in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(pid, 0)
-    table = F.array(*[F.lit(o) for o in offsets]) if offsets else F.array().cast("array<bigint>")
-    local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
-    return tagged.withColumn(output, (F.element_at(table, F.col("__pid") + 1) + local + 1).cast("bigint")).drop(
-        "__pid", "__mid"
-    )
+    """Number all rows 1, 2, ... in ``order`` without a single-partition window: a running count
+    over range partitions of ``order`` (see ``running_totals_before``)."""
+    counted = df.withColumn("__all", F.lit(0).cast("long")).withColumn("__one", F.lit(1).cast("long"))
+    numbered = running_totals_before(counted, "__all", order, ["__one"])
+    return numbered.withColumn(output, F.col("before___one") + 1).drop("__all", "__one", "before___one")
 
 
 def pair_by_position(
