@@ -5,7 +5,8 @@ holding a large share of the rows would hold up the job. Here the rows are range
 (group, order) instead: a large group is cut across several partitions. Each partition sums its
 rows in order with pandas; one summary row per partition (its first and last group and their
 totals) reaches the driver, which works out how much of each group came before every partition;
-a second pass adds that carry. The result equals the windowed running total exactly.
+a second pass adds that carry. The result equals the windowed running total exactly. The
+range-partitioned rows are checkpointed once, so both passes read the same partitions.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabula.session import checkpoint_root
+
 PID = "__pid"
 
 
@@ -87,11 +89,15 @@ def running_totals_before(
     same ``group``. ``columns`` must be integer counts; ``group`` and ``order`` must not be NULL."""
     spark = df.sparkSession
     parts = max(1, spark.sparkContext.defaultParallelism)
+    # Both passes must see the very same partitions in the same order. Range bounds come from a
+    # sample, so a recomputation could draw others; a reliable checkpoint in the shared folder
+    # fixes the partitions once, also across a lost executor.
+    checkpoint_root(spark)
     ranged = (
         df.repartitionByRange(parts, group, *order)
         .sortWithinPartitions(group, *order)
         .withColumn(PID, F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint(eager=True)
     )
     key_type = df.schema[group].dataType.simpleString()
     summary_schema = ", ".join(
