@@ -15,6 +15,7 @@ def lineitem_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     return chi_square_independence(lineitem, "l_returnflag", "l_linestatus")
 
 
-def contingency_chi_square(spark: SparkSession, counts: DataFrame, a: str, b: str, weight: str) -> DataFrame:
-    """The same test on ready-made counts: one row per cell with its weight."""
+def contingency_chi_square(counts: DataFrame, a: str, b: str, weight: str) -> DataFrame:
+    """The same test on ready-made counts: one row per cell with its weight, such as a 2 x 2
+    table given as four (row, column, count) rows."""
     return chi_square_independence(counts, a, b, F.col(weight))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabula.functions.parsing import is_decimal
+from tabula.functions.parsing import is_decimal, split_keep_empty
 from tabula.sources.bodies import parse_body_lines
 from tabula.sources.flowers import parse_flower_lines
 from tabula.sources.houses import parse_house_lines
@@ -42,7 +42,7 @@ def read_number_list(spark: SparkSession, path: str, sep: str = ",") -> DataFram
     """``line_id, pos, value``: every number of every line, in order; empty fields are skipped and
     anything that is not a decimal number fails the job."""
     lines = read_text_lines(spark, path)
-    fields = lines.select("line_id", F.posexplode(F.split("line", sep, -1)).alias("pos", "field"))
+    fields = lines.select("line_id", F.posexplode(split_keep_empty(F.col("line"), sep)).alias("pos", "field"))
     kept = fields.where(F.trim("field") != "")
     checked = F.when(is_decimal(F.trim("field")), F.trim("field").try_cast("double")).otherwise(
         F.raise_error(F.concat(F.lit("not a number: "), F.col("field")))

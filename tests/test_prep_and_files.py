@@ -121,3 +121,18 @@ def test_pairing_per_group(spark):
     assert got == [(1, 1, 2003.0, 512.3), (1, 2, 2002.0, 640.0), (2, 1, 1999.0, 488.1)]
     with pytest.raises(Exception, match="different lengths"):
         prep.pair_by_position(years, rain.where("s = 1"), ["pos"], by=["s"]).collect()
+
+
+def test_number_list_with_a_regex_character_as_separator(spark, tmp_path):
+    numbers = files.read_number_list(spark, _write(tmp_path / "n.txt", "1.5|2||3\n"), sep="|")
+    assert [r["value"] for r in numbers.orderBy("pos").collect()] == [1.5, 2.0, 3.0]
+    with pytest.raises(Exception, match="not a number"):
+        files.read_number_list(spark, _write(tmp_path / "bad.txt", "1,x\n")).collect()
+
+
+def test_contingency_counts(spark):
+    from tabula.plans.lineitem import contingency_chi_square
+
+    cells = spark.createDataFrame([(0, 0, 127), (0, 1, 147), (1, 0, 19), (1, 1, 10)], "r int, c int, n long")
+    row = contingency_chi_square(cells, "r", "c", "n").first()
+    assert row["statistic"] == pytest.approx(3.8587031205) and row["dof"] == 1
