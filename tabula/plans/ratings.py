@@ -148,11 +148,12 @@ def rating_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def item_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def item_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Per title: exact rows and a HyperLogLog++ estimate of distinct raters (never above rows).
 
     The sketch is a partial aggregate of fixed size, so a title with a large share of all rows
-    costs no more memory than any other.
+    costs no more memory than any other. ``rsd`` 0.02 (about 3 KB per title) keeps a 10% error
+    five standard errors away.
     """
     events = read_table(spark, data_dir, "movie_ratings")
     return events.groupBy("item_id").agg(

@@ -192,3 +192,19 @@ def test_discriminative_words_are_the_top_statistics(spark, medium_dir):
     assert [r["word"] for r in top] == [r["word"] for r in best]
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     assert {r["leaning"] for r in top} <= {"pos", "neg", "none"}
+
+
+def test_distinct_raters_estimate_within_tolerance(spark, medium_dir):
+    from tabula.plans import ratings
+
+    got = {r["item_id"]: r for r in ratings.item_distinct_users_approx(spark, medium_dir).collect()}
+    exact = {
+        r["item_id"]: (r["rows"], r["users"])
+        for r in ratings.read_table(spark, medium_dir, "movie_ratings").groupBy("item_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users")
+        ).collect()
+    }
+    assert set(got) == set(exact)
+    for item, (rows, users) in exact.items():
+        assert got[item]["rows"] == rows and got[item]["users"] <= rows
+        assert abs(got[item]["users"] - users) <= (2 if users < 20 else 0.1 * users)
