@@ -100,7 +100,7 @@ def review_discriminative_words(spark: SparkSession, data_dir: str, k: int = 20)
     )
 
 
-def review_length_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def review_length_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Per polarity: approximate quartiles and 99th percentile of review length in words."""
     lengths = reviews(spark, data_dir).select("polarity", F.size("words").alias("len"))
     q = F.percentile_approx("len", [0.25, 0.5, 0.75, 0.99], accuracy)

@@ -208,3 +208,18 @@ def test_distinct_raters_estimate_within_tolerance(spark, medium_dir):
     for item, (rows, users) in exact.items():
         assert got[item]["rows"] == rows and got[item]["users"] <= rows
         assert abs(got[item]["users"] - users) <= (2 if users < 20 else 0.1 * users)
+
+
+def test_review_length_quantiles_within_rank_error(spark, medium_dir):
+    df = reviews.review_length_quantiles_approx(spark, medium_dir).collect()
+    lengths = {}
+    for r in reviews.reviews(spark, medium_dir).select("polarity", F.size("words").alias("n")).collect():
+        lengths.setdefault(r["polarity"], []).append(r["n"])
+    for r in df:
+        vals = sorted(lengths[r["polarity"]])
+        n = len(vals)
+        assert r["n"] == n and r["max_len"] == vals[-1]
+        for q, v in ((0.25, r["p25"]), (0.5, r["p50"]), (0.75, r["p75"]), (0.99, r["p99"])):
+            lo = vals.index(v) + 1
+            hi = n - vals[::-1].index(v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
