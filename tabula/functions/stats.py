@@ -26,7 +26,7 @@ def ols_slope(x: Column, y: Column) -> Column:
 
 
 def sample_variance(x: Column) -> Column:
-    """Sample variance (divisor n - 1); 0.0 for one value and NULL for none, as MLlib summaries do."""
+    """Sample variance (divisor n - 1); 0.0 for one value and NULL for none, as ``pyspark.ml.stat.Summarizer`` reports it."""
     return F.when(F.count(x) == 1, F.lit(0.0)).otherwise(F.var_samp(x))
 
 
