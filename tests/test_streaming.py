@@ -117,3 +117,18 @@ def test_review_scoring_across_restarts(spark, tmp_path, small_dir):
         "review_id", "label", F.col("prediction").cast("int")
     )
     assert got == _rows(batch)
+
+
+def test_model_refresh_serves_top_lists_of_the_latest_fit(spark, tmp_path, small_dir):
+    served = rating_streams.rating_stream_model_refresh(spark, small_dir, work_dir=str(tmp_path / "w")).collect()
+    users = {r["user_id"] for r in ratings.current_ratings_of(spark, small_dir).select("user_id").distinct().collect()}
+    titles = ratings.current_ratings_of(spark, small_dir).select("item_id").distinct().count()
+    per_user = {}
+    for r in served:
+        per_user.setdefault(r["user_id"], []).append(r)
+    assert set(per_user) == users
+    assert len({r["model_version"] for r in served}) == 1
+    for rows in per_user.values():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, min(10, titles) + 1))
+        assert all(b["score"] <= a["score"] + 1e-6 for a, b in zip(rows, rows[1:]))
