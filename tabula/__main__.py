@@ -23,6 +23,7 @@ from tabula.session import CHECKPOINT_KEY
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its outputs; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m tabula")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -21,6 +21,7 @@ TRAIN_SHARE = 0.8
 
 
 def body_prep_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Pair table and quarantine of invalid lines."""
     parsed = parse_body_lines(read_table(spark, data_dir, "body_lines"))
     rows = parsed.rows.select("line_id", "pair_pos", "height", "weight", "category")
     return JobResult(rows, {"quarantine": parsed.quarantine})
@@ -68,6 +69,7 @@ def pair_tree(rows: DataFrame) -> JobResult:
 
 
 def body_decision_tree_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Tree report and held-out predictions from the body line table."""
     return pair_tree(parse_body_lines(read_table(spark, data_dir, "body_lines")).rows)
 
 

@@ -105,6 +105,7 @@ def _test_predictions(scored: DataFrame, key: str = "flower_id") -> DataFrame:
 
 
 def flower_prep_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Typed flower rows and the quarantine of lines that do not parse."""
     parsed = parse_flower_lines(read_table(spark, data_dir, "flower_lines"))
     return JobResult(parsed.rows, {"quarantine": parsed.quarantine})
 
@@ -208,6 +209,7 @@ def flower_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flower_naive_bayes_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Held-out predictions of multinomial naive Bayes on the distinct, non-negative flowers."""
     data = labelled_flowers(spark, data_dir, nonnegative=True)
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
     _, scored, _ = _fit_and_score(data, [_assembler(), nb])
@@ -220,6 +222,7 @@ def flower_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flower_decision_tree_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Accuracy report and held-out predictions of the flower tree."""
     data = labelled_flowers(spark, data_dir)
     _, scored, train = _fit_and_score(data, [_assembler(), _tree()])
     return JobResult(holdout_report(scored, train=train), {"predictions": _test_predictions(scored)})
@@ -238,6 +241,7 @@ def flower_tree_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flower_linear_svc_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Accuracy report and held-out predictions of the two-class linear SVM."""
     data = labelled_flowers(spark, data_dir, classes=(0, 1))
     svc = LinearSVC(featuresCol="features", labelCol="label", maxIter=20, regParam=0.1)
     _, scored, train = _fit_and_score(data, [_assembler(), svc])
@@ -250,6 +254,7 @@ def flower_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flower_pca_tree_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Accuracy report and held-out predictions of the tree on three principal components."""
     data = labelled_flowers(spark, data_dir)
     pca = PCA(k=3, inputCol="raw", outputCol="features")
     _, scored, train = _fit_and_score(data, [_assembler("raw"), pca, _tree()])
@@ -341,6 +346,7 @@ def _centre_distance(centres: list[list[float]], cluster: Column) -> Column:
 
 
 def flower_kmeans_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Held-out cluster assignments with distances, and the centres as a side table."""
     data = labelled_flowers(spark, data_dir)
     km = KMeans(featuresCol="features", k=3, maxIter=10, seed=SEED)
     model, scored, _ = _fit_and_score(data, [_assembler(), km])
@@ -388,6 +394,7 @@ def flower_kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks: range = rang
 
 
 def flower_lda_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Fit bounds of the flower LDA, with topic mixtures and top measurements as side tables."""
     data = labelled_flowers(spark, data_dir, nonnegative=True)
     train = _assembler().transform(data.where(F.col("side") == "train")).select("flower_id", "features")
     train = train.persist()
@@ -435,6 +442,7 @@ def _parsed_flower_lines(spark: SparkSession, data_dir: str, nonnegative: bool =
 
 
 def flower_csv_naive_bayes_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Held-out predictions from the raw CSV, and the quarantine (negative lines included)."""
     data, quarantine = _parsed_flower_lines(spark, data_dir, nonnegative=True)
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
     _, scored, _ = _fit_and_score(data, [_assembler(), nb])
@@ -447,6 +455,7 @@ def flower_csv_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flower_csv_decision_tree_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Accuracy report from the raw CSV, with quarantine and held-out predictions."""
     data, quarantine = _parsed_flower_lines(spark, data_dir)
     _, scored, train = _fit_and_score(data, [_assembler(), _tree()])
     return JobResult(

@@ -36,6 +36,7 @@ def rain_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rain_year_pairs_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Paired series and the stations whose year and rainfall counts differ."""
     pairs, mismatched = parse_year_pairs(read_table(spark, data_dir, "rain_lines"))
     return JobResult(pairs, {"mismatched_stations": mismatched})
 

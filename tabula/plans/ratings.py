@@ -35,6 +35,7 @@ def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_ingest_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Typed ratings, the quarantine of bad lines and the counts of each outcome."""
     parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
     counts = (
         read_table(spark, data_dir, "rating_lines")

@@ -133,6 +133,7 @@ def als_hyperparameter_search(
 
 
 def similar_items_job(spark: SparkSession, data_dir: str, k: int = 10) -> JobResult:
+    """Top-10 neighbours of every title and the title factors they were computed from."""
     pairs = _with_int_ids(current_ratings(read_table(spark, data_dir, "movie_ratings")))
     model = _fit(pairs)
     factors = model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features")

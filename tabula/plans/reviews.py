@@ -51,6 +51,7 @@ def reviews_for_fitting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_prep_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Word lists with labels, and the number of reviews left out for NULL text."""
     raw = read_table(spark, data_dir, "review_lines")
     rows = review_words(raw).select("review_id", "label", "words")
     left_out = raw.agg(F.count_if(F.col("text").isNull()).cast("bigint").alias("null_text"))
@@ -152,6 +153,7 @@ def classify_texts(data: DataFrame, pipeline: Pipeline) -> JobResult:
 
 
 def review_sentiment_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Accuracy report and held-out predictions of TF-IDF with naive Bayes."""
     return _text_classifier(spark, data_dir, sentiment_pipeline())
 
 
@@ -167,6 +169,7 @@ def text_sentiment_from_files(spark: SparkSession, paths_by_polarity: dict[str,
 
 
 def review_sentiment_svc_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Accuracy report and held-out predictions of TF-IDF with a linear SVM."""
     svc = LinearSVC(featuresCol="features", labelCol="label", maxIter=20, regParam=0.1)
     return _text_classifier(spark, data_dir, Pipeline(stages=[*tfidf_stages(), svc]))
 

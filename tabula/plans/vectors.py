@@ -26,6 +26,7 @@ def valid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_column_build_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Dense vectors of the valid rows and the ids of rows that cannot form one."""
     rows = _with_vectors(spark, data_dir)
     return JobResult(
         rows.where(F.col("vec").isNotNull()).select("vec_id", "vec"),
