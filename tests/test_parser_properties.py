@@ -79,3 +79,42 @@ def test_flower_lines_land_in_exactly_one_output(spark, lines):
     bad = {r["line_id"] for r in parsed.quarantine.select("line_id").collect()}
     assert good | bad == set(range(len(lines))) and not good & bad
     assert good == {i for i, line in enumerate(lines) if flower_ok(line)}
+
+
+GROUP = re.compile(r"\[([^\[\]]*)\]")
+
+
+def body_pairs(line: str):
+    """Pairs of a valid line, or None when the line is invalid."""
+    groups = [g.split(",") for g in GROUP.findall(line.replace(" ", ""))]
+    if any(len(g) < 2 or not DECIMAL.fullmatch(g[0]) or not DECIMAL.fullmatch(g[1]) for g in groups):
+        return None
+    return [(pos, float(g[0]), float(g[1])) for pos, g in enumerate(groups)]
+
+
+number = st.sampled_from(["170", "65.5", "1", "-3", "7.", "x", ""])
+group = st.lists(number, min_size=0, max_size=3).map(lambda xs: "[" + ", ".join(xs) + "]")
+body_lines = st.lists(
+    st.lists(st.one_of(group, st.sampled_from(["[", "]", ";", " ", "n/a", ",", "[["])), max_size=5).map("".join),
+    min_size=40,
+    max_size=80,
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=body_lines)
+def test_body_pairs_follow_the_rules(spark, lines):
+    from tabula.sources.bodies import parse_body_lines
+
+    df = spark.createDataFrame([(i, "male", line) for i, line in enumerate(lines)], "line_id long, sex string, line string")
+    parsed = parse_body_lines(df)
+    got = {}
+    for r in parsed.rows.collect():
+        got.setdefault(r["line_id"], []).append((r["pair_pos"], r["height"], r["weight"]))
+    bad = {r["line_id"] for r in parsed.quarantine.collect()}
+    for i, line in enumerate(lines):
+        want = body_pairs(line)
+        if want is None:
+            assert i in bad and i not in got
+        else:
+            assert i not in bad and sorted(got.get(i, [])) == want
