@@ -118,3 +118,37 @@ def test_body_pairs_follow_the_rules(spark, lines):
             assert i in bad and i not in got
         else:
             assert i not in bad and sorted(got.get(i, [])) == want
+
+
+def house_rows(lines: list[str]):
+    """``{line_id: (square, price)}`` of the valid lines, by the rules written plainly."""
+    header = lines[0]
+    names = [n.strip() for n in header.split(";")]
+    out = {}
+    for i, line in enumerate(lines):
+        if line.strip(" ") == header.strip(" "):
+            continue
+        f = line.split(";")
+        if len(f) != len(names):
+            continue
+        sq, pr = f[names.index("square")].strip(" "), f[names.index("price")].strip(" ")
+        if DECIMAL.fullmatch(sq) and DECIMAL.fullmatch(pr):
+            out[i] = (float(sq), float(pr))
+    return out
+
+
+value = st.sampled_from(["82.5", " 90 ", "63,9", "n/a", "", "0", "-1.5", "310"])
+house_lines = st.tuples(
+    st.permutations(["district", "square", "rooms", "price"]),
+    st.lists(st.lists(value, min_size=2, max_size=5).map(";".join), min_size=30, max_size=60),
+).map(lambda t: [";".join(t[0])] + t[1] + [" " + ";".join(t[0]) + " "])
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=house_lines)
+def test_house_lines_follow_the_header(spark, lines):
+    from tabula.sources.houses import parse_house_lines
+
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id long, line string")
+    got = {r["line_id"]: (r["square"], r["price"]) for r in parse_house_lines(df).rows.collect()}
+    assert got == house_rows(lines)
