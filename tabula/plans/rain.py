@@ -9,7 +9,12 @@ from tabula.operators.correlation import pearson_by
 from tabula.operators.summary import summary_by_key
 from tabula.functions.stats import nonzeros, sample_variance
 from tabula.plans.job import JobResult
-from tabula.sources.rain import rain_amounts, rain_station_counts, rain_year_pairs as parse_year_pairs
+from tabula.sources.rain import (
+    rain_amounts,
+    rain_bad_lines,
+    rain_station_counts,
+)
+from tabula.sources.rain import rain_year_pairs as parse_year_pairs
 from tabula.sources.tables import read_table
 
 
@@ -36,9 +41,11 @@ def rain_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rain_year_pairs_job(spark: SparkSession, data_dir: str) -> JobResult:
-    """Paired series and the stations whose year and rainfall counts differ."""
-    pairs, mismatched = parse_year_pairs(read_table(spark, data_dir, "rain_lines"))
-    return JobResult(pairs, {"mismatched_stations": mismatched})
+    """Paired series, the stations whose year and rainfall counts differ, and the lines with a
+    field that is not a number."""
+    lines = read_table(spark, data_dir, "rain_lines")
+    pairs, mismatched = parse_year_pairs(lines)
+    return JobResult(pairs, {"mismatched_stations": mismatched, "bad_lines": rain_bad_lines(lines)})
 
 
 def rain_year_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,14 @@ def _values(line: str = "line"):
     return F.transform(kept, lambda f: f.try_cast("double"))
 
 
+def rain_bad_lines(rain_lines: DataFrame) -> DataFrame:
+    """``line_id, station_id, layout, line`` of the lines holding a non-empty field that is not a
+    decimal number; such fields are left out of every series and summary."""
+    fields = F.transform(F.split(F.coalesce(F.col("line"), F.lit("")), ",", -1), lambda f: F.trim(f))
+    bad = F.exists(fields, lambda f: (f != "") & ~is_decimal(f))
+    return rain_lines.where(bad).select("line_id", "station_id", "layout", "line")
+
+
 def rain_amounts(rain_lines: DataFrame) -> DataFrame:
     """One row ``station_id, line_id, amount`` per value of the 'amounts' lines."""
     return rain_lines.where(F.col("layout") == "amounts").select(

@@ -130,3 +130,12 @@ def test_review_words_and_labels(spark):
     df = spark.createDataFrame([(1, "pos", "Great  film."), (2, "neg", ""), (3, "neg", None)], "review_id long, polarity string, text string")
     got = {r["review_id"]: (r["label"], r["words"]) for r in review_words(df).collect()}
     assert got == {1: (1, ["Great", "film."]), 2: (0, [])}
+
+
+def test_rain_lines_with_a_non_number_are_reported(spark):
+    from tabula.sources.rain import rain_bad_lines
+
+    # Made-up rainfall lines, one with a word among the numbers.
+    rows = [(1, 1, "pairs", "2024,435.3"), (2, 1, "amounts", "1.0,n/a,2.0"), (3, 2, "pairs", " , ,")]
+    df = spark.createDataFrame(rows, "line_id long, station_id long, layout string, line string")
+    assert [r["line_id"] for r in rain_bad_lines(df).collect()] == [2]
