@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tabula.operators.current import CurrentRatingsTable, is_valid_rating
 from tabula.plans.ratings import EVENT_COLUMNS, MICROS_PER_SECOND, utc_day
-from tabula.plans.recommend import als, als_blocks
+from tabula.plans.recommend import fit_ratings
 from tabula.session import fresh_dir
 from tabula.sources.ratings import parse_rating_lines
+from tabula.sources.tables import SCHEMAS
 from tabula.streaming.runner import ChangelogSink, run_available, stream_table
 
 DAY_MICROS = 24 * 3600 * MICROS_PER_SECOND
@@ -32,8 +33,10 @@ def _not_late() -> F.Column:
     return (F.unix_micros("loaded_at") - F.unix_micros("rated_at")) <= DAY_MICROS
 
 
-def _events(spark: SparkSession, data_dir: str, deduplicate: bool = True) -> DataFrame:
+def _events(spark: SparkSession, data_dir: str, deduplicate: bool = True, where: F.Column | None = None) -> DataFrame:
+    """The event stream; rows that fail ``where`` go before they take room in the de-duplication state."""
     events = stream_table(spark, data_dir, "movie_ratings").select(*EVENT_COLUMNS)
+    events = events if where is None else events.where(where)
     return events.dropDuplicates(list(EVENT_COLUMNS)) if deduplicate else events
 
 
@@ -60,7 +63,7 @@ def rating_stream_ingest(spark: SparkSession, data_dir: str, work_dir: str | Non
     out = posixpath.join(work_dir, "events")
     writer = _events(spark, data_dir).writeStream.format("parquet").option("path", out).outputMode("append")
     run_available(writer, posixpath.join(work_dir, "checkpoint"))
-    return spark.read.parquet(out).select(*EVENT_COLUMNS)
+    return spark.read.schema(SCHEMAS["movie_ratings"]).parquet(out).select(*EVENT_COLUMNS)
 
 
 def rating_stream_current_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -86,7 +89,7 @@ def _run_update(agg: DataFrame, work_dir: str) -> ChangelogSink:
 def rating_stream_item_hourly(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Hourly ratings per title by rating time; repeats once, rows over a day late left out."""
     work_dir = work_dir or fresh_dir(spark, "rating-stream-item-hourly")
-    counted = _events(spark, data_dir).where(_not_late() & is_valid_rating())
+    counted = _events(spark, data_dir, where=_not_late() & is_valid_rating())
     agg = counted.groupBy("item_id", F.window("rated_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("ratings"), F.avg(F.col("rating").cast("double")).alias("mean_rating")
     )
@@ -121,7 +124,7 @@ def rating_stream_daily_top_items(
 ) -> DataFrame:
     """Each UTC day's ten most-rated titles (ties to the smaller id), late and invalid rows out."""
     work_dir = work_dir or fresh_dir(spark, "rating-stream-daily-top")
-    counted = _events(spark, data_dir).where(_not_late() & is_valid_rating())
+    counted = _events(spark, data_dir, where=_not_late() & is_valid_rating())
     agg = counted.groupBy(utc_day(F.col("rated_at")).alias("day"), "item_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("ratings")
     )
@@ -180,7 +183,7 @@ def rating_stream_model_refresh(
         current = table.read().select(
             F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"), "rating"
         )
-        model = als(10, 0.01).setNumBlocks(als_blocks(spark)).fit(current)
+        model = fit_ratings(current)
         # A replayed batch refits the same model; each fit is kept in its own new folder.
         model.save(posixpath.join(work_dir, "models", f"batch_id={batch_id}", uuid.uuid4().hex))
         recs = model.recommendForAllUsers(k).select(

@@ -14,18 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tabula.sinks import CommittedBatches
-from tabula.sources.tables import SCHEMAS
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 64) -> DataFrame:
-    """A streaming DataFrame over the files of table ``name`` in ``data_dir``: ``<name>.parquet``
-    and any later parts named ``<name>-<suffix>.parquet``, one or more files per micro-batch."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-        .parquet(data_dir)
-    )
+from tabula.sources.tables import SCHEMAS, table_path
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A streaming DataFrame over table ``name`` in ``data_dir``: the file or folder ``<name>.parquet``
+    and any later parts named ``<name>-<suffix>.parquet``. A micro-batch takes ``files_per_batch``
+    files, by default four for every task slot of the cluster."""
+    files = files_per_batch or 4 * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files).parquet(table_path(data_dir, name))
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
