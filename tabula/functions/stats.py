@@ -15,14 +15,22 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
+def _varies(x: Column, y: Column) -> Column:
+    """Whether ``x`` has two different values where ``y`` is known. A variance can't tell: merging the
+    partial sums of a constant leaves a tiny rest."""
+    paired = F.when(y.isNotNull(), x)
+    return F.min(paired) < F.max(paired)
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Pearson coefficient as an aggregate; NULL below two rows or for a constant series."""
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    return F.when(_varies(x, y) & _varies(y, x), r)
 
 
 def ols_slope(x: Column, y: Column) -> Column:
     """Least-squares slope of ``y`` on ``x`` with intercept; NULL when ``x`` is constant."""
-    return F.try_divide(F.covar_samp(x, y), F.var_samp(x))
+    return F.when(_varies(x, y), F.try_divide(F.covar_samp(x, y), F.var_samp(x)))
 
 
 def sample_variance(x: Column) -> Column:

@@ -45,7 +45,7 @@ def pearson_matrix_of(df: DataFrame, values: list[Column], d: int) -> DataFrame:
     a coefficient is NULL for a constant column or fewer than two rows."""
     if d > MAX_MATRIX_SIZE:
         raise ValueError(f"{d} columns give a {d}x{d} matrix; at most {MAX_MATRIX_SIZE}")
-    aggs = [F.stddev_samp(values[i]).alias(f"s_{i}") for i in range(d)]
+    aggs = [F.when(F.min(values[i]) < F.max(values[i]), F.stddev_samp(values[i])).alias(f"s_{i}") for i in range(d)]
     aggs += [F.covar_samp(values[i], values[j]).alias(f"c_{i}_{j}") for i in range(d) for j in range(i + 1, d)]
     one = df.agg(*aggs)
 

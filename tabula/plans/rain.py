@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabula.functions.stats import nonzeros, pearson, sample_variance
 from tabula.operators.correlation import pearson_by
 from tabula.operators.summary import summary_by_key
-from tabula.functions.stats import nonzeros, sample_variance
 from tabula.plans.job import JobResult
 from tabula.sources.rain import (
     rain_amounts,
@@ -59,9 +59,7 @@ def rain_year_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.count_distinct("station_id").cast("bigint").alias("stations"),
-        F.try_divide(
-            F.covar_samp("year", "rain"), F.stddev_samp("year") * F.stddev_samp("rain")
-        ).alias("r"),
+        pearson(F.col("year"), F.col("rain")).alias("r"),
     )
 
 
