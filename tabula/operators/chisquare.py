@@ -1,8 +1,8 @@
 """Pearson chi-square test of independence between two categorical columns.
 
 Cell counts come from one ``groupBy(a, b)``; margins from the cell table. Empty cells are not
-materialised: with O the observed cells, row totals r, column totals c and N the grand total,
-statistic = N (sum over observed cells of O² / (r c) - 1), which counts empty cells correctly.
+materialised: observed cells add (O - E)² / E, and what their expected counts E leave of the grand
+total is the share of the empty ones. No large numbers cancel, whatever the counts.
 """
 
 from __future__ import annotations
@@ -28,14 +28,21 @@ def chi_square_independence(df: DataFrame, a: str, b: str, weight: Column | None
     cols = cells.groupBy(b).agg(F.sum("__obs").alias("__col_total"))
     joined = cells.join(rows, a).join(cols, b)
     obs = F.col("__obs")
+    share = F.col("__row_total") / cells.agg(F.sum("__obs")).scalar()
+    joined = joined.where(obs > 0).withColumn("__expected", share * F.col("__col_total"))
+    expected = F.col("__expected")
     summary = joined.agg(
         F.sum(obs).alias("__n"),
-        F.sum(obs * obs / (F.col("__row_total") * F.col("__col_total"))).alias("__s"),
+        F.sum(expected).alias("__expected"),
+        F.sum((obs - expected) * (obs - expected) / expected).alias("__s"),
+        F.count(F.lit(1)).alias("__cells"),
         F.count_distinct(a).alias("__rows"),
         F.count_distinct(b).alias("__cols"),
     )
     dof = ((F.col("__rows") - 1) * (F.col("__cols") - 1)).cast("int")
-    statistic = F.when(F.col("__n") > 0, F.greatest(F.col("__n") * (F.col("__s") - 1.0), F.lit(0.0)))
+    full = F.col("__cells") == F.col("__rows") * F.col("__cols")
+    empty = F.when(full, F.lit(0.0)).otherwise(F.greatest(F.col("__n") - F.col("__expected"), F.lit(0.0)))
+    statistic = F.when(F.col("__n") > 0, F.col("__s") + empty)
     result = summary.select(statistic.alias("statistic"), F.coalesce(dof, F.lit(0)).alias("dof"))
     return result.select(
         "statistic",
