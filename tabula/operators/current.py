@@ -9,6 +9,9 @@ aggregation, so a title or user holding a large share of rows is reduced before
 
 from __future__ import annotations
 
+import posixpath
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,37 +47,55 @@ def merge_current(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 class CurrentRatingsTable:
-    """A stored current-ratings table kept as numbered versions under one folder.
+    """A stored current-ratings table kept as one set of winning rows per batch.
 
-    Version ``n`` holds the whole table after batch ``n``. Upserting batch ``n`` again once its
-    version is committed changes nothing, which makes replays after a restart harmless. Versions
-    are written through ``CommittedBatches``: no folder is ever overwritten or deleted.
+    A batch writes only its own keys, once; the table is the latest row per key over all batches, so
+    batches may arrive in any order and a replay changes nothing. Once ``compact_every`` batches have
+    gathered, their merged rows are stored as a snapshot, and then the numbers of the batches in it.
+    A reader takes the newest snapshot and every batch not named by it; reading a batch twice does no
+    harm. No folder is ever overwritten or deleted, so running readers keep their files.
     """
 
     SCHEMA = "user_id bigint, item_id bigint, rating float, rated_at timestamp"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 32):
         self.spark = spark
-        self.versions_store = CommittedBatches(spark, path)
+        self.compact_every = compact_every
+        self.batches = CommittedBatches(spark, posixpath.join(path, "batches"))
+        self.snapshots = CommittedBatches(spark, posixpath.join(path, "snapshots"))
+        self.covered = CommittedBatches(spark, posixpath.join(path, "covered"))
 
     def versions(self) -> list[int]:
-        return sorted(self.versions_store.committed())
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table at ``version`` (default: the latest); empty before the first batch."""
-        known = self.versions()
-        if version is None:
-            version = known[-1] if known else None
-        if version is None:
+        """Numbers of the merged batches."""
+        return sorted(self.batches.committed())
+
+    def _parts(self) -> tuple[list[DataFrame], set[int]]:
+        """The newest snapshot, if any, with the batches beside it, and the numbers of those."""
+        done = self.covered.committed()
+        newest = max(done, default=None)
+        inside = set() if newest is None else {r["batch_id"] for r in self.covered.read(newest).collect()}
+        beside = set(self.batches.committed()) - inside
+        parts = [] if newest is None else [self.snapshots.read(newest)]
+        return parts + [self.batches.read(b) for b in sorted(beside)], beside
+
+    def read(self) -> DataFrame:
+        """The current rating per key; empty before the first batch."""
+        parts, _ = self._parts()
+        if not parts:
             return self.spark.createDataFrame([], self.SCHEMA)
-        return self.versions_store.read(version).select(*CURRENT_COLUMNS)
+        return latest_per_key(reduce(DataFrame.unionByName, [p.select(*CURRENT_COLUMNS) for p in parts]))
 
     def upsert(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge ``batch`` as version ``batch_id``; returns False when that version already exists."""
-        known = self.versions()
-        if batch_id in known:
+        """Merge ``batch``; returns False when a batch of that number is already merged."""
+        if not self.batches.write(current_ratings(batch), batch_id):
             return False
-        if known and batch_id < known[-1]:
-            raise ValueError(f"batch {batch_id} arrives after batch {known[-1]}; batch ids must increase")
-        stored = self.read(known[-1] if known else None)
-        return self.versions_store.write(merge_current(stored, batch), batch_id)
+        if len(self._parts()[1]) >= self.compact_every:
+            self.compact()
+        return True
+
+    def compact(self) -> None:
+        """Store the whole table as a new snapshot."""
+        inside = self.versions()
+        number = max(self.snapshots.committed(), default=-1) + 1
+        self.snapshots.write(self.read(), number)
+        self.covered.write(self.spark.createDataFrame([(b,) for b in inside], "batch_id long"), number)
