@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OUTPUT_SCHEMA = "id long, other_id long, cosine double"
-# Smallest block worth a task of its own.
-MIN_BLOCK = 1024
 
 
 def _top_k_pairs(k: int, chunk: int = 1024):
@@ -36,7 +34,12 @@ def _top_k_pairs(k: int, chunk: int = 1024):
         # Left rows are taken in chunks, so a task holds at most chunk x (right block) scores.
         for start in range(0, len(lid), chunk):
             ids = lid[start:start + chunk]
-            sims = np.clip(lv[start:start + chunk] @ rv.T, -1.0, 1.0)
+            # Products are added position by position: a matrix product may add them in another order
+            # for another row, and equal vectors would then miss being ties.
+            sims = np.zeros((len(ids), m))
+            for position in range(lv.shape[1]):
+                sims += lv[start:start + chunk, position, None] * rv[:, position]
+            np.clip(sims, -1.0, 1.0, out=sims)
             sims[ids[:, None] == rid[None, :]] = -np.inf
             take = min(k, m)
             # The take-th largest score of each row; every partner at or above it is a candidate,
@@ -61,7 +64,7 @@ def _top_k_pairs(k: int, chunk: int = 1024):
 
 
 def top_k_cosine(
-    vectors: DataFrame, id_col: str, vec_col: str, k: int = 10, block_size: int = 16384
+    vectors: DataFrame, id_col: str, vec_col: str, k: int = 10, block_size: int = 8192
 ) -> DataFrame:
     """``id, rank, other_id, cosine``: the ``k`` most similar other rows of every row.
 
@@ -77,10 +80,6 @@ def top_k_cosine(
     )
     n = units.count()
     blocks = max(1, math.ceil(n / block_size))
-    # Enough block pairs to keep every task slot busy once there is real work to share.
-    slots = units.sparkSession.sparkContext.defaultParallelism
-    if n >= 4 * MIN_BLOCK and blocks * blocks < slots:
-        blocks = min(max(blocks, math.ceil(math.sqrt(slots))), math.ceil(n / MIN_BLOCK))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     every = F.sequence(F.lit(0), F.lit(blocks - 1))
     left = units.select("id", "unit", block.alias("lb"), F.explode(every).alias("rb"))
