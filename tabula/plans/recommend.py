@@ -31,7 +31,7 @@ PARALLEL_FITS = 3
 RANK = 10
 MAX_ITER = 20
 REG = 0.01
-MAX_BLOCKS = 200
+RATINGS_PER_BLOCK = 1_000_000
 
 
 def als(rank: int = RANK, reg: float = REG, max_iter: int = MAX_ITER) -> ALS:
@@ -53,23 +53,22 @@ def rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def als_blocks(spark: SparkSession) -> int:
-    """User and item blocks for ALS: one per task slot, at most ``MAX_BLOCKS``. Each iteration
-    exchanges factors between every user block and item block, so the block count is capped
-    rather than grown with very large clusters."""
-    return max(2, min(spark.sparkContext.defaultParallelism, MAX_BLOCKS))
+def als_blocks(ratings: int) -> int:
+    """User and item blocks for ALS: two, and one more for every million ratings, so that what a task
+    holds doesn't grow with the table."""
+    return 2 + ratings // RATINGS_PER_BLOCK
 
 
-def _fit(train: DataFrame, rank: int = RANK, reg: float = REG) -> ALSModel:
+def fit_ratings(train: DataFrame, rank: int = RANK, reg: float = REG) -> ALSModel:
     # Without a checkpoint folder, 20 iterations build a lineage deep enough to overflow the stack.
     checkpoint_root(train.sparkSession)
-    return als(rank, reg).setNumBlocks(als_blocks(train.sparkSession)).fit(train)
+    return als(rank, reg).setNumBlocks(als_blocks(train.count())).fit(train)
 
 
 def als_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-10 factors of every user and title that has a training rating."""
     pairs = rating_pairs(spark, data_dir)
-    model = _fit(pairs.where(F.col("side") == "train"))
+    model = fit_ratings(pairs.where(F.col("side") == "train"))
     users = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").cast("bigint").alias("id"),
                                      F.col("features").alias("factors"))
     items = model.itemFactors.select(F.lit("item").alias("kind"), F.col("id").cast("bigint").alias("id"),
@@ -80,7 +79,7 @@ def als_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_predict_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out pairs scored by the factors; pairs with an unseen user or title are dropped."""
     pairs = rating_pairs(spark, data_dir)
-    model = _fit(pairs.where(F.col("side") == "train"))
+    model = fit_ratings(pairs.where(F.col("side") == "train"))
     return model.transform(pairs.where(F.col("side") == "test")).select(
         "user_id", "item_id", "rating", F.col("prediction").cast("float").alias("prediction")
     )
@@ -101,7 +100,7 @@ def _exploded_recommendations(recs: DataFrame) -> DataFrame:
 def als_recommend_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top-k titles for every training user by predicted rating (rated titles not excluded)."""
     pairs = rating_pairs(spark, data_dir)
-    model = _fit(pairs.where(F.col("side") == "train"))
+    model = fit_ratings(pairs.where(F.col("side") == "train"))
     return _exploded_recommendations(model.recommendForAllUsers(k))
 
 
@@ -116,7 +115,7 @@ def als_hyperparameter_search(
 
         def evaluate(params: tuple[int, float]) -> tuple:
             rank, reg = params
-            scored = _fit(train, rank, reg).transform(test)
+            scored = fit_ratings(train, rank, reg).transform(test)
             row = scored.agg(F.count(F.lit(1)).alias("n"), rmse("rating", "prediction").alias("e")).first()
             return (rank, reg, int(row["n"]), None if row["e"] is None else float(row["e"]))
 
@@ -135,7 +134,7 @@ def als_hyperparameter_search(
 def similar_items_job(spark: SparkSession, data_dir: str, k: int = 10) -> JobResult:
     """Top-10 neighbours of every title and the title factors they were computed from."""
     pairs = _with_int_ids(current_ratings(read_table(spark, data_dir, "movie_ratings")))
-    model = _fit(pairs)
+    model = fit_ratings(pairs)
     factors = model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features")
     top = top_k_cosine(factors, "item_id", "features", k=k).select(
         F.col("id").alias("item_id"), "rank", "other_id", "cosine"
@@ -152,7 +151,7 @@ def recommender_model_persist_job(spark: SparkSession, data_dir: str, model_dir:
     """Fit on all current ratings, save, load the saved copy and score the training pairs with it."""
     model_dir = model_dir or fresh_dir(spark, "rating-model")
     pairs = _with_int_ids(current_ratings(read_table(spark, data_dir, "movie_ratings")))
-    _fit(pairs).save(model_dir)
+    fit_ratings(pairs).save(model_dir)
     loaded = ALSModel.load(model_dir)
     scored = loaded.transform(pairs).select(
         "user_id", "item_id", "rating", F.col("prediction").cast("float").alias("prediction")
@@ -173,7 +172,7 @@ def movie_recommend_job(spark: SparkSession, data_dir: str, users=(1, 2, 3, 4, 5
         "side", side_by_weights(F.col("u"), (TRAIN_SHARE, 1 - TRAIN_SHARE))
     )
     train = data.where(F.col("side") == "train")
-    model = _fit(train)
+    model = fit_ratings(train)
     scored = model.transform(data.where(F.col("side") == "test"))
     predictions = scored.select("line_id", "user_id", "item_id", "rating", F.col("prediction").cast("float"))
     n_train = train.count()

@@ -36,8 +36,8 @@ SEED = 42
 TRAIN_SHARE = 0.7
 TOPICS = 3
 LDA_ITERATIONS = 40
-# Large enough that CountVectorizer keeps every distinct word of the corpus.
-MAX_VOCABULARY = 1 << 26
+# The largest number CountVectorizer takes: it keeps every distinct word of the corpus.
+MAX_VOCABULARY = (1 << 31) - 1
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
