@@ -33,15 +33,17 @@ def body_prep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def body_summary_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file: lines with pairs, pairs, mean height and weight, and their correlation."""
-    rows = parse_body_lines(read_table(spark, data_dir, "body_lines")).rows
-    return rows.groupBy("sex").agg(
+    """Per file: lines with pairs, pairs, mean height and weight, and their correlation. A file without
+    a valid pair has a row of zeros and NULLs."""
+    lines = read_table(spark, data_dir, "body_lines")
+    summary = parse_body_lines(lines).rows.groupBy("sex").agg(
         F.count_distinct("line_id").cast("bigint").alias("lines"),
         F.count(F.lit(1)).cast("bigint").alias("pairs"),
         F.avg("height").alias("mean_height"),
         F.avg("weight").alias("mean_weight"),
         pearson(F.col("height"), F.col("weight")).alias("r"),
     )
+    return lines.select("sex").distinct().join(summary, "sex", "left").na.fill(0, ["lines", "pairs"])
 
 
 def pair_tree(rows: DataFrame) -> JobResult:

@@ -382,7 +382,9 @@ def flower_kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks: range = rang
             F.sum("size").alias("n"), F.sum("c").alias("cost"),
             F.sort_array(F.collect_list("size"), asc=False).alias("sizes"),
         ).first()
-        return (k, int(row["n"] or 0), float(row["cost"] or 0.0), [int(s) for s in row["sizes"]])
+        sizes = [int(s) for s in row["sizes"]]
+        # With fewer distinct points than k, clusters stay empty.
+        return (k, int(row["n"] or 0), float(row["cost"] or 0.0), sizes + [0] * (k - len(sizes)))
 
     try:
         # The fits are independent Spark jobs; submitting them together lets them share the cluster.
