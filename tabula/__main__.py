@@ -2,11 +2,13 @@
 
     python -m tabula list
     python -m tabula run JOB --input TABLES_DIR --output OUT_DIR [--master URL] [--checkpoint-dir DIR]
+        [--work-dir DIR] [--table-dir DIR --batch-id N] [--model-dir DIR]
 
 Under ``spark-submit`` the master and resources come from the submit command. The job's main
 table is written to ``OUT_DIR/JOB/main`` and each side output (quarantine, predictions, ...) to
 ``OUT_DIR/JOB/<name>``, all as Parquet. Existing output folders are never replaced: the run fails
-instead.
+instead. A streaming job started again with the same ``--work-dir`` goes on where it stopped; a
+stored table given by ``--table-dir`` takes every ``--batch-id`` once.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--output", required=True, help="folder that receives the job's outputs")
     job.add_argument("--master", default=None, help="Spark master when not run by spark-submit")
     job.add_argument("--checkpoint-dir", default=None, help=f"shared folder for {CHECKPOINT_KEY}")
+    job.add_argument("--work-dir", help="folder in which a streaming job keeps its progress")
+    job.add_argument("--table-dir", help="folder of a stored table to merge into")
+    job.add_argument("--batch-id", type=int, help="number of the batch to merge")
+    job.add_argument("--model-dir", help="folder of a saved model")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
@@ -45,7 +51,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = run(spark, args.name, args.input)
+    kept = {k: v for k in ("work_dir", "table_dir", "batch_id", "model_dir") if (v := getattr(args, k)) is not None}
+    result = run(spark, args.name, args.input, **kept)
     written = {}
     for part, df in [("main", result.main), *result.sides.items()]:
         path = posixpath.join(args.output, args.name, part)

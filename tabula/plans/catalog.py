@@ -81,6 +81,9 @@ JOBS: dict[str, Job] = {
     "review_sentiment": reviews.review_sentiment_job,
     "review_sentiment_svc": reviews.review_sentiment_svc_job,
     "review_topics": reviews.review_topics_job,
+    "review_topic_mix": reviews.review_topic_mix,
+    "review_topic_top_terms": reviews.review_topic_top_terms,
+    "review_topic_fit_quality": reviews.review_topic_fit_quality,
     "vector_column_build": vectors.vector_column_build_job,
     "vector_add": vectors.vector_add,
     "vector_gram_matrix": vectors.vector_gram_matrix,
@@ -102,9 +105,12 @@ JOBS: dict[str, Job] = {
 }
 
 
-def run(spark: SparkSession, name: str, data_dir: str) -> JobResult:
-    """Run job ``name`` over the tables in ``data_dir`` and return all of its outputs."""
+def run(spark: SparkSession, name: str, data_dir: str, **folders: str | int) -> JobResult:
+    """Run job ``name`` over the tables in ``data_dir`` and return all of its outputs.
+
+    ``folders`` are what a job keeps between runs (``work_dir`` of a stream, ``table_dir`` and
+    ``batch_id`` of a stored table, ``model_dir``); a job that has no such parameter refuses it."""
     if name not in JOBS:
         raise KeyError(f"unknown job {name!r}; known jobs: {', '.join(sorted(JOBS))}")
-    out = JOBS[name](spark, data_dir)
+    out = JOBS[name](spark, data_dir, **folders)
     return out if isinstance(out, JobResult) else JobResult(out)

@@ -7,13 +7,15 @@ reach. The library never invents a machine-local folder: when the setting is mis
 
 from __future__ import annotations
 
+import os
 import posixpath
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Names the folder for sessions without that setting.
+CHECKPOINT_VARIABLE = "TABULA_CHECKPOINT_DIR"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -46,16 +48,13 @@ def local_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
-
-    Only a ``local`` master, whose executors all share one machine's disk, falls back to a new
-    temporary folder when nothing is set; on a cluster a missing setting is an error.
-    """
+    """The shared folder named by ``spark.checkpoint.dir``, ``setCheckpointDir`` or, for a ``local``
+    master, the environment variable ``TABULA_CHECKPOINT_DIR``. Without any of them it is an error."""
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tabula-checkpoints-")
+        root = os.environ.get(CHECKPOINT_VARIABLE)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set: point it at a shared folder for checkpoints and models"
