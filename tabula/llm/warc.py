@@ -99,7 +99,8 @@ def _file(path: str, count: int) -> pa.RecordBatch:
 
 def read_records(archives: DataFrame, *types: str) -> DataFrame:
     """The records of the given types in ``archives`` (``path`` within the file system of ``folder``).
-    Every archive is read as a stream, by one task, a few megabytes at a time."""
+    Every archive is read as a stream, by one task, a few megabytes at a time; there are as many tasks
+    as archives, since a path's own size says nothing about the work behind it."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +116,7 @@ def read_records(archives: DataFrame, *types: str) -> DataFrame:
                             held, size = [], 0
                     yield _records(held)
 
-    spread = archives.select("path", "folder").repartition(F.col("path"))
+    spread = archives.select("path", "folder").repartition(max(1, archives.count()), "path")
     return spread.mapInArrow(read, RECORD)
 
 
