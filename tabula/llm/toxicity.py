@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,18 +48,23 @@ class SeverityModel:
         return np.diff(np.hstack([0 * edge, below, edge]), axis=1)
 
 
-def marker_features(texts: list[set[str]], toxic: np.ndarray, least: float = 30.0, most: int = 2000) -> list[str]:
-    """Features (of single words) more common in toxic texts, by a chi-square statistic over ``least``."""
-    counts = [Counter(), Counter()]
-    for found, label in zip(texts, toxic):
-        counts[int(label)].update(found)
-    size = np.array([(~toxic).sum(), toxic.sum()], float)
+def text_features(text: str) -> set[str]:
+    return set().union(*map(word_features, set(WORD.findall(text.lower()))))
+
+
+def marker_features(texts: list[str], toxic: np.ndarray, least: float = 30.0, most: int = 1000) -> list[str]:
+    """Features more common in toxic texts, by a chi-square statistic of at least ``least``. Only what
+    several toxic texts hold is counted in the others, which keeps the counts small."""
+    hits = Counter(f for text, label in zip(texts, toxic) if label for f in text_features(text))
+    hits = {f: n for f, n in hits.items() if n > 2}
+    others = Counter(f for text, label in zip(texts, toxic) if not label for f in text_features(text) & hits.keys())
+    size, rest = float(toxic.sum()), float((~toxic).sum())
     scored = []
-    for feature, hits in counts[1].items():
-        a, b = float(hits), float(counts[0][feature])
-        if a / size[1] > b / max(1.0, size[0]) and a > 2:
-            c, d = size[1] - a, size[0] - b
-            scored.append(((a * d - b * c) ** 2 * (a + b + c + d) / max(1.0, (a + b) * (c + d) * (a + c) * (b + d)), feature))
+    for feature, n in hits.items():
+        a, b = float(n), float(others[feature])
+        c, d = size - a, rest - b
+        if a * d > b * c:
+            scored.append(((a * d - b * c) ** 2 * len(texts) / max(1.0, (a + b) * (c + d) * size * rest), feature))
     return [f for score, f in sorted(scored, key=lambda x: (-x[0], x[1]))[:most] if score >= least]
 
 
@@ -89,24 +94,24 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, penalty: float = 1e-5, steps:
     return theta[:n], np.concatenate([theta[n : n + 1], theta[n] + np.cumsum(np.exp(theta[n + 1 :]))])
 
 
-def fit_severity(texts: Iterable[str], toxic: Iterable[int]) -> SeverityModel:
+def fit_severity(texts: list[str], toxic: list[int]) -> SeverityModel:
     """A model of three grades from texts labelled toxic (1) or not (0).
 
     Labels only say whether a text is toxic. Its grade is 1 or 2 by how many different marker words it
     holds, against the median of the toxic texts; others have grade 0.
     """
-    words = [WORD.findall(text.lower()) for text in texts]
-    toxic = np.array(list(toxic), bool)
-    features = [set().union(*map(word_features, set(w))) for w in words]
-    chosen = marker_features(features, toxic)
-    column = {f: i for i, f in enumerate(chosen)}
-    x = np.zeros((len(words), len(chosen)))
-    for row, found in enumerate(features):
-        x[row, [column[f] for f in found if f in column]] = 1
-    markers = np.array([sum(not column.keys().isdisjoint(word_features(t)) for t in set(w)) for w in words])
-    grades = np.where(toxic, 1 + (markers > np.median(markers[toxic])), 0) if toxic.any() else np.zeros(len(words), int)
+    toxic = np.array(toxic, bool)
     if not toxic.any():
         return SeverityModel({}, np.array([30.0, 31.0]))
+    chosen = marker_features(texts, toxic)
+    column = {f: i for i, f in enumerate(chosen)}
+    x, markers = np.zeros((len(texts), len(chosen)), np.float32), np.zeros(len(texts))
+    for row, text in enumerate(texts):
+        for word in set(WORD.findall(text.lower())):
+            if found := word_features(word) & column.keys():
+                x[row, [column[f] for f in found]] = 1
+                markers[row] += 1
+    grades = np.where(toxic, 1 + (markers > np.median(markers[toxic])), 0)
     weights, thresholds = fit_ordinal(x, grades)
     return SeverityModel(dict(zip(chosen, weights.tolist())), thresholds)
 
