@@ -78,16 +78,18 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, penalty: float = 1e-5, steps:
     theta = np.concatenate([np.zeros(x.shape[1]), start[:1], gaps])
     m, v = np.zeros_like(theta), np.zeros_like(theta)
     n = x.shape[1]
+    some = np.flatnonzero(x.any(axis=1))  # most texts hold no feature and keep score 0
+    held, score = x[some].astype(float), np.zeros(len(x))
     for step in range(1, steps + 1):
         cuts = np.concatenate([theta[n : n + 1], theta[n] + np.cumsum(np.exp(theta[n + 1 :]))])
-        score = x @ theta[:n]
+        score[some] = held @ theta[:n]
         upper = np.where(grades < top, _sigmoid(np.append(cuts, 0)[grades] - score), 1.0)
         lower = np.where(grades > 0, _sigmoid(np.append(0, cuts)[grades] - score), 0.0)
         chance = np.maximum(upper - lower, 1e-9)
         up, low = upper * (1 - upper) / chance, lower * (1 - lower) / chance
         by_cut = np.array([up[grades == k].sum() - low[grades == k + 1].sum() for k in range(top)])
         later = np.cumsum(by_cut[::-1])[::-1]
-        slope = np.concatenate([x.T @ (low - up), later[:1], later[1:] * np.exp(theta[n + 1 :])]) / len(x)
+        slope = np.concatenate([held.T @ (low - up)[some], later[:1], later[1:] * np.exp(theta[n + 1 :])]) / len(x)
         slope[:n] -= penalty * theta[:n]
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
         theta += rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
