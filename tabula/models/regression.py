@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def isotonic_predictions(train: DataFrame, test: DataFrame, feature: str, label: str) -> DataFrame:
@@ -11,8 +12,9 @@ def isotonic_predictions(train: DataFrame, test: DataFrame, feature: str, label:
     values share one fitted value) and add ``prediction`` to ``test``: linear interpolation
     between neighbouring training values, clamped to the end values outside them.
 
-    The pool-adjacent-violators pass runs per partition and a final pass merges the partition
-    results, as ``IsotonicRegression`` does.
+    Rows of one feature value are first reduced to their mean, weighted by their number: the fit is the
+    same, and a very common value costs one row.
     """
-    model = IsotonicRegression(featuresCol=feature, labelCol=label, isotonic=True).fit(train)
+    points = train.groupBy(feature).agg(F.avg(label).alias(label), F.count("*").cast("double").alias("weight"))
+    model = IsotonicRegression(featuresCol=feature, labelCol=label, weightCol="weight", isotonic=True).fit(points)
     return model.transform(test)

@@ -39,7 +39,9 @@ JOBS: dict[str, Job] = {
     "flower_lda": flowers.flower_lda_job,
     "flower_csv_naive_bayes": flowers.flower_csv_naive_bayes_job,
     "flower_csv_decision_tree": flowers.flower_csv_decision_tree_job,
+    "flower_pipeline_persist": flowers.flower_pipeline_persist_job,
     "house_prep": houses.house_prep_job,
+    "house_price_outliers": houses.house_price_outliers,
     "house_price_by_district": houses.house_price_by_district,
     "house_price_quantiles_approx": houses.house_price_quantiles_approx,
     "house_square_price_correlation": houses.house_square_price_correlation,
@@ -56,6 +58,7 @@ JOBS: dict[str, Job] = {
     "rain_year_correlation": rain.rain_year_correlation,
     "station_rain_correlation": rain.station_rain_correlation,
     "rating_ingest": ratings.rating_ingest_job,
+    "rating_sources_merge": ratings.rating_sources_merge_job,
     "rating_lines_quality_report": ratings.rating_lines_quality_report,
     "rating_daily_activity": ratings.rating_daily_activity,
     "rating_late_arrivals": ratings.rating_late_arrivals,
@@ -71,6 +74,9 @@ JOBS: dict[str, Job] = {
     "similar_items": recommend.similar_items_job,
     "recommender_model_persist": recommend.recommender_model_persist_job,
     "movie_recommend": recommend.movie_recommend_job,
+    "recommend_chosen_users": recommend.recommend_chosen_users_job,
+    "recommender_time_backtest": recommend.recommender_time_backtest_job,
+    "titles_liked_together": recommend.titles_liked_together,
     "review_prep": reviews.review_prep_job,
     "review_term_counts": reviews.review_term_counts,
     "review_tfidf": reviews.review_tfidf,
@@ -80,6 +86,7 @@ JOBS: dict[str, Job] = {
     "review_length_quantiles_approx": reviews.review_length_quantiles_approx,
     "review_sentiment": reviews.review_sentiment_job,
     "review_sentiment_svc": reviews.review_sentiment_svc_job,
+    "review_sentiment_cross_validation": reviews.review_sentiment_cross_validation,
     "review_topics": reviews.review_topics_job,
     "review_topic_mix": reviews.review_topic_mix,
     "review_topic_top_terms": reviews.review_topic_top_terms,
@@ -100,6 +107,7 @@ JOBS: dict[str, Job] = {
     "rating_stream_user_stats": rating_streams.rating_stream_user_stats,
     "rating_stream_daily_top_items": rating_streams.rating_stream_daily_top_items,
     "rating_stream_hourly_users_approx": rating_streams.rating_stream_hourly_users_approx,
+    "rating_stream_late_report": rating_streams.rating_stream_late_report,
     "rating_stream_model_refresh": rating_streams.rating_stream_model_refresh,
     "review_stream_scoring": review_streams.review_stream_scoring,
 }

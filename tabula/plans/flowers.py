@@ -18,7 +18,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import KMeans, LDA
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import PCA, VectorAssembler
+from pyspark.ml.feature import PCA, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -470,3 +470,45 @@ def flower_csv_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw flower CSV end to end: parse, split 80/20 by line, Gini tree, held-out accuracy."""
     return flower_csv_decision_tree_job(spark, data_dir).main
 
+
+
+# --- preparation and tree saved as one pipeline ----------------------------------------------
+
+#: Fields of a line, then numbers and class of the lines that can be scored.
+_LINE_FIELDS = r"""
+SELECT *, split(regexp_replace(line, ',+$', ''), ',', -1) AS fields FROM __THIS__
+"""
+_LINE_NUMBERS = r"""
+SELECT *, transform(slice(fields, 1, 4), f -> trim(f)) AS numbers FROM __THIS__
+"""
+_LINE_SCORED = r"""
+SELECT *, coalesce(size(fields) IN (4, 5) AND forall(numbers, n -> n RLIKE '^[+-]?[0-9]+([.][0-9]+)?$' AND NOT n LIKE '%\n'), false) AS scored
+FROM __THIS__
+"""
+_LINE_FEATURES = "SELECT line_id, line, scored, {}, {} AS label FROM __THIS__".format(
+    ", ".join(f"IF(scored, try_cast(get(numbers, {i}) AS DOUBLE), 0D) AS {name}" for i, name in enumerate(MEASUREMENTS)),
+    "CASE " + " ".join(f"WHEN scored AND get(fields, 4) = '{name}' THEN {code}" for name, code in SPECIES_CODES.items()) + " END",
+)
+_LINE_RESULT = "SELECT line_id, scored, label, IF(scored, CAST(prediction AS INT), NULL) AS prediction FROM __THIS__"
+
+
+def flower_pipeline_persist_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> JobResult:
+    """Score the raw CSV lines with one saved pipeline that parses them and holds the species tree.
+
+    With the folder of a pipeline saved earlier as ``model_dir``, nothing is fitted.
+    """
+    lines = read_table(spark, data_dir, "flower_lines").select("line_id", "line")
+    if model_dir is None:
+        model_dir = fresh_dir(spark, "flower-pipeline")
+        parse = [SQLTransformer(statement=s) for s in (_LINE_FIELDS, _LINE_NUMBERS, _LINE_SCORED, _LINE_FEATURES)]
+        labelled = PipelineModel(parse).transform(lines).where("label is not null")
+        train = labelled.where(hash_unit("line_id", seed=SEED) < TRAIN_SHARE).select("line_id", "line")
+        result = SQLTransformer(statement=_LINE_RESULT)
+        Pipeline(stages=[*parse, _assembler(), _tree(), result]).fit(train).save(model_dir)
+    scored = PipelineModel.load(model_dir).transform(lines)
+    return JobResult(scored, {"model_dir": spark.createDataFrame([(model_dir,)], "path string")})
+
+
+def flower_pipeline_persist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preparation and species tree fitted, saved and reloaded as one unit that scores raw CSV lines."""
+    return flower_pipeline_persist_job(spark, data_dir).main

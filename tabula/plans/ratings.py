@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabula.operators.current import CurrentRatingsTable, current_ratings, is_valid_rating
 from tabula.plans.job import JobResult
 from tabula.session import fresh_dir
-from tabula.sources.ratings import parse_rating_lines, rating_line_reason
+from tabula.sources.ratings import parse_rating_lines, parse_timed_rating_lines, rating_line_reason
 from tabula.sources.tables import read_table
 
 EVENT_COLUMNS = ("user_id", "item_id", "rating", "rated_at", "loaded_at")
@@ -61,6 +61,31 @@ def rating_lines_quality_report(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def rating_sources_merge_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Current ratings over the raw file and the events, and the quarantine of bad lines."""
+    parsed = parse_timed_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    events = read_table(spark, data_dir, "movie_ratings").where(is_valid_rating())
+    columns = ("user_id", "item_id", "rating", "rated_at")
+    both = events.select(*columns, F.lit(True).alias("event")).unionByName(
+        parsed.rows.select(*columns, F.lit(False).alias("event"))
+    )
+    merged = both.groupBy("user_id", "item_id").agg(
+        F.max(F.struct("rated_at", "rating", "event")).alias("best"),
+        (F.bool_or("event") & ~F.bool_and("event")).alias("in_both"),
+    )
+    rows = merged.select(
+        "user_id", "item_id", "best.rating", "best.rated_at",
+        F.when(F.col("best.event"), "events").otherwise("file").alias("source"), "in_both",
+    )
+    return JobResult(rows, {"quarantine": parsed.quarantine})
+
+
+def rating_sources_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current rating per user and title over the raw rating file and the rating events: the latest,
+    then the greater one, then that of the events."""
+    return rating_sources_merge_job(spark, data_dir).main
+
+
 # --- event reports -------------------------------------------------------------------------
 
 

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.recommendation import ALS, ALSModel
-
-from tabula.models.estimators import als as als_estimator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.keys import hash_unit, side_by_weights
+from tabula.functions.parsing import field_at, is_int32, split_keep_empty
+from tabula.models.estimators import als as als_estimator
 from tabula.models.evaluation import rmse
-from tabula.operators.current import current_ratings
+from tabula.operators.current import current_ratings, is_valid_rating
 from tabula.operators.similarity import top_k_cosine
 from tabula.plans.job import JobResult
 from tabula.session import checkpoint_root, fresh_dir
@@ -190,3 +191,111 @@ def movie_recommend_job(spark: SparkSession, data_dir: str, users=(1, 2, 3, 4, 5
 def movie_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error of the rating model fitted from the raw rating file."""
     return movie_recommend_job(spark, data_dir).main
+
+
+def recommend_for_users(model: ALSModel, users: DataFrame, k: int = 10) -> DataFrame:
+    """Top-k titles, rated ones included, for every user of ``users`` (``user_id``) whom ``model`` knows."""
+    asked = users.select(F.col("user_id").cast("int").alias("user")).distinct()
+    return _exploded_recommendations(model.recommendForUserSubset(asked, k))
+
+
+def recommend_chosen_users_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> JobResult:
+    """Titles for the users named in the raw rating file, from the rating model saved in ``model_dir``;
+    without one, a model is fitted on all current ratings and saved first."""
+    if model_dir is None:
+        model_dir = fresh_dir(spark, "rating-model")
+        fit_ratings(_with_int_ids(current_ratings(read_table(spark, data_dir, "movie_ratings")))).save(model_dir)
+    first = field_at(split_keep_empty(F.col("line"), "\t"), 0)
+    users = read_table(spark, data_dir, "rating_lines").where(is_int32(first)).select(first.alias("user_id"))
+    top = recommend_for_users(ALSModel.load(model_dir), users)
+    return JobResult(top, {"model_dir": spark.createDataFrame([(model_dir,)], "path string")})
+
+
+def recommend_chosen_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-10 titles from a saved rating model for the users that the raw rating file names."""
+    return recommend_chosen_users_job(spark, data_dir).main
+
+
+def time_reaching(events: DataFrame, tenths: int) -> int | None:
+    """The smallest ``micros`` with at least that many tenths of the rows at or before it.
+
+    Rows are counted per day, then per second of the day in question, then per microsecond, so no step
+    gathers more than the intervals of one larger interval.
+    """
+    total, before, inside = events.count(), 0, events
+    if not total:
+        return None
+    for width in (86_400_000_000, 1_000_000, 1):
+        interval = F.floor(F.col("micros") / width)
+        counts = inside.groupBy(interval.alias("interval")).agg(F.count("*").alias("n"))
+        running = F.sum("n").over(Window.orderBy("interval")) + before
+        reached = counts.withColumn("upto", running).where(F.col("upto") * 10 >= total * tenths)
+        found = reached.orderBy("interval").first()
+        before, inside = found["upto"] - found["n"], inside.where(interval == found["interval"])
+    return found["interval"]
+
+
+def recommender_time_backtest_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Errors of the rating model on ratings later than those it learned from, with the predictions."""
+    valid = read_table(spark, data_dir, "movie_ratings").where(is_valid_rating()).distinct()
+    events = valid.select("user_id", "item_id", "rating", "rated_at", F.unix_micros("rated_at").alias("micros")).persist()
+    try:
+        cutoff = time_reaching(events, 8)
+        past = F.col("micros") <= F.lit(cutoff)
+        pairs = events.groupBy("user_id", "item_id").agg(
+            F.max(F.when(past, F.struct("rated_at", "rating"))).alias("known"), F.max(F.struct("rated_at", "rating")).alias("last")
+        )
+        path = fresh_dir(spark, "backtest-pairs")
+        _with_int_ids(pairs).write.parquet(path)
+    finally:
+        events.unpersist()
+    pairs = spark.read.parquet(path)
+    train = pairs.where("known is not null").select("user", "item", F.col("known.rating").alias("rating"))
+    later = pairs.where("known is null").select("user_id", "item_id", "user", "item", F.col("last.rating").alias("rating"))
+    totals = train.agg(F.count("*").alias("n"), F.avg(F.col("rating").cast("double")).alias("mean")).first()
+    titles = train.groupBy("item").agg(F.avg(F.col("rating").cast("double")).alias("title_mean"))
+    columns = ["user_id", "item_id", "rating", F.lit(totals["mean"]).cast("double").alias("mean"), "title_mean"]
+    if totals["n"]:
+        scored = fit_ratings(train).transform(later.join(titles, "item")).select(*columns, "prediction")
+    else:
+        scored = later.join(titles, "item").select(*columns, F.lit(None).cast("float").alias("prediction"))
+    when = F.lit(cutoff).cast("bigint")
+    main = scored.agg(
+        F.timestamp_micros(when).alias("cutoff"),
+        F.lit(totals["n"]).cast("bigint").alias("n_train"),
+        F.count("*").alias("n_test"),
+        rmse("rating", "mean").alias("rmse_mean"),
+        rmse("rating", "title_mean").alias("rmse_title"),
+        rmse("rating", "prediction").alias("rmse_model"),
+    )
+    return JobResult(main, {"predictions": scored})
+
+
+def recommender_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating model trained on the first 80% of ratings in time and tested on later ones, beside the
+    mean rating and each title's mean."""
+    return recommender_time_backtest_job(spark, data_dir).main
+
+
+def titles_liked_together(spark: SparkSession, data_dir: str, least_rating: float = 4.0, percent: int = 5) -> DataFrame:
+    """Every set of two or more titles that at least ``percent`` of the users like all of.
+
+    Titles too rare for any set go first, which bounds what is gathered per user. The sets are then
+    found by parallel FP-growth.
+    """
+    likes = current_ratings(read_table(spark, data_dir, "movie_ratings")).where(F.col("rating") >= least_rating)
+    path = fresh_dir(spark, "likes")
+    likes.select("user_id", "item_id").write.parquet(path)
+    likes = spark.read.schema("user_id bigint, item_id bigint").parquet(path)
+    users = likes.select("user_id").distinct().count()
+    often = likes.groupBy("item_id").agg(F.count("*").alias("n")).where(F.col("n") * 100 >= users * percent)
+    baskets = likes.join(often, "item_id", "left_semi").groupBy("user_id").agg(F.collect_list("item_id").alias("items"))
+    baskets = baskets.where(F.size("items") > 1).select("items")
+    # A share just below the exact one, as rounding must not lose a set; the exact test follows.
+    share = users * percent / 100 / max(1, baskets.count()) * (1 - 1e-9)
+    if not 0 < share <= 1:
+        return spark.createDataFrame([], "titles array<bigint>, users bigint, share double")
+    found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets
+    return found.where((F.size("items") > 1) & (F.col("freq") * 100 >= users * percent)).select(
+        F.array_sort("items").alias("titles"), F.col("freq").alias("users"), (F.col("freq") / F.lit(users)).alias("share")
+    )

@@ -7,6 +7,8 @@ fall on the same side and cannot flatter the held-out accuracy.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, NaiveBayes
 from pyspark.ml.clustering import LDA
@@ -15,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabula.functions.keys import hash_unit, side_by_weights
+from tabula.functions.keys import fold_of, hash_unit, side_by_weights
 from tabula.models.evaluation import holdout_report
 from tabula.models.partitioning import spread_for_fitting
 from tabula.operators.text import (
@@ -34,6 +36,7 @@ from tabula.sources.tables import read_table
 
 SEED = 42
 TRAIN_SHARE = 0.7
+PARALLEL_FITS = 4
 TOPICS = 3
 LDA_ITERATIONS = 40
 # The largest number CountVectorizer takes: it keeps every distinct word of the corpus.
@@ -162,6 +165,42 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_sentiment_job(spark, data_dir).main
 
 
+def review_sentiment_cross_validation(
+    spark: SparkSession, data_dir: str, smoothings: tuple[float, ...] = (0.1, 1.0, 10.0), folds: int = 5
+) -> DataFrame:
+    """Mean accuracy of the naive Bayes text classifier over hash folds of the text, per smoothing.
+
+    Inverse document frequencies are fitted on the training folds only. A fold that is empty or holds
+    every review gives no accuracy.
+    """
+    fold = fold_of(hash_unit(F.col("text"), seed=SEED), folds)
+    hashed = HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_BUCKETS).transform(reviews(spark, data_dir))
+    data = hashed.select(fold.alias("fold"), F.col("label").cast("double").alias("label"), "tf").persist()
+    try:
+        sizes = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
+        total = sum(sizes.values())
+
+        def accuracies(fold: int) -> list[float]:
+            train = data.where(F.col("fold") != fold)
+            idf = IDF(inputCol="tf", outputCol="features", minDocFreq=0).fit(train)
+            train, test = idf.transform(train), idf.transform(data.where(F.col("fold") == fold))
+            for i, smoothing in enumerate(smoothings):
+                model = NaiveBayes(modelType="multinomial", smoothing=smoothing, predictionCol=f"p{i}",
+                                   rawPredictionCol=f"r{i}", probabilityCol=f"q{i}").fit(train)
+                test = model.transform(test).drop(f"r{i}", f"q{i}")
+            return list(test.agg(*[F.avg((F.col(f"p{i}") == F.col("label")).cast("double")) for i in range(len(smoothings))]).first())
+
+        usable = [f for f, n in sorted(sizes.items()) if n < total]
+        with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+            by_fold = list(pool.map(accuracies, usable))
+    finally:
+        data.unpersist()
+    means = [sum(a) / len(a) if (a := [f[i] for f in by_fold]) else None for i in range(len(smoothings))]
+    best = min(range(len(smoothings)), key=lambda i: (-means[i], smoothings[i])) if by_fold else None
+    rows = [(float(s), total, means[i], i == best) for i, s in enumerate(smoothings)]
+    return spark.createDataFrame(rows, "smoothing double, reviews bigint, mean_accuracy double, best boolean")
+
+
 def text_sentiment_from_files(spark: SparkSession, paths_by_polarity: dict[str, str]) -> JobResult:
     """The sentiment program from raw files (one review per line, one file per polarity):
     tokenise, split 70/30 by text, TF-IDF fitted on the training part, naive Bayes, accuracy."""

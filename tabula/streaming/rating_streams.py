@@ -119,6 +119,29 @@ def rating_stream_user_stats(spark: SparkSession, data_dir: str, work_dir: str |
     )
 
 
+def rating_stream_late_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per UTC day of arrival: rows, rows over 1 h and 24 h late, largest lag, repeated rows.
+
+    One query counts all rows of a day, another the distinct ones; what the second lacks are repeats,
+    however far apart they arrive.
+    """
+    work_dir = work_dir or fresh_dir(spark, "rating-stream-late")
+    day = utc_day(F.col("loaded_at")).alias("day")
+    lag = F.unix_micros("loaded_at") - F.unix_micros("rated_at")
+    rows = _events(spark, data_dir, deduplicate=False).groupBy(day).agg(
+        F.count("*").alias("rows"),
+        F.count_if(lag > DAY_MICROS // 24).alias("late_1h"),
+        F.count_if(lag > DAY_MICROS).alias("late_24h"),
+        F.floor(F.max(lag) / MICROS_PER_SECOND).cast("bigint").alias("max_lag_seconds"),
+    )
+    values = ["rows", "late_1h", "late_24h", "max_lag_seconds"]
+    schema = ", ".join(["day date", *(f"{v} bigint" for v in values)])
+    all_rows = _run_update(rows, posixpath.join(work_dir, "rows")).latest(["day"], values, schema)
+    distinct = _events(spark, data_dir).groupBy(day).agg(F.count("*").alias("events"))
+    events = _run_update(distinct, posixpath.join(work_dir, "distinct")).latest(["day"], ["events"], "day date, events bigint")
+    return all_rows.join(events, "day").select("day", *values, (F.col("rows") - F.col("events")).alias("repeats"))
+
+
 def rating_stream_daily_top_items(
     spark: SparkSession, data_dir: str, k: int = 10, work_dir: str | None = None
 ) -> DataFrame:
