@@ -75,6 +75,7 @@ JOBS: dict[str, Job] = {
     "recommender_model_persist": recommend.recommender_model_persist_job,
     "movie_recommend": recommend.movie_recommend_job,
     "recommend_chosen_users": recommend.recommend_chosen_users_job,
+    "recommender_full_run": recommend.recommender_full_run_job,
     "recommender_time_backtest": recommend.recommender_time_backtest_job,
     "titles_liked_together": recommend.titles_liked_together,
     "review_prep": reviews.review_prep_job,

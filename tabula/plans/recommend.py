@@ -8,6 +8,8 @@ ten iterations, so a lost executor does not replay the whole fit.
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.fpm import FPGrowth
@@ -21,8 +23,11 @@ from tabula.models.estimators import als as als_estimator
 from tabula.models.evaluation import rmse
 from tabula.operators.current import current_ratings, is_valid_rating
 from tabula.operators.similarity import top_k_cosine
+from tabula.operators.top_products import top_products
 from tabula.plans.job import JobResult
+from tabula.plans.ratings import rating_sources_merge_job
 from tabula.session import checkpoint_root, fresh_dir
+from tabula.sinks import CommittedBatches, stored
 from tabula.sources.ratings import parse_rating_lines
 from tabula.sources.tables import read_table
 
@@ -98,11 +103,18 @@ def _exploded_recommendations(recs: DataFrame) -> DataFrame:
     )
 
 
+def top_titles(model: ALSModel, k: int = 10, rated: DataFrame | None = None) -> DataFrame:
+    """Top-k titles for every user of ``model``, without the pairs in ``rated``."""
+    users = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
+    titles = model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features")
+    return top_products(users, titles, rated, k)
+
+
 def als_recommend_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top-k titles for every training user by predicted rating (rated titles not excluded)."""
     pairs = rating_pairs(spark, data_dir)
     model = fit_ratings(pairs.where(F.col("side") == "train"))
-    return _exploded_recommendations(model.recommendForAllUsers(k))
+    return top_titles(model, k)
 
 
 def als_hyperparameter_search(
@@ -245,11 +257,9 @@ def recommender_time_backtest_job(spark: SparkSession, data_dir: str) -> JobResu
         pairs = events.groupBy("user_id", "item_id").agg(
             F.max(F.when(past, F.struct("rated_at", "rating"))).alias("known"), F.max(F.struct("rated_at", "rating")).alias("last")
         )
-        path = fresh_dir(spark, "backtest-pairs")
-        _with_int_ids(pairs).write.parquet(path)
+        pairs = stored(_with_int_ids(pairs), "backtest-pairs")
     finally:
         events.unpersist()
-    pairs = spark.read.parquet(path)
     train = pairs.where("known is not null").select("user", "item", F.col("known.rating").alias("rating"))
     later = pairs.where("known is null").select("user_id", "item_id", "user", "item", F.col("last.rating").alias("rating"))
     totals = train.agg(F.count("*").alias("n"), F.avg(F.col("rating").cast("double")).alias("mean")).first()
@@ -284,9 +294,7 @@ def titles_liked_together(spark: SparkSession, data_dir: str, least_rating: floa
     found by parallel FP-growth.
     """
     likes = current_ratings(read_table(spark, data_dir, "movie_ratings")).where(F.col("rating") >= least_rating)
-    path = fresh_dir(spark, "likes")
-    likes.select("user_id", "item_id").write.parquet(path)
-    likes = spark.read.schema("user_id bigint, item_id bigint").parquet(path)
+    likes = stored(likes.select("user_id", "item_id"), "likes")
     users = likes.select("user_id").distinct().count()
     often = likes.groupBy("item_id").agg(F.count("*").alias("n")).where(F.col("n") * 100 >= users * percent)
     baskets = likes.join(often, "item_id", "left_semi").groupBy("user_id").agg(F.collect_list("item_id").alias("items"))
@@ -299,3 +307,39 @@ def titles_liked_together(spark: SparkSession, data_dir: str, least_rating: floa
     return found.where((F.size("items") > 1) & (F.col("freq") * 100 >= users * percent)).select(
         F.array_sort("items").alias("titles"), F.col("freq").alias("users"), (F.col("freq") / F.lit(users)).alias("share")
     )
+
+
+def recommender_full_run_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> JobResult:
+    """From both rating sources to stored recommendations: ten titles per user that they haven't rated.
+
+    The quarantined lines, the combined ratings, the fitted model and the recommendations are stages.
+    Each is committed in ``work_dir`` once it is whole; started again with that folder, the job goes on
+    behind the last one.
+    """
+    work_dir = work_dir or fresh_dir(spark, "recommender")
+
+    def stage(name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        done = CommittedBatches(spark, posixpath.join(work_dir, name))
+        if 0 not in done.committed():
+            done.write(make(), 0)
+        return done.read(0)
+
+    def saved_model() -> DataFrame:
+        path = fresh_dir(spark, "rating-model")
+        fit_ratings(_with_int_ids(ratings)).save(path)
+        return spark.createDataFrame([(path,)], "path string")
+
+    def recommendations() -> DataFrame:
+        return top_titles(ALSModel.load(model.first()["path"]), rated=ratings.select("user_id", "item_id"))
+
+    sources = rating_sources_merge_job(spark, data_dir)
+    quarantine = stage("quarantine", lambda: sources.sides["quarantine"])
+    ratings = stage("ratings", lambda: sources.main)
+    model = stage("model", saved_model)
+    top = stage("recommendations", recommendations).select("user_id", "rank", "item_id", "score")
+    return JobResult(top, {"quarantine": quarantine, "ratings": ratings, "model_dir": model})
+
+
+def recommender_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unrated titles for every user, from the raw rating file and the rating events."""
+    return recommender_full_run_job(spark, data_dir).main

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tabula.session import fresh_dir
+
 COMMITS = "_commits"
 DATA = "data"
 
@@ -66,3 +68,11 @@ class CommittedBatches:
         base = posixpath.join(self.path, DATA)
         rows = self.spark.read.option("basePath", base).parquet(*[done[b] for b in sorted(done)])
         return rows.withColumnRenamed("batch", "batch_id").withColumn("batch_id", F.col("batch_id").cast("long")).drop("attempt")
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once to a new folder of the shared checkpoint folder and read back: later steps
+    neither recompute them nor lose them with an executor."""
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

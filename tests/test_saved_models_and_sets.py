@@ -11,6 +11,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from tabula.operators.current import current_ratings
+from tabula.operators.top_products import top_products
 from tabula.plans import flowers, ratings, recommend, reviews
 from tabula.sources.tables import read_table
 from tabula.streaming import rating_streams
@@ -96,3 +97,33 @@ def test_streamed_lateness_report_equals_the_batch_report(spark, medium_dir, scr
     for _ in range(2):  # the second run resumes and finds nothing new
         report = rating_streams.rating_stream_late_report(spark, medium_dir, work_dir=scratch)
         assert sorted(map(tuple, report.collect())) == expected
+
+
+def test_top_unrated_equals_scoring_all_pairs(spark):
+    random = np.random.default_rng(5)
+    users, titles = random.normal(size=(40, 4)), random.normal(size=(300, 4)) * random.exponential(size=(300, 1))
+    rated = {(u, i) for u in range(40) for i in random.choice(300, 30, replace=False).tolist()} | {(0, i) for i in range(295)}
+    frame = lambda rows, name: spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], f"{name} long, features array<double>")
+    pairs = spark.createDataFrame(sorted(rated), "user_id long, item_id long")
+    got = defaultdict(list)
+    for r in top_products(frame(users, "user_id"), frame(titles, "item_id"), pairs, k=10, block=16).orderBy("user_id", "rank").collect():
+        got[r["user_id"]].append(r["item_id"])
+    for user in range(40):
+        scores = titles @ users[user]
+        assert got[user] == [i for i in np.argsort(-scores).tolist() if (user, i) not in rated][:10]
+
+
+def test_full_run_goes_on_behind_finished_stages(spark, medium_dir, scratch):
+    first = recommend.recommender_full_run_job(spark, medium_dir, scratch)
+    again = recommend.recommender_full_run_job(spark, medium_dir, scratch)
+    assert again.sides["model_dir"].first() == first.sides["model_dir"].first()
+    rows = first.main.collect()
+    assert sorted(again.main.collect()) == sorted(rows)
+    rated = {tuple(r) for r in first.sides["ratings"].select("user_id", "item_id").collect()}
+    titles = len({i for _, i in rated})
+    seen = {u: titles - n for u, n in first.sides["ratings"].groupBy("user_id").count().collect()}
+    lists = defaultdict(set)
+    for r in rows:
+        lists[r["user_id"]].add(r["item_id"])
+    assert not rated & {(r["user_id"], r["item_id"]) for r in rows}
+    assert {u: len(items) for u, items in lists.items()} == {u: min(10, n) for u, n in seen.items() if n}
