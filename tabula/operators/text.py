@@ -14,7 +14,6 @@ import math
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabula.functions.stats import chi2_p_value
 
@@ -99,30 +98,21 @@ def word_chi_square(docs: DataFrame, doc_id: str = "review_id", words: str = "wo
     )
 
 
-@F.udf(
-    returnType=T.StructType([T.StructField("n_terms", T.LongType()), T.StructField("n_buckets", T.IntegerType())]),
-    useArrow=True,
-)
-def _vector_counts(v):
-    """Total count and number of non-zero entries of one term-count vector."""
-    if v is None:
-        return None
-    return (int(round(float(v.values.sum()))), int(v.numNonzeros()))
-
-
 def hashed_term_counts(docs: DataFrame, doc_id: str = "review_id", words: str = "words",
                        num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """``doc_id, n_terms, n_buckets`` of the hashed term-count vectors the classifiers use.
 
-    Buckets come from ``HashingTF`` (the same as in the text classifier); a small Arrow-batched
-    helper reads the total count and the number of non-zero buckets off each sparse vector, since
-    Spark SQL has no functions on ML vectors.
+    Buckets come from ``HashingTF`` (the same as in the text classifier), whose sparse vectors hold the
+    count of every non-zero bucket.
     """
     if num_buckets <= 0 or num_buckets > 1 << 30:
         raise ValueError("num_buckets must be in 1 .. 2^30")
     tf = HashingTF(inputCol=words, outputCol="__tf", numFeatures=num_buckets)
-    return tf.transform(docs.select(doc_id, words)).select(doc_id, _vector_counts("__tf").alias("c")).select(
-        doc_id, "c.n_terms", "c.n_buckets"
+    counts = F.unwrap_udt("__tf")["values"]
+    return tf.transform(docs.select(doc_id, words)).select(
+        doc_id,
+        F.aggregate(counts, F.lit(0.0), lambda total, n: total + n).cast("bigint").alias("n_terms"),
+        F.size(counts).alias("n_buckets"),
     )
 
 
