@@ -1,17 +1,18 @@
 """Table-scale vector and matrix work on array columns.
 
 Matrices are long tables of ``(i, j, value)`` entries, so they are as distributed as any other
-table. The Gram matrix is one aggregate of d(d+1)/2 running sums (no per-row explosion), which
-keeps it inside whole-stage code generation; it is meant for narrow vectors (d is checked).
+table. For the Gram matrix every task multiplies its rows in blocks and sends one partial matrix.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_GRAM_SIZE = 256
-
 
 def common_length(df: DataFrame, vec: str) -> int:
     """The length shared by every vector; fails when lengths differ."""
@@ -24,26 +25,21 @@ def common_length(df: DataFrame, vec: str) -> int:
 
 
 def gram_matrix(df: DataFrame, vec: str, d: int | None = None) -> DataFrame:
-    """``i, j, value``: the sum over rows of ``v vᵀ``, all d x d entries (symmetric)."""
+    """``i, j, value``: the sum over rows of ``v vᵀ``, all d x d entries (symmetric). Null vectors are
+    left out and null elements count as 0. A task holds one d x d matrix."""
     d = common_length(df, vec) if d is None else d
-    if d > MAX_GRAM_SIZE:
-        raise ValueError(f"a {d}x{d} Gram matrix is too wide for one aggregate; at most {MAX_GRAM_SIZE}")
-    sums = [
-        F.coalesce(F.sum(F.get(F.col(vec), i) * F.get(F.col(vec), j)), F.lit(0.0)).alias(f"g_{i}_{j}")
-        for i in range(d)
-        for j in range(i, d)
-    ]
-    one = df.agg(*sums)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"g_{min(i, j)}_{max(i, j)}").alias("value")
-            )
-            for i in range(d)
-            for j in range(d)
-        ]
-    )
-    return one.select(F.inline(entries))
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((d, d))
+        for batch in batches:
+            values = batch.column(0).flatten().fill_null(0.0).to_numpy(zero_copy_only=False)
+            rows = values.reshape(batch.num_rows, d)
+            total += rows.T @ rows
+        i, j = np.indices((d, d), np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(x.ravel()) for x in (i, j, total)], ["i", "j", "value"])
+
+    vectors = df.where(F.col(vec).isNotNull()).select(F.col(vec).cast("array<double>"))
+    return vectors.mapInArrow(partial_sums, "i int, j int, value double").groupBy("i", "j").agg(F.sum("value").alias("value"))
 
 
 def matrix_entries(df: DataFrame, row_id: str, vec: str) -> DataFrame:

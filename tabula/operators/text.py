@@ -1,32 +1,28 @@
 """Term statistics of a tokenised corpus as long tables: term frequencies, document frequencies,
 TF-IDF weights and per-word chi-square tests.
 
-Each step is an ``explode`` followed by a ``groupBy`` with map-side partial aggregation, so very
-common words (present in nearly every document) are counted before the shuffle. The only join,
+A document's words are counted inside its row. Everything per word is an ``explode`` followed by a
+``groupBy`` with map-side partial aggregation, so very common words (present in nearly every
+document) are counted before the shuffle. The only join,
 term frequencies against document frequencies, is on ``word``; adaptive execution splits a
 partition that a very common word makes large.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabula.functions.arrays import tallies
 from tabula.functions.stats import chi2_p_value
 
 NUM_BUCKETS = 262144
 
 
 def term_frequencies(docs: DataFrame, doc_id: str = "review_id", words: str = "words", keep=()) -> DataFrame:
-    """``doc_id, keep..., word, tf``: occurrences of each word in each document."""
-    return (
-        docs.select(doc_id, *keep, F.explode(words).alias("word"))
-        .groupBy(doc_id, *keep, "word")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("tf"))
-    )
+    """``doc_id, keep..., word, tf``: occurrences of each word in each row of ``docs``."""
+    return docs.select(doc_id, *keep, F.inline(tallies(F.col(words))))
 
 
 def tf_idf(docs: DataFrame, doc_id: str = "review_id", words: str = "words") -> DataFrame:
@@ -114,8 +110,3 @@ def hashed_term_counts(docs: DataFrame, doc_id: str = "review_id", words: str =
         F.aggregate(counts, F.lit(0.0), lambda total, n: total + n).cast("bigint").alias("n_terms"),
         F.size(counts).alias("n_buckets"),
     )
-
-
-def log_idf(n_docs: int, df: int) -> float:
-    """``ln((N + 1) / (df + 1))``, the smoothed inverse document frequency."""
-    return math.log((n_docs + 1.0) / (df + 1.0))
