@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.llm.expressions import LOWER, UPPER, let, trimmed
+from tabula.functions.arrays import let
+from tabula.llm.expressions import LOWER, UPPER, trimmed
 from tabula.llm.storage import stored, table
 
 KEY = ["key_a", "key_b"]

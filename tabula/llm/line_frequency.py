@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.llm.expressions import let, trimmed, words
+from tabula.functions.arrays import let
+from tabula.llm.expressions import trimmed, words
 from tabula.llm.storage import stored, table
 
 WINDOW = 5
