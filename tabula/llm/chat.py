@@ -43,15 +43,17 @@ def reply_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     )
     reach = stored(reach, "replies")
     size, hops = reach.count(), []
-    while len(hops) <= size.bit_length() and not reach.where("up is not null").isEmpty():
-        hops.append(reach.where("up is not null").select("tree_id", "message_id", "up"))
-        above = reach.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("total").alias("sum"))
-        joined = reach.join(above, ["tree_id", "up"], "left")
-        steps, total = F.col("steps") + F.coalesce("more", F.lit(0)), F.col("total") + F.coalesce("sum", F.lit(0.0))
+    rooted, climbing = reach.where("up is null"), reach.where("up is not null")
+    while len(hops) <= size.bit_length() and not climbing.isEmpty():
+        hops.append(climbing.select("tree_id", "message_id", "up"))
+        above = rooted.unionByName(climbing).select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("total").alias("sum"))
+        steps, total = F.col("steps") + F.col("more"), F.col("total") + F.col("sum")
+        joined = climbing.join(above, ["tree_id", "up"])
         reach = stored(joined.select("tree_id", "message_id", F.col("next").alias("up"), steps.alias("steps"), total.alias("total")), "replies")
+        rooted, climbing = rooted.unionByName(reach.where("up is null")), reach.where("up is not null")
 
     parents = of.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
-    leaves = reach.where("up is null").join(parents, ["tree_id", "message_id"], "left_anti")
+    leaves = rooted.join(parents, ["tree_id", "message_id"], "left_anti")
     order = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("steps")), "message_id")
     chosen = leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
     path = chosen.select("tree_id", F.col("message_id").alias("branch_id"), F.col("steps").alias("place"), "message_id")
