@@ -4,9 +4,11 @@ Both sides are reduced to templates: numbers, names (capitalised words) and unit
 placeholders, everything else is compared without punctuation. Text that is all in upper or lower case
 shows no names, so the benchmark also offers its windows in lower case.
 
-Short template windows are joined by hash: all of the benchmark, and every sixth of a document. Any 13
-tokens in common hold one of those. A joined pair is a leak when at least 13 tokens around it agree
-and its slots do too: each value of the question must stand for one value of the document, and back.
+Short template windows are joined by hash: all of the benchmark, and every sixth of a document, with
+its neighbours where it is nothing but placeholders. Any 13 tokens in common hold one of those, unless
+all 13 are placeholders. A joined pair is a leak when 13 tokens in a row around it agree, are not a mere
+list of names or numbers, and their slots agree too: each value of the question must stand for one
+value of the document, and back.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 #: Tokens in a hashed window, and the tokens that must agree around it.
 WINDOW, OVERLAP = 8, 13
 AROUND = OVERLAP - WINDOW
+#: Tokens that agree with fewer different words than this between their placeholders are a mere list.
+LIST_WORDS = 2
 #: Up to this many distinct window hashes (16 bytes each) the benchmark side is sent to every task.
 BROADCAST_WINDOWS = 1 << 20
 
@@ -50,41 +54,45 @@ def is_slot(template: Column) -> Column:
 
 def windows(texts: DataFrame, key: str, step: int) -> DataFrame:
     """``key``, ``hash`` of the template and ``tokens`` (with those around it, null beyond the text) of
-    every ``step``-th window of ``text``. Windows that are mostly placeholders (lists of names, rows of
-    numbers) say nothing and are left out."""
+    every ``step``-th window of ``text``. In place of one that is all placeholders come the windows
+    less than ``step`` from it that are not."""
     beyond = F.array_repeat(F.lit(None).cast("string"), AROUND)
 
     def cut(tokens: Column, template: Column) -> Column:
-        places = F.when(F.size(template) >= WINDOW, F.sequence(F.lit(1), F.size(template) - WINDOW + 1, F.lit(step)))
-
-        def window(i: Column) -> Column:
-            part = F.slice(template, i, WINDOW)
-            telling = 2 * F.size(F.filter(part, is_slot)) < WINDOW
-            return F.when(telling, F.struct(F.xxhash64(part).alias("hash"), F.slice(tokens, i, WINDOW + 2 * AROUND).alias("tokens")))
-
-        return F.transform(places, window)
+        last = F.size(template) - WINDOW + 1
+        telling = lambda i: F.exists(F.slice(template, i, WINDOW), lambda t: ~is_slot(t))
+        near = lambda i: F.filter(F.sequence(F.greatest(F.lit(1), i - step + 1), F.least(last, i + step - 1)), telling)
+        places = F.transform(F.sequence(F.lit(1), last, F.lit(step)), lambda i: F.when(telling(i), F.array(i)).otherwise(near(i)))
+        window = lambda i: F.struct(F.xxhash64(F.slice(template, i, WINDOW)).alias("hash"), F.slice(tokens, i, WINDOW + 2 * AROUND).alias("tokens"))
+        return F.when(last > 0, F.transform(F.array_distinct(F.flatten(places)), window))
 
     tokens = F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))
     cuts = let(tokens, lambda t: let(F.transform(t, placeholder), lambda p: let(F.concat(beyond, t, beyond), lambda padded: cut(padded, p))))
-    return texts.select(key, F.explode(cuts).alias("w")).where("w is not null").select(key, "w.hash", "w.tokens")
+    return texts.select(key, F.explode(cuts).alias("w")).select(key, "w.hash", "w.tokens")
 
 
 def _agree(ours: Column, theirs: Column) -> Column:
-    """Whether ``OVERLAP`` tokens in a row have equal templates, and among equal ones every value in a
-    slot of ``theirs`` stands for one value of ``ours``, and back."""
+    """Whether ``OVERLAP`` tokens in a row have equal templates with ``LIST_WORDS`` different words, and
+    every value in a slot of ``theirs`` stands for one value of ``ours``, and back."""
 
     def compared(x: Column, y: Column) -> Column:
         equal = F.coalesce(placeholder(x) == placeholder(y), F.lit(False))
         return F.struct(F.lower(x).alias("x"), F.lower(y).alias("y"), equal.alias("equal"), is_slot(placeholder(y)).alias("slot"))
 
     def consistent(pairs: Column) -> Column:
-        slots = F.filter(pairs, lambda p: p["equal"] & p["slot"])
-        count = lambda field: F.size(F.array_distinct(F.transform(slots, field)))
-        both = count(lambda p: F.struct(p["x"], p["y"]))
-        run = F.array_join(F.transform(pairs, lambda p: F.when(p["equal"], "=").otherwise(" ")), "").contains("=" * OVERLAP)
-        return run & (count(lambda p: p["x"]) == both) & (count(lambda p: p["y"]) == both)
+        different = lambda of, field: F.size(F.array_distinct(F.transform(of, field)))
+
+        def slots_agree(slots: Column) -> Column:
+            both = different(slots, lambda p: F.struct(p["x"], p["y"]))
+            return (different(slots, lambda p: p["x"]) == both) & (different(slots, lambda p: p["y"]) == both)
+
+        words = different(F.filter(pairs, lambda p: ~p["slot"]), lambda p: p["y"])
+        return F.forall(pairs, lambda p: p["equal"]) & (words >= LIST_WORDS) & let(F.filter(pairs, lambda p: p["slot"]), slots_agree)
+
+    def any_run(pairs: Column) -> Column:
+        return F.exists(F.sequence(F.lit(1), F.size(pairs) - OVERLAP + 1), lambda i: let(F.slice(pairs, i, OVERLAP), consistent))
 
-    return let(F.zip_with(ours, theirs, compared), consistent)
+    return let(F.zip_with(ours, theirs, compared), any_run)
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

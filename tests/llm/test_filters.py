@@ -147,6 +147,19 @@ def test_slots_must_agree(spark):
     assert [r["doc_id"] for r in found] == [1]
 
 
+def test_questions_full_of_numbers_are_found_at_any_place(spark):
+    items = [
+        "Ann ran 5 miles in 40 minutes and Bob ran 3 miles in 30 minutes. Who was faster?",
+        "Tom buys 3 kg of apples at 2 euros each and pays 10 euros. How much change does Tom get?",
+        "A train travels 120 km in 2 hours and 90 km in 3 hours. What is its mean speed?",
+        "Ann and Bob and Carl and Dora and Emil and Fay and Gus and Hal and Ida and Jo",
+    ]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [(10 * i + before, "so " * before + text + " and that was all") for i, text in enumerate(items) for before in range(6)]
+    found = decontamination.benchmark_leaks(documents(spark, texts), bench).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(10 * i + before, i) for i in range(3) for before in range(6)]
+
+
 def test_severity_on_held_out_texts(spark):
     """Insults are made-up words."""
     rng = random.Random(8)
