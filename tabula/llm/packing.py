@@ -41,8 +41,8 @@ class Bm25:
     """Inverted index over the token ids of one shard. Ids in more than half of the documents have
     no positive weight and are left out, as are ids of a single document."""
 
-    def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75, query_terms: int = 64):
-        self.size, self.query_terms = len(documents), query_terms
+    def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
+        self.size = len(documents)
         counted = [np.unique(ids, return_counts=True) for ids in documents]
         terms = np.concatenate([t for t, _ in counted])
         tf = np.concatenate([n for _, n in counted])
@@ -55,18 +55,18 @@ class Bm25:
         weight = idf[terms] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length[owner] / length.mean()))
         self.of_document = np.split(terms, np.searchsorted(owner, np.arange(1, self.size)))
         order = np.argsort(terms, kind="stable")
-        self.owner, self.weight, self.idf = owner[order], weight[order], idf
+        self.owner, self.weight = owner[order], weight[order]
         self.first = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(df)))])
 
     def neighbours(self, document: int, unused: np.ndarray, most: int = 64) -> np.ndarray:
-        """Unused documents that share a weighted id with ``document``, best first; the query is
-        made of its rarest ids."""
+        """The ``most`` best unused documents that share a weighted id with ``document``, best first.
+        All its ids count."""
         terms = self.of_document[document]
-        if len(terms) > self.query_terms:
-            terms = terms[np.argpartition(-self.idf[terms], self.query_terms)[: self.query_terms]]
-        start, count = self.first[terms], self.first[terms + 1] - self.first[terms]
-        at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-        scores = np.bincount(self.owner[at], self.weight[at], self.size) * unused
+        if not len(terms):
+            return terms
+        runs = [slice(*ends) for ends in zip(self.first[terms].tolist(), self.first[terms + 1].tolist())]
+        owner, weight = (np.concatenate([of[run] for run in runs]) for of in (self.owner, self.weight))
+        scores = np.bincount(owner, weight, self.size) * unused
         best = np.argpartition(-scores, most)[:most] if self.size > most else np.arange(self.size)
         best = best[scores[best] > 0]
         return best[np.lexsort((best, -scores[best]))]
@@ -127,12 +127,13 @@ def pack_shard(packer: Packer, keys: list, documents: list[np.ndarray]) -> None:
             continue
         unused[seed] = False
         packer.place(keys[seed], documents[seed])
-        last = seed
-        while packer.open and len(found := index.neighbours(last, unused)):
-            for last in found:
-                unused[last], before = False, packer.sequence
-                packer.place(keys[last], documents[last])
+        opener = seed
+        while packer.open and len(found := index.neighbours(opener, unused)):
+            for near in found:
+                unused[near], before = False, packer.sequence
+                packer.place(keys[near], documents[near])
                 if packer.sequence != before:
+                    opener = near
                     break
 
 

@@ -75,6 +75,31 @@ def test_seed_is_filled_up_with_its_neighbour():
     assert len(found) and all(f % 5 == 3 for f in found[:5])
 
 
+def test_neighbours_are_ranked_by_all_ids_of_a_long_text():
+    rng = np.random.default_rng(3)
+    shelf = [rng.choice(900, 250).astype("<u4") for _ in range(60)]
+    shelf += [np.arange(1000 + 2 * i, 1002 + 2 * i, dtype="<u4") for i in range(60)]
+    mean, df = np.mean([len(ids) for ids in shelf]), collections.Counter(t for ids in shelf for t in set(ids.tolist()))
+
+    def score(query, ids):
+        tf = collections.Counter(ids.tolist())
+        idf = lambda t: math.log((len(shelf) - df[t] + 0.5) / (df[t] + 0.5))
+        return sum(idf(t) * tf[t] * 2.2 / (tf[t] + 1.2 * (0.25 + 0.75 * len(ids) / mean)) for t in set(query.tolist()) & tf.keys())
+
+    best = sorted(range(1, 60), key=lambda i: -score(shelf[0], shelf[i]))
+    assert packing.Bm25(shelf).neighbours(0, np.arange(120) != 0).tolist() == best
+
+
+def test_window_is_filled_from_its_first_document():
+    """Each of 90 short texts shares one id with the first, and a rarer one with a text of its own."""
+    near = [np.array([7, 100 + i], "<u4") for i in range(90)]
+    shelf = near + [np.array([100 + i, 300 + i], "<u4") for i in range(90)] + [np.array([500 + i], "<u4") for i in range(20)]
+    near[0][1] = 99
+    packer = packing.Packer(180, 0)
+    packing.pack_shard(packer, list(range(200)), shelf)
+    assert {p[0] for p in packer.take() if p[5] == 0} == set(range(90))
+
+
 @pytest.mark.parametrize("classes", [4, 1000])
 def test_probabilities_after_every_word_sum_to_one(spark, classes):
     rng = random.Random(4)
