@@ -10,7 +10,6 @@ last one is cut into sequences whose lengths are powers of two, which need no pa
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -73,8 +72,8 @@ class Bm25:
 
 
 class Packer:
-    """Lays documents end to end in windows; ``pieces`` holds (document key, start, length,
-    sequence, offset, CRC-32 of the ids, tokens of the document)."""
+    """Lays documents end to end in windows; ``pieces`` holds (document key, start, length, bytes of
+    the ids, tokens of the document, sequence, offset)."""
 
     def __init__(self, window: int, first_sequence: int):
         self.window, self.sequence, self.room = window, first_sequence, window
@@ -94,7 +93,7 @@ class Packer:
     def _emit(self, parts: list[tuple]) -> None:
         offset = 0
         for key, start, ids, total in parts:
-            self.pieces.append((key, start, len(ids), zlib.crc32(ids.tobytes()), total, self.sequence, offset))
+            self.pieces.append((key, start, len(ids), ids.tobytes(), total, self.sequence, offset))
             offset += len(ids)
         self.sequence += 1
 
@@ -152,12 +151,13 @@ def _shards(batches: Iterable[pa.RecordBatch], encode: TokenIds, end_id: int) ->
         yield keys, documents
 
 
-PIECES = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")])
+PIECES = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")])
 
 
 def pack(documents: DataFrame, ranks_path: str, window: int = 2048, end_id: int = 1) -> DataFrame:
     """One row per piece of a document: ``doc_id``, ``start`` (ids of the document before it),
-    ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence.
+    ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id``, ``offset`` in
+    the sequence, ``ids_crc32``. A training sequence is the ``ids`` of its pieces by ``offset``.
 
     Every id of every document, ``end_id`` behind its text included, lies in exactly one piece. A
     null text is empty. Rows with equal or null ``doc_id`` are packed as separate documents.
@@ -171,15 +171,19 @@ def pack(documents: DataFrame, ranks_path: str, window: int = 2048, end_id: int
         packer.close()
         yield _rows(packer.take())
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack_partition, ", ".join(f"{n} long" for n in PIECES.names))
+    schema = ", ".join(f"{f.name} {'binary' if f.name == 'ids' else 'long'}" for f in PIECES)
+    pieces = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack_partition, schema)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _rows(pieces: list[tuple]) -> pa.RecordBatch:
     columns = zip(*pieces) if pieces else [[]] * len(PIECES)
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=PIECES)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PIECES)], schema=PIECES)
 
 
 def document_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens beside their lexical neighbours."""
+    """All documents packed into sequences of at most 2048 tokens beside their lexical neighbours: where
+    each piece lies, with a checksum in place of its ids."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(table(spark, data_dir, "documents"), ranks)
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return pack(table(spark, data_dir, "documents"), ranks).select(*columns)

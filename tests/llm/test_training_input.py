@@ -58,6 +58,7 @@ def test_packing_places_every_token_once_without_padding(spark, tokenizer_dir, t
         for p in sorted(of[i], key=lambda p: p["start"]):
             assert (p["start"], p["doc_tokens"]) == (at, len(ids))
             assert p["ids_crc32"] == zlib.crc32(ids[at : at + p["length"]].tobytes())
+            assert p["ids"] == ids[at : at + p["length"]].tobytes()
             at += p["length"]
         assert at == len(ids)
     for parts in sequences.values():
