@@ -52,7 +52,7 @@ def text_features(text: str) -> set[str]:
     return set().union(*map(word_features, set(WORD.findall(text.lower()))))
 
 
-def marker_features(texts: list[str], toxic: np.ndarray, least: float = 30.0, most: int = 1000) -> list[str]:
+def marker_features(texts: list[str], toxic: np.ndarray, least: float = 30.0) -> list[str]:
     """Features more common in toxic texts, by a chi-square statistic of at least ``least``. Only what
     several toxic texts hold is counted in the others, which keeps the counts small."""
     hits = Counter(f for text, label in zip(texts, toxic) if label for f in text_features(text))
@@ -65,31 +65,31 @@ def marker_features(texts: list[str], toxic: np.ndarray, least: float = 30.0, mo
         c, d = size - a, rest - b
         if a * d > b * c:
             scored.append(((a * d - b * c) ** 2 * len(texts) / max(1.0, (a + b) * (c + d) * size * rest), feature))
-    return [f for score, f in sorted(scored, key=lambda x: (-x[0], x[1]))[:most] if score >= least]
+    return [f for score, f in sorted(scored, key=lambda x: (-x[0], x[1])) if score >= least]
 
 
-def fit_ordinal(x: np.ndarray, grades: np.ndarray, penalty: float = 1e-5, steps: int = 1000, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds that maximise the likelihood of ``grades`` (0, 1, ...), by Adam steps.
-    Thresholds are a first one plus positive gaps, so they stay in order."""
+def fit_ordinal(
+    holder: np.ndarray, feature: np.ndarray, n: int, grades: np.ndarray, penalty: float = 1e-5, steps: int = 1000, rate: float = 0.1
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of ``n`` features and thresholds that maximise the likelihood of ``grades`` (0, 1, ...),
+    by Adam steps. Text ``holder[i]`` holds ``feature[i]``; only such pairs take memory. Thresholds are a
+    first one plus positive gaps, so they stay in order."""
     top = int(grades.max(initial=1))
     share = np.clip([(grades <= k).mean() for k in range(top)], 0.01, 0.99)
     start = np.maximum.accumulate(np.log(share / (1 - share)) + 0.01 * np.arange(top))
     gaps = np.log(np.maximum(np.diff(start), 0.05))
-    theta = np.concatenate([np.zeros(x.shape[1]), start[:1], gaps])
+    theta = np.concatenate([np.zeros(n), start[:1], gaps])
     m, v = np.zeros_like(theta), np.zeros_like(theta)
-    n = x.shape[1]
-    some = np.flatnonzero(x.any(axis=1))  # most texts hold no feature and keep score 0
-    held, score = x[some].astype(float), np.zeros(len(x))
     for step in range(1, steps + 1):
         cuts = np.concatenate([theta[n : n + 1], theta[n] + np.cumsum(np.exp(theta[n + 1 :]))])
-        score[some] = held @ theta[:n]
+        score = np.bincount(holder, theta[feature], len(grades))
         upper = np.where(grades < top, _sigmoid(np.append(cuts, 0)[grades] - score), 1.0)
         lower = np.where(grades > 0, _sigmoid(np.append(0, cuts)[grades] - score), 0.0)
         chance = np.maximum(upper - lower, 1e-9)
         up, low = upper * (1 - upper) / chance, lower * (1 - lower) / chance
         by_cut = np.array([up[grades == k].sum() - low[grades == k + 1].sum() for k in range(top)])
         later = np.cumsum(by_cut[::-1])[::-1]
-        slope = np.concatenate([held.T @ (low - up)[some], later[:1], later[1:] * np.exp(theta[n + 1 :])]) / len(x)
+        slope = np.concatenate([np.bincount(feature, (low - up)[holder], n), later[:1], later[1:] * np.exp(theta[n + 1 :])]) / len(grades)
         slope[:n] -= penalty * theta[:n]
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
         theta += rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
@@ -107,14 +107,14 @@ def fit_severity(texts: list[str], toxic: list[int]) -> SeverityModel:
         return SeverityModel({}, np.array([30.0, 31.0]))
     chosen = marker_features(texts, toxic)
     column = {f: i for i, f in enumerate(chosen)}
-    x, markers = np.zeros((len(texts), len(chosen)), np.float32), np.zeros(len(texts))
+    held, markers = [], np.zeros(len(texts))
     for row, text in enumerate(texts):
-        for word in set(WORD.findall(text.lower())):
-            if found := word_features(word) & column.keys():
-                x[row, [column[f] for f in found]] = 1
-                markers[row] += 1
+        found = [f for word in set(WORD.findall(text.lower())) if (f := word_features(word) & column.keys())]
+        held.append(np.array(sorted(column[f] for f in set().union(*found)), np.int64))
+        markers[row] = len(found)
     grades = np.where(toxic, 1 + (markers > np.median(markers[toxic])), 0)
-    weights, thresholds = fit_ordinal(x, grades)
+    holder = np.repeat(np.arange(len(texts)), [len(of) for of in held])
+    weights, thresholds = fit_ordinal(holder, np.concatenate(held), len(chosen), grades)
     return SeverityModel(dict(zip(chosen, weights.tolist())), thresholds)
 
 

@@ -174,6 +174,15 @@ def test_severity_on_held_out_texts(spark):
     assert not got[100]["toxic"] and not got[101]["toxic"]
 
 
+def test_every_marker_word_has_a_weight():
+    """1500 made-up words, each in four of 100 toxic texts."""
+    letters = "bcdfghklmn"
+    insults = ["zu" + "".join(letters[int(d)] for d in f"{i:04}") for i in range(1500)]
+    toxic = [" ".join(insults[(15 * i + k) % 1500] for k in range(60)) for i in range(100)]
+    model = toxicity.fit_severity(toxic + ["amber birch cedar"] * 1000, [1] * 100 + [0] * 1000)
+    assert all(model.weights.get(word, 0) > 0 for word in insults)
+
+
 def test_no_labels_and_no_documents(spark):
     model = toxicity.fit_severity([], [])
     none = documents(spark, [])
