@@ -33,6 +33,8 @@ LEVELS = 1024
 FILTER_BITS, FILTER_FEATURES, HASHES = 2048, 160, 5
 #: Texts are searched in stretches of at most this many bytes, which bounds a task's arrays.
 STRETCH = 1 << 18
+#: Rows whose texts a task holds at a time.
+ROWS = 1024
 
 #: What the n-th equal byte adds to the sum of n log n over a window, in whole numbers.
 GAIN = np.concatenate([[0], np.diff(np.rint([65536 * n * np.log2(max(n, 1)) for n in range(WINDOW + 1)]))]).astype(np.int32)
@@ -156,7 +158,7 @@ def fingerprints(rows: DataFrame, rank: np.ndarray, **columns: str) -> DataFrame
     kept = [c for c in rows.columns if c not in columns.values() and c not in columns]
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, max(1, len(whole)), ROWS)):
             texts = {name: [t or b"" for t in batch.column(name).cast(pa.binary()).to_pylist()] for name in columns}
             known = dict.fromkeys(text for of in texts.values() for text in of)
             known = dict(zip(known, chains(list(known), shared.value)))
