@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,14 @@ from tabula.llm.storage import stored, table
 LONGEST = 4
 #: Bytes that end a piece of text, and those that only part words. A-Z are read as a-z.
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
+ONLY_BLANKS = bytes.maketrans(BREAKS + BLANKS, b" " * len(BREAKS + BLANKS))
 KIND = np.zeros(256, np.uint8)
 KIND[list(BLANKS)], KIND[list(BREAKS)] = 1, 2
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 #: Bases of the two polynomials; odd, so that their powers can be divided out modulo 2^64.
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
+#: Text that a task takes apart at a time; its arrays take some 20 times as much.
+BLOCK_BYTES = 1 << 23
 #: 64-bit words of the filter of frequent pairs (8 MB), which is sent to every task.
 FILTER_WORDS = 1 << 20
 
@@ -76,8 +80,8 @@ def split_words(texts: list[bytes]) -> Words:
     hashes = _spread(polynomial_hashes(spelt.astype(np.uint64) + np.uint64(1), bounds[:-1], bounds[1:], BYTE_BASE))
     number = coded.indices.to_numpy(zero_copy_only=False)
     text_ends = np.cumsum([len(text) + 1 for text in texts])
-    text = np.searchsorted(text_ends, starts, "right")
-    piece = np.cumsum(kind[1:] == 2)[starts]
+    text = np.searchsorted(text_ends, starts, "right").astype(np.int32)
+    piece = np.cumsum(kind[1:] == 2, dtype=np.int32)[starts]
     return Words(number, hashes[number], piece, text, np.searchsorted(text, np.arange(len(texts))))
 
 
@@ -96,18 +100,19 @@ COUNTS = "hash long, words int, n long, row long, place int"
 
 
 def _counted(words: Words, starts: np.ndarray, length: int, prints: np.ndarray, group: np.ndarray, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Count and first place of every fingerprint. Occurrences whose words or language differ from those
-    at the first place have only the fingerprint in common with it: they are counted again apart."""
+    """Count and one place of every fingerprint. Occurrences whose words or language differ from those at
+    that place have only the fingerprint in common with it: they are counted again apart."""
     while len(starts):
-        found, first, of, times = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
-        told = starts[first][of]
+        order = np.argsort(prints)
+        starts, prints = starts[order], prints[order]
+        first = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
+        times = np.diff(np.append(first, len(starts)))
+        at, told = starts[first], np.repeat(starts[first], times)
         same = group[words.text[starts]] == group[words.text[told]]
         for k in range(length):
             same &= words.number[starts + k] == words.number[told + k]
-        times -= np.bincount(of[~same], minlength=len(found))
-        at = starts[first]
-        text = words.text[at]
-        columns = [found.view(np.int64), np.full(len(at), length, np.int32), times, rows[text], (at - words.first[text]).astype(np.int32)]
+        text, times = words.text[at], np.add.reduceat(same, first, dtype=np.int64)
+        columns = [prints[first].view(np.int64), np.full(len(at), length, np.int32), times, rows[text], (at - words.first[text]).astype(np.int32)]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "words", "n", "row", "place"])
         starts, prints = starts[~same], prints[~same]
 
@@ -119,7 +124,7 @@ def phrase_counts(documents: DataFrame, lengths: range, frequent_pairs: np.ndarr
     shared = documents.sparkSession.sparkContext.broadcast(frequent_pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_blocks(batches):
+        for rows, texts in text_blocks(batches, BLOCK_BYTES):
             words, held = split_words(texts), rows.column("row").to_numpy()
             coded = rows.column("lang").dictionary_encode()
             group, tongues = coded.indices.to_numpy(), [int.from_bytes(x.encode()[:64], "little") for x in coded.dictionary.to_pylist()]
@@ -145,7 +150,7 @@ def phrase_counts(documents: DataFrame, lengths: range, frequent_pairs: np.ndarr
 
 def frequent(counts: DataFrame, least: int) -> DataFrame:
     """The rows of ``counts`` whose fingerprint occurs at least ``least`` times over all of them."""
-    total = F.sum("n").over(Window.partitionBy("hash", "words"))
+    total = F.sum("n").over(Window.partitionBy("hash"))
     return counts.withColumn("total", total).where(F.col("total") >= least).drop("total")
 
 
@@ -166,12 +171,13 @@ def phrase_texts(documents: DataFrame, counts: DataFrame) -> DataFrame:
     places = counts.groupBy("row").agg(F.collect_list(F.struct("place", "words", "n")).alias("places"))  # at most one per word
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_blocks(batches):
+        for rows, texts in text_blocks(batches, BLOCK_BYTES):
             out = []
-            for lang, text, asked in zip(rows.column("lang").to_pylist(), texts, rows.column("places").to_pylist()):
-                words = text.lower().translate(BREAKS_TO_BLANKS).replace(b"\t", b" ").split(b" ")
-                words = [w for w in words if w]
-                out += [(lang, b" ".join(words[a["place"] : a["place"] + a["words"]]).decode(), a["words"], a["n"]) for a in asked]
+            places = rows.column("places")
+            asked = zip(*(field.to_pylist() for field in places.flatten().flatten()))
+            for lang, text, n in zip(rows.column("lang").to_pylist(), texts, places.value_lengths().to_pylist()):
+                words = [w for w in text.lower().translate(ONLY_BLANKS).split(b" ") if w]
+                out += [(lang, b" ".join(words[at : at + length]).decode(), length, times) for at, length, times in islice(asked, n)]
             kinds = [pa.string(), pa.string(), pa.int32(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["lang", "phrase", "words", "n"])
 
@@ -179,9 +185,6 @@ def phrase_texts(documents: DataFrame, counts: DataFrame) -> DataFrame:
     return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
-BREAKS_TO_BLANKS = bytes.maketrans(BREAKS, b" " * len(BREAKS))
-
-
 def frequent_phrases(documents: DataFrame, least: int = 30) -> DataFrame:
     """``lang``, ``phrase`` (words with one space between them), ``words``, ``n`` of every phrase of up to
     four words with at least ``least`` occurrences in its language; the empty phrase of no words has the
