@@ -1,20 +1,15 @@
-"""Regression helpers on top of ``pyspark.ml``."""
+"""Regression helpers on held-out rows."""
 
 from __future__ import annotations
 
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tabula.operators.isotonic import isotonic_curve, on_curve
 
 
 def isotonic_predictions(train: DataFrame, test: DataFrame, feature: str, label: str) -> DataFrame:
     """Fit the least-squares non-decreasing function of ``feature`` on ``train`` (equal feature
     values share one fitted value) and add ``prediction`` to ``test``: linear interpolation
-    between neighbouring training values, clamped to the end values outside them.
-
-    Rows of one feature value are first reduced to their mean, weighted by their number: the fit is the
-    same, and a very common value costs one row.
-    """
-    points = train.groupBy(feature).agg(F.avg(label).alias(label), F.count("*").cast("double").alias("weight"))
-    model = IsotonicRegression(featuresCol=feature, labelCol=label, weightCol="weight", isotonic=True).fit(points)
-    return model.transform(test)
+    between neighbouring training values, clamped to the end values outside them. A null feature has no
+    prediction."""
+    return test.join(on_curve(isotonic_curve(train, feature, label), test, feature), feature, "left")

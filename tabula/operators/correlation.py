@@ -1,23 +1,28 @@
-"""Correlation of two columns, per group or overall, and correlation matrices of many columns.
+"""Correlation of two columns, per group or overall, and correlation matrices of any width.
 
-Pairwise coefficients are SQL aggregates. A Pearson matrix is one SQL aggregate of the d(d+1)/2
-co-moments (partial aggregation, no driver round trip). A Spearman matrix is the same aggregate
-over mean ranks; ranks come from per-value counts and running totals over range partitions, so
-neither a single task nor the driver holds a whole column. d is checked against a bound, since
-the result has d x d rows and the aggregate d(d+1)/2 columns.
+Pairwise coefficients are SQL aggregates. A matrix is worked out in tiles: every column is standardised,
+and tasks multiply strips of columns with each other, so that none holds all pairs. A Spearman matrix is
+the same over mean ranks; ranks come from per-value counts and running totals over range partitions, so
+neither a single task nor the driver holds a whole column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabula.functions.stats import ols_slope, pearson
 from tabula.operators.running import running_totals_before
+from tabula.session import checkpoint_root
 
-MAX_MATRIX_SIZE = 1000
+#: Columns in a strip, rows multiplied at a time, and tiles that a task adds up before it sends them.
+STRIP, ROWS, HELD_TILES = 256, 4096, 64
 METHODS = ("pearson", "spearman")
 
 
@@ -40,24 +45,47 @@ def pearson_and_slope_by(df: DataFrame, x: str, y: str, by: Sequence[str]) -> Da
     )
 
 
-def pearson_matrix_of(df: DataFrame, values: list[Column], d: int) -> DataFrame:
-    """``i, j, pearson`` for ``d`` numeric expressions, from one aggregate. The diagonal is 1.0;
-    a coefficient is NULL for a constant column or fewer than two rows."""
-    if d > MAX_MATRIX_SIZE:
-        raise ValueError(f"{d} columns give a {d}x{d} matrix; at most {MAX_MATRIX_SIZE}")
-    aggs = [F.when(F.min(values[i]) < F.max(values[i]), F.stddev_samp(values[i])).alias(f"s_{i}") for i in range(d)]
-    aggs += [F.covar_samp(values[i], values[j]).alias(f"c_{i}_{j}") for i in range(d) for j in range(i + 1, d)]
-    one = df.agg(*aggs)
-
-    def entry(i: int, j: int) -> Column:
-        if i == j:
-            r = F.lit(1.0)
-        else:
-            a, b = min(i, j), max(i, j)
-            r = F.try_divide(F.col(f"c_{a}_{b}"), F.col(f"s_{a}") * F.col(f"s_{b}"))
-        return F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), r.cast("double").alias("pearson"))
-
-    return one.select(F.inline(F.array(*[entry(i, j) for i in range(d) for j in range(d)])))
+def pearson_matrix(df: DataFrame, array: str, output: str = "pearson") -> DataFrame:
+    """``i, j, <output>``: coefficients between all positions of an ``array<double>`` column whose arrays
+    are equally long. Rows with a null array or element are left out. The diagonal is 1.0; a coefficient
+    is NULL for a constant position or fewer than two rows."""
+    complete = df.where(F.col(array).isNotNull() & ~F.exists(array, lambda x: x.isNull())).select(F.col(array).alias("xs"))
+    metrics = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(array_to_vector("xs"))
+    found = complete.groupBy(F.lit(1)).agg(metrics.alias("s")).select("s.*").first()  # none without rows
+    n, d = (found["count"], len(found["mean"])) if found else (0, 0)
+    mean, variance, least, most = (found[m].toArray() if d else np.zeros(0) for m in ("mean", "variance", "min", "max"))
+    varies = least < most
+    scale = np.where(varies, 1 / np.sqrt(np.where(varies, variance, 1) * max(n - 1, 1)), 0.0)
+    shared = df.sparkSession.sparkContext.broadcast((mean, scale))  # two numbers per position
+    strips = [(start, min(start + STRIP, d)) for start in range(0, d, STRIP)]
+    tiles = [(a, b) for a in strips for b in strips if a <= b]
+
+    def entries(tile: tuple, values: np.ndarray) -> pa.RecordBatch:
+        (top, _), (left, _) = tile
+        i, j = np.indices(values.shape, np.int32)
+        return pa.RecordBatch.from_arrays([pa.array((i + top).ravel()), pa.array((j + left).ravel()), pa.array(values.ravel())], ["i", "j", "r"])
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mean, scale = shared.value
+        sums: dict[tuple, np.ndarray] = {}
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
+            rows = batch.column(0).flatten().to_numpy().reshape(len(batch), len(mean))
+            for (a, b), (c, e) in tiles:
+                left, right = ((rows[:, k:m] - mean[k:m]) * scale[k:m] for k, m in ((a, b), (c, e)))
+                tile = left.T @ right
+                if len(tiles) > HELD_TILES:
+                    yield entries(((a, b), (c, e)), tile)
+                else:
+                    sums[(a, b), (c, e)] = sums.get(((a, b), (c, e)), 0.0) + tile
+        for tile, values in sums.items():
+            yield entries(tile, values)
+
+    products = complete.mapInArrow(multiply, "i int, j int, r double").where("i < j").groupBy("i", "j").agg(F.sum("r").alias("r"))
+    changing = F.broadcast(df.sparkSession.createDataFrame([(k, bool(v)) for k, v in enumerate(varies)], "k int, varies boolean"))
+    known = products.join(changing.toDF("i", "i_varies"), "i").join(changing.toDF("j", "j_varies"), "j")
+    above = known.select("i", "j", F.when(F.col("i_varies") & F.col("j_varies"), F.col("r")).alias(output))
+    diagonal = df.sparkSession.range(d).select(F.col("id").cast("int").alias("i"), F.col("id").cast("int").alias("j"), F.lit(1.0).alias(output))
+    return above.unionByName(above.select(F.col("j").alias("i"), F.col("i").alias("j"), output)).unionByName(diagonal)
 
 
 def mean_ranks(long: DataFrame) -> DataFrame:
@@ -70,47 +98,34 @@ def mean_ranks(long: DataFrame) -> DataFrame:
     return before.select("k", "x", (F.col("before_n") + (F.col("n") + 1) / 2.0).alias("rank"))
 
 
-def spearman_matrix_of(df: DataFrame, values: list[Column], d: int) -> DataFrame:
-    """``i, j, spearman``: the Pearson matrix of the mean ranks of ``d`` numeric expressions.
-
-    The rows are turned into a long table (row, position, value), ranked per position, joined
-    back on (position, value) and regrouped by row: a fixed number of shuffles whatever ``d``.
-    """
-    rows = df.select(F.monotonically_increasing_id().alias("row"), F.array(*values).alias("xs"))
-    long = rows.select("row", F.posexplode("xs").alias("k", "x")).persist()
-    try:
-        ranked = long.join(mean_ranks(long), ["k", "x"])
-        wide = ranked.groupBy("row").agg(*[F.max(F.when(F.col("k") == k, F.col("rank"))).alias(f"r{k}") for k in range(d)])
-        matrix = pearson_matrix_of(wide, [F.col(f"r{k}") for k in range(d)], d).withColumnRenamed("pearson", "spearman")
-        out = matrix.collect()
-    finally:
-        long.unpersist()
-    return df.sparkSession.createDataFrame(out, "i int, j int, spearman double")
-
-
-def _combine(values: list[Column], df: DataFrame, d: int, methods: Sequence[str]) -> DataFrame:
-    for method in methods:
-        if method not in METHODS:
-            raise ValueError(f"unknown correlation method {method!r}")
-    parts = []
-    if "pearson" in methods:
-        parts.append(pearson_matrix_of(df, values, d))
-    if "spearman" in methods:
-        parts.append(spearman_matrix_of(df, values, d))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, ["i", "j"])
-    return out.select("i", "j", *methods)
+def ranked(df: DataFrame, array: str, key: str) -> DataFrame:
+    """``xs``: every array with its elements replaced by their mean ranks at their position. ``key`` tells
+    rows apart and must not repeat."""
+    long = df.select(key, F.posexplode(array).alias("k", "x"))
+    placed = long.join(mean_ranks(long), ["k", "x"]).groupBy(key).agg(F.array_sort(F.collect_list(F.struct("k", "rank"))).alias("ranks"))
+    return placed.select(F.transform("ranks", lambda r: r["rank"]).alias("xs"))
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str], method: str | Sequence[str] = METHODS) -> DataFrame:
-    """``i, j, <method>...`` for the numeric ``columns`` (numbered in the given order)."""
-    methods = (method,) if isinstance(method, str) else tuple(method)
-    numeric = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    return _combine([F.col(c) for c in columns], numeric, len(columns), methods)
+def correlation_of_arrays(df: DataFrame, array: str, methods: Sequence[str] = METHODS, key: str | None = None) -> DataFrame:
+    """``i, j, <method>...``: correlation matrices of an ``array<double>`` column; rows with a null array or
+    element are left out. Ranks are put back together by ``key``, a column without repeats; without one, the
+    rows are stored with numbers first."""
+    if unknown := set(methods) - set(METHODS):
+        raise ValueError(f"unknown correlation methods {sorted(unknown)}")
+    rows = df.where(F.col(array).isNotNull() & ~F.exists(array, lambda x: x.isNull()))
+    matrices = [pearson_matrix(rows, array)] if "pearson" in methods else []
+    if "spearman" in methods:
+        if key is None:
+            checkpoint_root(df.sparkSession)
+            key, rows = "row", rows.select(F.monotonically_increasing_id().alias("row"), array).checkpoint()
+        matrices.append(pearson_matrix(ranked(rows, array, key), "xs", "spearman"))
+    both = matrices[0] if len(matrices) == 1 else matrices[0].join(matrices[1], ["i", "j"])
+    return both.select("i", "j", *methods)
 
 
-def correlation_of_arrays(df: DataFrame, array: str, d: int, methods: Sequence[str] = METHODS) -> DataFrame:
-    """Correlation matrix of an ``array<double>`` column of length ``d``."""
-    values = [F.get(F.col(array), k).cast("double") for k in range(d)]
-    return _combine(values, df, d, tuple(methods))
+def correlation_matrix(df: DataFrame, columns: Sequence[str], method: str | Sequence[str] = METHODS, key: str | None = None) -> DataFrame:
+    """``i, j, <method>...`` for the numeric ``columns`` (numbered in the given order), over the rows that
+    have all of them. ``key`` as in `correlation_of_arrays`."""
+    methods = (method,) if isinstance(method, str) else tuple(method)
+    arrays = df.select(*([key] if key else []), F.array(*[F.col(c).cast("double") for c in columns]).alias("xs"))
+    return correlation_of_arrays(arrays, "xs", methods, key)

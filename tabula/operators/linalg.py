@@ -42,13 +42,12 @@ def gram_matrix(df: DataFrame, vec: str, d: int | None = None) -> DataFrame:
     return vectors.mapInArrow(partial_sums, "i int, j int, value double").groupBy("i", "j").agg(F.sum("value").alias("value"))
 
 
-def matrix_entries(df: DataFrame, row_id: str, vec: str) -> DataFrame:
-    """``i, j, value``: the non-zero entries of the matrix whose row ``i`` is the vector of ``row_id``."""
-    return (
-        df.select(F.col(row_id).alias("i"), F.posexplode(vec).alias("j", "value"))
-        .where(F.col("value") != 0)
-        .select("i", F.col("j").cast("int").alias("j"), "value")
-    )
+def matrix_entries(df: DataFrame, row_id: str, vals: str, indices: str | None = None) -> DataFrame:
+    """``i, j, value``: the non-zero entries of the matrix whose row ``i`` is the vector of ``row_id``. With
+    ``indices``, rows that have them hold only the values at those positions; no zeros are made for the rest."""
+    at = F.when(F.col(indices).isNotNull(), F.get(indices, F.col("pos"))).otherwise(F.col("pos")) if indices else F.col("pos")
+    placed = df.select(F.col(row_id).alias("i"), *([indices] if indices else []), F.posexplode(vals).alias("pos", "value"))
+    return placed.where(F.col("value") != 0).select("i", at.cast("int").alias("j"), F.col("value").cast("double"))
 
 
 def transpose_entries(entries: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A window partitioned by the group would send every row of a group to one task, so one group
 holding a large share of the rows would hold up the job. Here the rows are range-partitioned on
-(group, order) instead: a large group is cut across several partitions. Each partition sums its
+(group, order) instead, into as many partitions as their size asks for: a large group is cut across several. Each partition sums its
 rows in order with pandas; one summary row per partition (its first and last group and their
 totals) reaches the driver, which works out how much of each group came before every partition;
 a second pass adds that carry. The result equals the windowed running total exactly. The
@@ -25,34 +25,25 @@ PID = "__pid"
 
 
 def _summaries(group: str, columns: Sequence[str]):
+    """One row per partition: the sums of its first and of its last group. Rows are sorted by group, so
+    only those two can reach into other partitions; the groups between them are never summed."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first_key = last_key = pid = None
-        first_tot = [0] * len(columns)
-        last_tot = [0] * len(columns)
-        rows = 0
+        pid = first_key = last_key = None
+        first = last = np.zeros(len(columns), np.int64)
         for b in batches:
             if b.empty:
                 continue
-            pid = int(b[PID].iloc[0])
-            for key, part in b.groupby(group, sort=False):
-                sums = [int(part[c].sum()) for c in columns]
-                if first_key is None:
-                    first_key, first_tot = key, sums
-                    last_key, last_tot = key, list(sums)
-                    continue
-                if key == last_key:
-                    last_tot = [a + s for a, s in zip(last_tot, sums)]
-                    if key == first_key:
-                        first_tot = list(last_tot)
-                else:
-                    last_key, last_tot = key, sums
-            rows += len(b)
+            keys, values = b[group], b[list(columns)].to_numpy(np.int64)
+            if pid is None:
+                pid, first_key = int(b[PID].iloc[0]), keys.iloc[0]
+            end = keys.iloc[-1]
+            at_end = values[(keys == end).to_numpy()].sum(axis=0)
+            first = first + values[(keys == first_key).to_numpy()].sum(axis=0)
+            last, last_key = (last + at_end if end == last_key else at_end), end
         if pid is not None:
-            yield pd.DataFrame(
-                {"pid": [pid], "first_key": [first_key], "last_key": [last_key], "rows": [rows],
-                 **{f"first_{i}": [first_tot[i]] for i in range(len(columns))},
-                 **{f"last_{i}": [last_tot[i]] for i in range(len(columns))}}
-            )
+            sums = {f"first_{i}": [x] for i, x in enumerate(first)} | {f"last_{i}": [x] for i, x in enumerate(last)}
+            yield pd.DataFrame({"pid": [pid], "first_key": [first_key], "last_key": [last_key], **sums})
 
     return run
 
@@ -88,20 +79,19 @@ def running_totals_before(
     """Adds ``<prefix><column>``: the sum of ``column`` over the earlier rows (by ``order``) of the
     same ``group``. ``columns`` must be integer counts; ``group`` and ``order`` must not be NULL."""
     spark = df.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
     # Both passes must see the very same partitions in the same order. Range bounds come from a
     # sample, so a recomputation could draw others; a reliable checkpoint in the shared folder
     # fixes the partitions once, also across a lost executor.
     checkpoint_root(spark)
     ranged = (
-        df.repartitionByRange(parts, group, *order)
+        df.repartitionByRange(group, *order)
         .sortWithinPartitions(group, *order)
         .withColumn(PID, F.spark_partition_id())
         .checkpoint(eager=True)
     )
     key_type = df.schema[group].dataType.simpleString()
     summary_schema = ", ".join(
-        [f"pid int, first_key {key_type}, last_key {key_type}, rows long"]
+        [f"pid int, first_key {key_type}, last_key {key_type}"]
         + [f"first_{i} long" for i in range(len(columns))]
         + [f"last_{i} long" for i in range(len(columns))]
     )

@@ -201,7 +201,7 @@ def flower_pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman rank coefficient (ties take their mean rank) of every pair of measurements."""
-    m = correlation_matrix(_complete_measurements(spark, data_dir), list(MEASUREMENTS), "spearman")
+    m = correlation_matrix(_complete_measurements(spark, data_dir), list(MEASUREMENTS), "spearman", key="flower_id")
     return m.select("i", "j", F.col("spearman").alias("r"))
 
 

@@ -59,16 +59,16 @@ def rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def als_blocks(ratings: int) -> int:
-    """User and item blocks for ALS: two, and one more for every million ratings, so that what a task
-    holds doesn't grow with the table."""
-    return 2 + ratings // RATINGS_PER_BLOCK
+def als_blocks(ratings: int, slots: int) -> int:
+    """User and item blocks for ALS: one for every task slot, and more where a block would get over a
+    million ratings, so that what a task holds doesn't grow with the table."""
+    return max(slots, 1 + ratings // RATINGS_PER_BLOCK)
 
 
 def fit_ratings(train: DataFrame, rank: int = RANK, reg: float = REG) -> ALSModel:
     # Without a checkpoint folder, 20 iterations build a lineage deep enough to overflow the stack.
     checkpoint_root(train.sparkSession)
-    return als(rank, reg).setNumBlocks(als_blocks(train.count())).fit(train)
+    return als(rank, reg).setNumBlocks(als_blocks(train.count(), train.sparkSession.sparkContext.defaultParallelism)).fit(train)
 
 
 def als_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:

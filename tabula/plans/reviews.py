@@ -11,13 +11,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.keys import fold_of, hash_unit, side_by_weights
+from tabula.models.estimators import lda, lda_top_terms
 from tabula.models.evaluation import holdout_report
 from tabula.models.partitioning import spread_for_fitting
 from tabula.operators.text import (
@@ -29,6 +29,7 @@ from tabula.operators.text import (
     word_presence_statistics,
 )
 from tabula.functions.stats import chi2_p_value
+from tabula.operators.vocabulary import count_vectors, numbered_words
 from tabula.plans.job import JobResult
 from tabula.sources.files import read_review_files
 from tabula.sources.reviews import review_words
@@ -39,8 +40,6 @@ TRAIN_SHARE = 0.7
 PARALLEL_FITS = 4
 TOPICS = 3
 LDA_ITERATIONS = 40
-# The largest number CountVectorizer takes: it keeps every distinct word of the corpus.
-MAX_VOCABULARY = (1 << 31) - 1
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +47,6 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_words(read_table(spark, data_dir, "review_lines"))
 
 
-def reviews_for_fitting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews spread over the cluster's task slots, for the iterative estimators."""
-    return spread_for_fitting(reviews(spark, data_dir))
-
-
 def review_prep_job(spark: SparkSession, data_dir: str) -> JobResult:
     """Word lists with labels, and the number of reviews left out for NULL text."""
     raw = read_table(spark, data_dir, "review_lines")
@@ -219,32 +213,27 @@ def review_sentiment_svc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_topics_job(spark: SparkSession, data_dir: str) -> JobResult:
-    """Three-topic LDA on word counts of all reviews: mixtures, top words and fit bounds."""
-    docs = reviews_for_fitting(spark, data_dir).select("review_id", "words")
-    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_VOCABULARY, minDF=1.0)
-    cv_model = counts.fit(docs)
-    vectors = cv_model.transform(docs).select("review_id", "words", "features").persist()
+    """Three-topic LDA on word counts of all reviews: mixtures, top words and fit bounds.
+
+    Every distinct word counts. Words are numbered in a table; only the nine top words are looked up. The
+    weights of all words in the three topics are the one thing that the driver holds."""
+    docs = reviews(spark, data_dir).select("review_id", "words")
+    vocabulary = numbered_words(docs).checkpoint()
+    vectors = count_vectors(docs, vocabulary, "review_id")
+    spread = spread_for_fitting(vectors).persist()
     try:
-        lda = LDA(k=TOPICS, maxIter=LDA_ITERATIONS, seed=SEED, featuresCol="features").fit(vectors)
-        log_likelihood = float(lda.logLikelihood(vectors))
-        log_perplexity = float(lda.logPerplexity(vectors))
-        tokens = vectors.agg(F.coalesce(F.sum(F.size("words")), F.lit(0)).cast("bigint").alias("t")).first()["t"]
-        vocabulary = cv_model.vocabulary
-        top = [
-            (int(r["topic"]), rank + 1, vocabulary[idx], float(w))
-            for r in lda.describeTopics(3).collect()
-            for rank, (idx, w) in enumerate(zip(r["termIndices"], r["termWeights"]))
-        ]
+        model = lda(k=TOPICS, max_iter=LDA_ITERATIONS).fit(spread)
+        log_likelihood = float(model.logLikelihood(spread))
+        log_perplexity = float(model.logPerplexity(spread))
     finally:
-        vectors.unpersist()
-    mixture = lda.transform(cv_model.transform(docs)).select(
-        "review_id", vector_to_array("topicDistribution").alias("topics")
-    )
+        spread.unpersist()
+    tokens = docs.agg(F.coalesce(F.sum(F.size("words")), F.lit(0)).cast("bigint").alias("t")).first()["t"]
+    top = lda_top_terms(model, 3).join(vocabulary, F.col("term") == F.col("index"))
+    mixture = model.transform(vectors).select("review_id", vector_to_array("topicDistribution").alias("topics"))
     quality = spark.createDataFrame(
         [(int(tokens), log_likelihood, log_perplexity)], "tokens bigint, log_likelihood double, log_perplexity double"
     )
-    top_terms = spark.createDataFrame(top, "topic int, rank int, word string, weight double")
-    return JobResult(mixture, {"top_terms": top_terms, "fit_quality": quality})
+    return JobResult(mixture, {"top_terms": top.select("topic", "rank", "word", "weight"), "fit_quality": quality})
 
 
 def review_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.functions.vectors import add_arrays, dense_vector
+from tabula.functions.vectors import add_arrays, dense_vector, vector_is_valid
 from tabula.operators.correlation import correlation_of_arrays
 from tabula.operators.linalg import common_length, gram_matrix, matrix_entries, transpose_entries
 from tabula.operators.summary import column_summary
@@ -53,7 +53,8 @@ def vector_gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_matrix_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors as a distributed matrix: non-zero (vec_id, position, value) entries."""
-    return matrix_entries(valid_vectors(spark, data_dir), "vec_id", "vec")
+    rows = read_table(spark, data_dir, "feature_vectors").where(vector_is_valid(F.col("size"), F.col("indices"), F.col("vals")))
+    return matrix_entries(rows, "vec_id", "vals", "indices")
 
 
 def vector_matrix_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def vector_matrix_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_correlation_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman coefficients between every pair of vector positions."""
     vectors = valid_vectors(spark, data_dir)
-    return correlation_of_arrays(vectors, "vec", common_length(vectors, "vec"))
+    common_length(vectors, "vec")
+    return correlation_of_arrays(vectors, "vec", key="vec_id")
 
 
 def vector_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
