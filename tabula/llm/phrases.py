@@ -1,9 +1,9 @@
 """Phrases that stand together more often than their parts would: collocations of two to four words.
 
 Tasks give every run of words a Rabin-Karp fingerprint, read off prefix sums of a polynomial, and count
-equal fingerprints. Only fingerprints, counts and a pointer to one occurrence are shuffled. Longer
-phrases are counted where all pairs of words inside them are frequent, since no phrase is more
-frequent than its parts. Fingerprints that are frequent over all tasks are then looked up in the texts
+equal fingerprints. Only fingerprints, counts and a pointer to one occurrence are shuffled. Pairs are
+counted where both words are frequent, and longer phrases where all pairs inside them are, since no
+phrase is more frequent than its parts. Fingerprints that are frequent over all tasks are then looked up in the texts
 that they point to. Counts are added up by phrase, not by fingerprint, so a collision joins no phrases.
 """
 
@@ -32,7 +32,7 @@ LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 #: Text that a task takes apart at a time; its arrays take some 20 times as much.
 BLOCK_BYTES = 1 << 23
-#: 64-bit words of the filter of frequent pairs (8 MB), which is sent to every task.
+#: 64-bit words of a filter of frequent phrases (8 MB), which is sent to every task.
 FILTER_WORDS = 1 << 20
 
 
@@ -117,11 +117,11 @@ def _counted(words: Words, starts: np.ndarray, length: int, prints: np.ndarray,
         starts, prints = starts[~same], prints[~same]
 
 
-def phrase_counts(documents: DataFrame, lengths: range, frequent_pairs: np.ndarray | None = None) -> DataFrame:
+def phrase_counts(documents: DataFrame, lengths: tuple[int, ...], part: int = 0, frequent_parts: np.ndarray | None = None) -> DataFrame:
     """``hash``, ``words``, ``n`` and one place (``row``, ``place``) of the phrases of each task, by the
     ``lang`` of ``documents`` (``row``, ``lang``, ``text``). Length 0 counts all words of a language.
-    With ``frequent_pairs``, phrases that hold any other pair of words are left out."""
-    shared = documents.sparkSession.sparkContext.broadcast(frequent_pairs)
+    With ``frequent_parts``, phrases that hold any other phrase of ``part`` words are left out."""
+    shared = documents.sparkSession.sparkContext.broadcast(frequent_parts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches, BLOCK_BYTES):
@@ -136,13 +136,13 @@ def phrase_counts(documents: DataFrame, lengths: range, frequent_pairs: np.ndarr
 
             usable = None
             if shared.value is not None:
-                pairs = phrase_starts(words, 2)
+                parts = phrase_starts(words, part)
                 usable = np.zeros(len(every) + LONGEST, bool)
-                usable[pairs] = in_filter(prints(pairs, 2), shared.value)
+                usable[parts] = in_filter(prints(parts, part), shared.value)
             for length in lengths:
                 starts = phrase_starts(words, length) if length else every
                 if usable is not None:
-                    starts = starts[np.logical_and.reduce([usable[starts + k] for k in range(length - 1)])]
+                    starts = starts[np.logical_and.reduce([usable[starts + k] for k in range(length - part + 1)])]
                 yield from _counted(words, starts, length, prints(starts, length), group, held)
 
     return documents.select("row", "lang", "text").mapInArrow(count, COUNTS)
@@ -154,12 +154,12 @@ def frequent(counts: DataFrame, least: int) -> DataFrame:
     return counts.withColumn("total", total).where(F.col("total") >= least).drop("total")
 
 
-def pair_filter(pairs: DataFrame) -> np.ndarray:
-    """The fingerprints of ``pairs`` as bits of a table of fixed size. The more there are, the more others
+def phrase_filter(counts: DataFrame) -> np.ndarray:
+    """The fingerprints of ``counts`` as bits of a table of fixed size. The more there are, the more others
     pass as well; those are counted in vain and dropped afterwards."""
     slot = F.shiftrightunsigned("hash", 6) % FILTER_WORDS
     bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
-    held = pairs.select(slot.alias("slot"), bit.alias("bit")).groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
+    held = counts.select(slot.alias("slot"), bit.alias("bit")).groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
     bits = np.zeros(FILTER_WORDS, np.uint64)
     bits[held["slot"].to_numpy()] = held["bits"].to_numpy().view(np.uint64)
     return bits
@@ -193,10 +193,10 @@ def frequent_phrases(documents: DataFrame, least: int = 30) -> DataFrame:
     another count again."""
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     texts = stored(texts.withColumn("row", F.monotonically_increasing_id()), "phrase-texts")
-    short = stored(frequent(phrase_counts(texts, range(3)), least), "short-phrases")
-    pairs = pair_filter(short.where("words = 2"))
-    long = frequent(phrase_counts(texts, range(3, LONGEST + 1), pairs), least)
-    return phrase_texts(texts, short.unionByName(long)).where(F.col("n") >= least)
+    words = stored(frequent(phrase_counts(texts, (0, 1)), least), "frequent-words")
+    pairs = stored(frequent(phrase_counts(texts, (2,), 1, phrase_filter(words.where("words = 1"))), least), "frequent-pairs")
+    longer = frequent(phrase_counts(texts, tuple(range(3, LONGEST + 1)), 2, phrase_filter(pairs)), least)
+    return phrase_texts(texts, words.unionByName(pairs).unionByName(longer)).where(F.col("n") >= least)
 
 
 def _part(words: Column, start: Column | int, length: Column | int) -> Column:
