@@ -34,7 +34,8 @@ def reply_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     ``messages`` has ``tree_id``, ``message_id`` (unique in its tree), ``parent_id`` and ``score``. A
     message whose parent is null or absent is a root. A null score counts as 0; ties go to the smaller
-    leaf. Messages that reply to each other in a circle lead to no root and are left out.
+    leaf. Messages that reply to each other in a circle lead to no root and are left out, as are messages
+    without a ``tree_id``.
     """
     of = messages.select("tree_id", "message_id", "parent_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"))
     known = of.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
@@ -108,13 +109,16 @@ def read_turns(text: Column) -> Column:
 def conversation_messages(conversations: DataFrame) -> DataFrame:
     """Conversations stored turn by turn (``conv_id``, ``turn``, ``role``, ``text``) as reply trees in
     which every turn answers the one before it. Turns with equal numbers follow each other by role and
-    text, nulls first; every row stays a turn."""
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    place = F.row_number().over(order)
-    return conversations.select(F.col("conv_id").alias("tree_id"), place.alias("message_id"), (place - 1).alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
+    text, nulls first; every row stays a turn. Turns without a ``conv_id`` are one conversation: a tree is
+    named by the id as text behind a sign, or by nothing."""
+    tree = F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit(""))
+    turns = conversations.select(tree.alias("tree_id"), "turn", "role", "text")
+    place = F.row_number().over(Window.partitionBy("tree_id").orderBy("turn", "role", "text"))
+    return turns.select("tree_id", place.alias("message_id"), (place - 1).alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
-    """``conv_id``, ``parts`` for each conversation."""
+    """``conv_id``, ``parts`` for each conversation (see `conversation_messages`)."""
     messages = stored(conversation_messages(conversations), "messages")
-    return formatted(messages, reply_branches(messages)).select(F.col("tree_id").alias("conv_id"), "parts")
+    conv_id = F.when(F.col("tree_id") != "", F.substring("tree_id", 2, 1 << 30)).cast(conversations.schema["conv_id"].dataType)
+    return formatted(messages, reply_branches(messages)).select(conv_id.alias("conv_id"), "parts")

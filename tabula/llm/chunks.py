@@ -34,21 +34,29 @@ class ChunkCache(dict):
     """What ``encode`` gives for each chunk, keyed by the chunk without its leading space.
 
     ``known`` holds fixed first entries. Others are worked out on first use and forgotten together
-    once there are ``limit`` of them, which bounds the memory of a worker.
+    once they take ``limit`` characters, with ``ENTRY`` for each, which bounds the memory of a worker. A
+    longer chunk isn't kept.
     """
 
-    def __init__(self, encode: Callable[[str], object], known: dict | None = None, limit: int = 1 << 20):
+    ENTRY = 100
+
+    def __init__(self, encode: Callable[[str], object], known: dict | None = None, limit: int = 1 << 27):
         super().__init__(known or {})
-        self.encode, self.limit, self.misses = encode, limit, {}
+        self.encode, self.limit, self.misses, self.held = encode, limit, {}, 0
 
     def __missing__(self, chunk: str):
         value = self.misses.get(chunk)
         if value is None:
             if not chunk or chunk[0].isspace():
                 raise Irregular  # white space runs over this space: its split depends on what comes before
-            if len(self.misses) >= self.limit:
+            value, size = self.encode(" " + chunk), len(chunk) + self.ENTRY
+            if size > self.limit // 64:
+                return value
+            if self.held + size > self.limit:
                 self.misses.clear()
-            value = self.misses[chunk] = self.encode(" " + chunk)
+                self.held = 0
+            self.misses[chunk] = value
+            self.held += size
         return value
 
     def of(self, text: str) -> list:

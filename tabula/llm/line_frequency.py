@@ -1,8 +1,8 @@
 """Quality rules: short or repetitive texts, and lines that a host prints on very many documents.
 
 Text statistics are worked out inside each row. Line frequencies move only hashes: every line's
-normalised form is hashed, distinct texts are counted per host and hash, and what each document
-loses to frequent lines is summed per document.
+normalised form is hashed, distinct documents are counted per host and hash, and each document gets the
+positions of the lines that it loses.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabula.functions.arrays import let
 from tabula.llm.expressions import trimmed, words
+from tabula.llm.line_dedup import without_lines
 from tabula.llm.storage import stored, table
 
 WINDOW = 5
@@ -60,24 +61,46 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     )
 
 
-def frequent_line_words(documents: DataFrame, max_documents: int) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``frequent_words``: words that a document has in lines found in more
-    than ``max_documents`` distinct texts of its ``source``. Lines are compared in lower case, without
-    digits and outer white space. Copies of a whole text count as one text."""
-    line = F.explode(F.filter(F.split("text", "\n"), lambda x: trimmed(x) != "")).alias("line")
-    lines = documents.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), line).select(
+def frequent_lines(documents: DataFrame, max_documents: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``dropped`` (sorted line positions), ``frequent_words``: the lines of each
+    document that are found in more than ``max_documents`` documents of its ``source``, and their words.
+
+    Lines are compared in lower case, without digits and outer white space. Rows that repeat a ``doc_id``
+    count as one document, rows without one by their text. A null ``source`` is a host of its own.
+    """
+    line = F.posexplode(F.split("text", "\n")).alias("position", "line")
+    lines = documents.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), line).where(trimmed(F.col("line")) != "").select(
         "doc_id",
         "source",
         "text_hash",
+        "position",
         F.xxhash64(F.regexp_replace(F.lower(trimmed(F.col("line"))), "[0-9]+", "0")).alias("line_hash"),
         F.size(F.split(trimmed(F.col("line")), "[ \t-\r]+")).alias("line_words"),
     )
     lines = stored(lines, "host-lines")
-    counts = lines.groupBy("source", "line_hash").agg(F.count_distinct("text_hash").alias("texts"))
-    frequent = counts.where(F.col("texts") > max_documents).select(F.col("source").alias("host"), F.col("line_hash").alias("hash"))
+    document = F.coalesce(F.col("doc_id").cast("long"), "text_hash")
+    counts = lines.groupBy("source", "line_hash").agg(F.count_distinct(document).alias("documents"))
+    frequent = counts.where(F.col("documents") > max_documents).select(F.col("source").alias("host"), F.col("line_hash").alias("hash"))
     found = lines.join(frequent, F.col("source").eqNullSafe(F.col("host")) & (F.col("line_hash") == F.col("hash")))
-    once = found.groupBy("doc_id", "text_hash").agg(F.sum("line_words").alias("frequent_words"))
-    return once
+    held = found.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("position", "line_words"))).alias("held"))
+    words = F.aggregate("held", F.lit(0), lambda n, x: n + x["line_words"])
+    return held.select("doc_id", "text_hash", F.transform("held", lambda x: x["position"]).alias("dropped"), words.alias("frequent_words"))
+
+
+def _of_document(frequent: DataFrame) -> tuple[DataFrame, Column]:
+    """``frequent`` with names of its own, and what ties it to the rows ``d`` of the same documents."""
+    lost = frequent.toDF("lost_id", "lost_hash", "dropped", "frequent_words").alias("l")
+    return lost, F.col("d.doc_id").eqNullSafe(F.col("l.lost_id")) & F.col("d.text_hash").eqNullSafe(F.col("l.lost_hash"))
+
+
+def without_frequent_lines(documents: DataFrame, max_documents: int = 100) -> DataFrame:
+    """``documents``, all columns, with the lines taken out of ``text`` that its host prints on more than
+    ``max_documents`` documents (see `frequent_lines`). Null texts stay null."""
+    lost, same = _of_document(frequent_lines(documents, max_documents))
+    own = [F.col(f"`{c}`") for c in documents.columns]
+    rows = documents.select(F.struct(*own).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("d")
+    text = F.when(F.col("l.dropped").isNull(), F.col("d.row.text")).otherwise(without_lines(F.col("d.row.text"), F.col("l.dropped")))
+    return rows.join(lost, same, "left").select(*[text.alias(c) if c == "text" else F.col(f"d.row.`{c}`") for c in documents.columns])
 
 
 def quality_verdicts(
@@ -85,17 +108,16 @@ def quality_verdicts(
 ) -> DataFrame:
     """The statistics of every document with ``base_failed``, ``frequent_words`` and ``kept``.
 
-    A text fails the base rules with fewer than ``min_words`` words or too many in repeated runs. A
-    text that passes is kept unless lines frequent on its host hold more than ``max_lost_percent`` of
-    its words, or leave fewer than ``min_words``. A null ``source`` is a host of its own.
+    A text fails the base rules with fewer than ``min_words`` words or too many in repeated runs. A text
+    that passes loses its frequent lines (see `without_frequent_lines`) and is kept unless they held more
+    than ``max_lost_percent`` of its words or leave fewer than ``min_words``. Every row has a verdict of its
+    own; repeating rows changes none.
     """
-    statistics = text_statistics(documents)
-    lost = frequent_line_words(documents, max_documents).toDF("lost_id", "lost_hash", "frequent_words")
-    same = F.col("doc_id").eqNullSafe(F.col("lost_id")) & F.col("text_hash").eqNullSafe(F.col("lost_hash"))
-    both = statistics.join(lost, same, "left").withColumn("frequent_words", F.coalesce("frequent_words", F.lit(0)))
+    lost, same = _of_document(frequent_lines(documents, max_documents))
+    both = text_statistics(documents).alias("d").join(lost, same, "left").withColumn("frequent_words", F.coalesce("frequent_words", F.lit(0)))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     depleted = (100 * F.col("frequent_words") > max_lost_percent * F.col("n_words")) | (F.col("n_words") - F.col("frequent_words") < min_words)
-    return both.withColumn("base_failed", failed).withColumn("kept", ~failed & ~depleted).drop("text_hash", "lost_id", "lost_hash")
+    return both.withColumn("base_failed", failed).withColumn("kept", ~failed & ~depleted).drop("text_hash", "lost_id", "lost_hash", "dropped")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from tabula.llm.storage import stored, table
 
 SEED = 42
 BLOCK = 1 << 16
-PAIRS_PER_TASK = 16
+PAIRS_PER_TASK, MOST_TASKS = 16, 20_000
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -112,7 +112,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4, tile_rows: int = 1
                 yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in links], ["a", "b"])
 
     # A pair is little to send and much to compare, so tasks are dealt by pairs, not by bytes.
-    tasks = 1 + tiles.count() ** 2 // PAIRS_PER_TASK
+    tasks = min(MOST_TASKS, 1 + tiles.count() ** 2 // PAIRS_PER_TASK)
     spread = pairs.repartition(tasks, "a_ones", "a_chunk", "b_ones", "b_chunk").select("a_prints", "b_prints")
     return spread.mapInArrow(compare, "a long, b long").where("a <> b")
 

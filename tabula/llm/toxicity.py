@@ -122,7 +122,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_
     """Texts and labels of at most ``rows`` labelled documents, the same ones on every run."""
     ids = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "toxic")
     some = ids.orderBy(F.xxhash64("id"), "id", "toxic").limit(rows)
-    found = documents.join(F.broadcast(some), F.col("doc_id") == F.col("id")).where("text is not null").select("id", "text", some["toxic"])
+    found = documents.select("doc_id", "text").join(F.broadcast(some), F.col("doc_id") == F.col("id")).where("text is not null").select("id", "text", some["toxic"])
     sample = sorted(tuple(r) for r in found.collect())
     return [text for _, text, _ in sample], [label for *_, label in sample]
 

@@ -24,7 +24,7 @@ from tabula.llm.storage import stored
 from tabula.session import fresh_dir
 
 #: Columns of a record: its type and identifiers, where it comes from, and its content.
-RECORD = "record_type string, record_id string, concurrent_to string, refers_to string, target_uri string, payload_digest string, content_type string, block binary"
+RECORD = "record_type string, record_id string, concurrent_to array<string>, refers_to string, target_uri string, payload_digest string, content_type string, block binary"
 FIELDS = {
     "record_type": "WARC-Type",
     "record_id": "WARC-Record-ID",
@@ -39,8 +39,11 @@ FILE_BYTES = 1 << 30
 
 
 def record_bytes(record: dict) -> bytes:
-    """One record as it stands in an archive. Line ends inside header values become spaces."""
-    lines = ["WARC/1.1", *(f"{header}: {' '.join(str(record[name]).split())}" for name, header in FIELDS.items() if record[name] is not None)]
+    """One record as it stands in an archive, with a header line for every identifier in
+    ``concurrent_to``. Line ends inside header values become spaces."""
+    values = [(header, record[name]) for name, header in FIELDS.items() if record[name] is not None]
+    values = [(header, one) for header, value in values for one in (value if isinstance(value, list) else [value])]
+    lines = ["WARC/1.1", *(f"{header}: {' '.join(str(value).split())}" for header, value in values)]
     if record["record_type"] == "revisit":
         lines.append(f"WARC-Profile: {REVISIT_PROFILE}")
     block = record["block"] or b""
@@ -53,13 +56,19 @@ def read_archive(stream: BinaryIO, types: tuple[str, ...]) -> Iterator[dict]:
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             continue
-        headers = {}
+        size, record = 0, dict.fromkeys(FIELDS)
         while (line := stream.readline()).strip():
             header, _, value = line.decode("utf-8", "replace").partition(":")
-            headers[header.strip().lower()] = value.strip()
-        block = stream.read(int(headers.get("content-length", 0)))
-        if headers.get("warc-type") in types:
-            yield dict.fromkeys(FIELDS) | {names[h]: v for h, v in headers.items() if h in names} | {"block": block}
+            header, value = header.strip().lower(), value.strip()
+            if header == "content-length":
+                size = int(value)
+            elif header == "warc-concurrent-to":
+                record["concurrent_to"] = [*(record["concurrent_to"] or []), value]
+            elif header in names:
+                record[names[header]] = value
+        block = stream.read(size)
+        if record["record_type"] in types:
+            yield record | {"block": block}
 
 
 def write_archives(records: DataFrame, name: str = "archives") -> DataFrame:
@@ -121,23 +130,30 @@ def read_records(archives: DataFrame, *types: str) -> DataFrame:
 
 
 def _records(held: list[dict]) -> pa.RecordBatch:
-    kinds = [pa.string()] * len(FIELDS) + [pa.binary()]
+    kinds = [pa.list_(pa.string()) if name == "concurrent_to" else pa.string() for name in FIELDS] + [pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array([r[n] for r in held], kind) for n, kind in zip(_names(), kinds)], _names())
 
 
 def captures(archives: DataFrame) -> DataFrame:
     """One row per response or revisit in ``archives``: ``record_id``, ``record_type``, ``target_uri``,
-    ``refers_to``, ``payload_digest``, ``response`` (HTTP head and body), ``request`` and ``metadata``.
+    ``refers_to``, ``payload_digest``, ``response`` (HTTP head and body), ``requests`` and ``metadata``.
 
-    Requests and metadata belong to the response that their concurrent-to identifier names. A response
-    without them keeps null in their place; with several of a kind, the one with the smallest
-    identifier is taken. Records that name no response here make no row.
+    ``requests`` and ``metadata`` are arrays of ``record_id``, ``content_type`` and ``block``, by identifier,
+    null for none. A record belongs to every response whose identifier it names as concurrent, or that
+    names it. Records that are tied to no response here make no row; a record that repeats another's
+    identifier and content counts once.
     """
-    main = read_records(archives, "response", "revisit").select(*[c for c in _names() if c not in ("concurrent_to", "content_type", "block")], F.col("block").alias("response"))
-    for kind in ("request", "metadata"):
-        part = read_records(archives, kind).groupBy("concurrent_to").agg(F.min_by("block", "record_id").alias(kind))
-        main = main.join(part.withColumnRenamed("concurrent_to", "record_id"), "record_id", "left")
-    return main
+    records = stored(read_records(archives, "response", "revisit", "request", "metadata"), "archive-records", "record_type")
+    main = records.where("record_type in ('response', 'revisit')")
+    parts = records.where("record_type in ('request', 'metadata')")
+    naming = parts.select("record_id", F.explode("concurrent_to").alias("owner"))
+    named = main.select(F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("owner"))
+    part = F.struct("record_id", "content_type", "block")
+    of = lambda kind: F.array_sort(F.collect_set(F.when(F.col("record_type") == kind, part)))
+    found = parts.join(naming.unionByName(named).distinct(), "record_id").groupBy("owner").agg(of("request").alias("requests"), of("metadata").alias("metadata"))
+    whole = main.drop("concurrent_to", "content_type").withColumnRenamed("block", "response")
+    some = lambda name: F.when(F.size(name) > 0, F.col(name)).alias(name)
+    return whole.join(found, F.col("record_id") == F.col("owner"), "left").select(*whole.columns, some("requests"), some("metadata"))
 
 
 def header_value(block: Column, name: str) -> Column:
@@ -156,11 +172,12 @@ def responses(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     Of pages with equal payloads of at least ``min_bytes`` bytes the one with the largest ``page_id``
     is the response. The others are revisits: they name it and keep their HTTP head, which tells the
     payload's length, but not the payload. Only digests and ids are grouped, so a payload shared by
-    very many pages costs one row each.
+    very many pages costs one row each. Rows that repeat a ``record_id`` are written again each. Pages
+    without a ``page_id`` come last among equal payloads.
     """
     of = pages.select("page_id", "record_id", F.sha1("payload").alias("sha1"), F.octet_length("payload").alias("size"))
     firsts = of.where(F.col("size") >= min_bytes).groupBy("sha1", "size").agg(F.max_by("record_id", "page_id").alias("first"))
-    again = of.join(firsts, ["sha1", "size"]).where("record_id <> first").select("record_id", "first")
+    again = of.join(firsts, ["sha1", "size"]).where("record_id <> first").select("record_id", "first").distinct()
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +189,7 @@ def responses(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     records = pages.join(again, "record_id", "left").select(
         F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
         "record_id",
-        F.lit(None).cast("string").alias("concurrent_to"),
+        F.lit(None).cast("array<string>").alias("concurrent_to"),
         F.col("first").alias("refers_to"),
         F.col("url").alias("target_uri"),
         F.sha1("payload").alias("payload_digest"),

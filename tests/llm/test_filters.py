@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tabula.llm import decontamination, line_dedup, line_frequency, simhash, toxicity
 from tabula.llm.components import connected_components
@@ -116,6 +117,37 @@ def test_documents_made_of_frequent_lines_are_rejected(spark):
     assert kept == {**dict.fromkeys(range(6), True), 6: False, 7: True, 8: False}
 
 
+def test_frequent_lines_equal_brute_force(spark):
+    """All columns of the verdicts, over repeated rows, null ids and two hosts."""
+    rng = random.Random(8)
+    lines = ["Log in to 7 pages here", "log in to 12 pages here ", "home", "", " \t", "Copyright of the whole page"]
+    texts = [(i, "\n".join([*rng.choices(lines, k=4), prose(rng, rng.randint(1, 25)), *rng.choices(lines, k=2)]), rng.choice(["a", None])) for i in range(60)]
+    rows = texts + texts[:20] + texts[:5] + [(None, texts[0][1], "a"), (7000, None, "a"), (7001, "", "a")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("dropped", F.lit("clash"))
+    key = lambda line: re.sub("[0-9]+", "0", line.strip().lower())
+    held = collections.defaultdict(set)
+    for i, text, host in rows:
+        for line in (text or "").split("\n"):
+            held[host, key(line)].add(i if i is not None else text)
+    left = lambda text, host: "\n".join(x for x in text.split("\n") if not x.strip() or len(held[host, key(x)]) <= 12)
+    cleaned = line_frequency.without_frequent_lines(frame, 12)
+    assert cleaned.columns == frame.columns
+    expected = sorted((i or -1, left(text, host) if text is not None else "null") for i, text, host in rows)
+    assert sorted((r["doc_id"] or -1, "null" if r["text"] is None else r["text"]) for r in cleaned.collect()) == expected
+
+    verdicts = line_frequency.quality_verdicts(frame, max_documents=12).collect()
+    assert len(verdicts) == len(rows)
+    of = {(i, host is None): (text or "", left(text or "", host)) for i, text, host in rows}
+    for r in verdicts:
+        text, rest = next(v for (i, _), v in of.items() if i == r["doc_id"])
+        words, after = len(text.split()), len(rest.split())
+        assert r["n_words"] == words and r["frequent_words"] == words - after
+        assert r["word_chars"] == len("".join(text.split())) and r["n_symbols"] == 0
+        own = [x for x in text.split("\n") if x.strip()]
+        assert r["n_dup_lines"] == len(own) - len(set(own))
+        assert r["kept"] == (not r["base_failed"] and after >= 10 and 2 * (words - after) <= words)
+
+
 QUESTION = "Alice buys 12 apples and 3 kg of flour at the market, then gives half of the apples to her brother Tom."
 
 

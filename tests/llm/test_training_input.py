@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabula.llm import chat, katz, packing, token_counts, warc
+from tabula.llm.chunks import ChunkCache
 
 
 @pytest.fixture(scope="module")
@@ -170,12 +171,49 @@ def test_conversations_read_back_exactly(spark):
 def test_archives_give_back_whole_transactions(spark):
     pages = [(i, f"<urn:{i}>", f"http://x.org/{i}", body) for i, body in enumerate([b"same", b"same", b"\r\n\r\nWARC/1.1\r\n", b"", b"", bytes(range(256)) * 99])]
     responses = warc.responses(spark.createDataFrame(pages, "page_id long, record_id string, url string, payload binary"))
-    request = ("request", "<urn:r>", "<urn:1>", None, "http://x.org/1", None, "application/http", b"GET /1 HTTP/1.1\r\n\r\n")
-    stray = ("metadata", "<urn:m>", "<urn:gone>", None, None, None, "application/warc-fields", b"a: b\r\n")
+    request = ("request", "<urn:r>", ["<urn:1>"], None, "http://x.org/1", None, "application/http", b"GET /1 HTTP/1.1\r\n\r\n")
+    stray = ("metadata", "<urn:m>", ["<urn:gone>"], None, None, None, "application/warc-fields", b"a: b\r\n")
     records = responses.unionByName(spark.createDataFrame([request, stray], warc.RECORD))
     got = {r["record_id"]: r for r in warc.captures(warc.write_archives(records)).collect()}
     assert len(got) == len(pages)
     assert {k: r["refers_to"] for k, r in got.items() if r["record_type"] == "revisit"} == {"<urn:0>": "<urn:1>", "<urn:3>": "<urn:4>"}
-    assert got["<urn:1>"]["request"] == request[-1] and got["<urn:2>"]["request"] is None
+    assert [r["block"] for r in got["<urn:1>"]["requests"]] == [request[-1]] and got["<urn:2>"]["requests"] is None
     for i in (1, 2, 4, 5):
         assert bytes(got[f"<urn:{i}>"]["response"]).partition(b"\r\n\r\n")[2] == pages[i][3]
+
+
+def test_transactions_are_joined_whichever_record_names_the_other(spark):
+    """Two pages as crawlers write them: one response names its request, the other is named."""
+    make = lambda kind, record_id, to, block: (kind, record_id, to, None, None, None, None, block)
+    rows = [
+        make("response", "<a>", ["<a-req>"], b"one"), make("request", "<a-req>", None, b"GET a"),
+        make("metadata", "<a-m1>", ["<a>"], b"m1"), make("metadata", "<a-m2>", ["<gone>", "<a>"], b"m2"),
+        make("response", "<b>", None, b"two"), make("request", "<b-req>", ["<b>"], b"GET b"), make("request", "<b-req>", ["<b>"], b"GET b"),
+        make("metadata", "<lost>", None, b"m3"),
+    ]
+    got = {r["record_id"]: r for r in warc.captures(warc.write_archives(spark.createDataFrame(rows, warc.RECORD))).collect()}
+    blocks = {k: [[bytes(x["block"]) for x in r[part] or []] for part in ("requests", "metadata")] for k, r in got.items()}
+    assert blocks == {"<a>": [[b"GET a"], [b"m1", b"m2"]], "<b>": [[b"GET b"], []]}
+
+
+def test_repeated_pages_and_pages_without_an_id(spark):
+    pages = [(1, "<1>", None, b"same"), (1, "<1>", None, b"same"), (2, "<2>", None, b"same"), (None, "<n>", None, b"same"), (None, "<m>", None, b"own")]
+    records = warc.responses(spark.createDataFrame(pages, "page_id long, record_id string, url string, payload binary")).collect()
+    assert sorted((r["record_id"], r["record_type"], r["refers_to"]) for r in records) == [
+        ("<1>", "revisit", "<2>"), ("<1>", "revisit", "<2>"), ("<2>", "response", None), ("<m>", "response", None), ("<n>", "revisit", "<2>"),
+    ]
+
+
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    rows = [(None, 1, "user", "a"), (None, 2, "assistant", "b"), (3, 1, "user", "c")]
+    parts = chat.formatted_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    got = {r["conv_id"]: [t["text"] for t in r["turns"]] for r in parts.select("conv_id", chat.read_turns(chat.whole_text("parts")).alias("turns")).collect()}
+    assert got == {None: ["a", "b"], 3: ["c"]}
+
+
+def test_cache_of_long_chunks_stays_small():
+    cache = ChunkCache(len, limit=10_000)
+    for i in range(5000):
+        assert cache[f"{i}é"] == len(f" {i}é")
+        assert sum(len(k) + cache.ENTRY for k in cache.misses) == cache.held <= cache.limit
+    assert cache["x" * 1000] == 1001 and "x" * 1000 not in cache.misses
