@@ -22,8 +22,8 @@ from tabula.llm.toxicity import fit_severity, labelled_sample, severities
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` but for those whose id is in ``rejected``. Rows without an id always stay."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(ids, docs["doc_id"] == F.col("rejected_id"), "left_anti")
+    ids = rejected.select("doc_id").distinct().alias("rejected")
+    return docs.alias("docs").join(ids, F.col("docs.doc_id") == F.col("rejected.doc_id"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,10 +34,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that later documents repeat. One that had text and has none left
-    goes."""
-    shorter = dedup_lines(docs.withColumn("had_text", F.char_length(F.btrim("text")) > 0))
-    kept = shorter.where(~F.coalesce("had_text", F.lit(False)) | (F.char_length(F.btrim("text")) > 0))
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    goes. ``n_chars`` follows the text where there is such a column."""
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text")
+    blank = lambda text: F.coalesce(F.btrim(text), F.lit("")) == ""
+    kept = dedup_lines(whole).where(~blank(F.col("text")) | blank(F.col("row.text")))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return kept.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
