@@ -217,3 +217,30 @@ def test_cache_of_long_chunks_stays_small():
         assert cache[f"{i}é"] == len(f" {i}é")
         assert sum(len(k) + cache.ENTRY for k in cache.misses) == cache.held <= cache.limit
     assert cache["x" * 1000] == 1001 and "x" * 1000 not in cache.misses
+
+
+def test_documents_of_one_vocabulary_share_a_shard():
+    """Four made-up vocabularies with some ids in common: the tree keeps most of each together, whatever the
+    lengths. Its cuts lie at the median, so that shards are equally large, and may go through a vocabulary."""
+    rng = np.random.default_rng(5)
+    kind = np.arange(400) % 4
+    shelf = [np.concatenate([rng.integers(500 * k, 500 * k + 300, rng.integers(20, 300)), rng.integers(2000, 2100, 10)]).astype("<u4") for k in kind]
+    frequencies = np.bincount(np.concatenate([np.unique(ids) for ids in shelf]))
+    corpus = packing.fit_corpus(shelf[:200], frequencies, len(shelf), 150.0, shard_documents=100)
+    branch = np.array([corpus.branch(ids) for ids in shelf])
+    together = branch[:, None] == branch
+    alike = kind[:, None] == kind
+    assert len(corpus.cuts) == 3 and together[alike].mean() > 0.6 and together[~alike].mean() < 0.15
+
+
+def test_packing_does_not_depend_on_the_files(spark, tokenizer_dir):
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices(["oak", "elm", "ash", "fir", "yew"], k=rng.randint(0, 60)))) for i in range(300)]
+    rows += [rows[0], (None, "oak"), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("ids", F.lit("clash"))
+    packed = [
+        sorted((p["doc_id"] or -1, p["start"], p["length"], p["offset"]) for p in packing.pack(some, os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), window=128).collect())
+        for some in (frame.repartition(5), frame.orderBy(F.desc("text")).coalesce(1))
+    ]
+    assert packed[0] == packed[1]
+    assert packing.pack(frame.limit(0), os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")).count() == 0
