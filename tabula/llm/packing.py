@@ -26,7 +26,7 @@ from tabula.llm.storage import stored, table
 
 SHARD_DOCUMENTS, SHARD_TOKENS = 4096, 1 << 23
 #: What the directions are fitted on: this many documents, and the first ids of each.
-SAMPLE_DOCUMENTS, SAMPLE_IDS = 4096, 4096
+SAMPLE_DOCUMENTS, SAMPLE_IDS = 4096, 1024
 #: Directions, and the most branches; a branch with more documents than a shard is dealt out over several.
 DIRECTIONS, BRANCHES = 8, 512
 
@@ -241,6 +241,18 @@ def id_frequencies(tokens: DataFrame) -> np.ndarray:
     return frequencies
 
 
+def id_sample(tokens: DataFrame) -> list[np.ndarray]:
+    """The first ids of ``SAMPLE_DOCUMENTS`` different documents, the same ones on every run. They are chosen
+    by their hashes, so that no ids move but theirs."""
+    hashed = tokens.withColumn("order", F.xxhash64("doc_id", "ids"))
+    last = hashed.select("order").distinct().orderBy("order").limit(SAMPLE_DOCUMENTS).agg(F.max("order").alias("order")).first()["order"]
+    if last is None:
+        return []
+    chosen = hashed.where(F.col("order") <= last).select("order", F.substring("ids", 1, 4 * SAMPLE_IDS).alias("ids"))
+    rows = chosen.groupBy("order").agg(F.min("ids").alias("ids")).collect()
+    return [np.frombuffer(r["ids"], "<u4") for r in sorted(rows)]
+
+
 def in_shards(tokens: DataFrame, corpus: Corpus) -> DataFrame:
     """``branch``, ``slice``, ``doc_id``, ``ids``: the documents of one branch side by side, those of a large
     one dealt out by hash, so that no task gets more of it than others do."""
@@ -286,8 +298,7 @@ def pack(documents: DataFrame, ranks_path: str, window: int = 2048, end_id: int
     """
     tokens = stored(token_ids(documents, ranks_path, end_id), "token-ids")
     size = tokens.agg(F.count("*").alias("documents"), F.avg(F.octet_length("ids") / 4).alias("mean")).first()
-    some = tokens.select(F.xxhash64("doc_id", "ids").alias("order"), F.substring("ids", 1, 4 * SAMPLE_IDS).alias("ids")).orderBy("order", "ids").limit(SAMPLE_DOCUMENTS)
-    sample = [np.frombuffer(r["ids"], "<u4") for r in some.collect()]
+    sample = id_sample(tokens)
     corpus = fit_corpus(sample, id_frequencies(tokens), size["documents"], size["mean"] or 1.0)
     shared = documents.sparkSession.sparkContext.broadcast((corpus.weights, corpus.mean_length))
 

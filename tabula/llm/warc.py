@@ -106,8 +106,9 @@ def _file(path: str, count: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([path]), pa.array([count])], ["path", "records"])
 
 
-def read_records(archives: DataFrame, *types: str) -> DataFrame:
-    """The records of the given types in ``archives`` (``path`` within the file system of ``folder``).
+def read_records(archives: DataFrame, *types: str, bare: tuple[str, ...] = ()) -> DataFrame:
+    """The records of the given types in ``archives`` (``path`` within the file system of ``folder``); those of
+    the types ``bare`` come without their content.
     Every archive is read as a stream, by one task, a few megabytes at a time; there are as many tasks
     as archives, since a path's own size says nothing about the work behind it."""
 
@@ -117,7 +118,9 @@ def read_records(archives: DataFrame, *types: str) -> DataFrame:
                 store, _ = fs.FileSystem.from_uri(folder)
                 with store.open_input_stream(path, compression=None) as raw, gzip.GzipFile(fileobj=raw) as plain:
                     held, size = [], 0
-                    for record in read_archive(io.BufferedReader(plain, 1 << 20), types):
+                    for record in read_archive(io.BufferedReader(plain, 1 << 20), types + bare):
+                        if record["record_type"] in bare:
+                            record["block"] = b""
                         held.append(record)
                         size += len(record["block"])
                         if size > 1 << 23 or len(held) >= 10_000:
@@ -141,13 +144,14 @@ def captures(archives: DataFrame) -> DataFrame:
     ``requests`` and ``metadata`` are arrays of ``record_id``, ``content_type`` and ``block``, by identifier,
     null for none. A record belongs to every response whose identifier it names as concurrent, or that
     names it. Records that are tied to no response here make no row; a record that repeats another's
-    identifier and content counts once.
+    identifier and content counts once. Archives are read twice, so that payloads move once and are never
+    stored again: for the ties between records, and for the responses.
     """
-    records = stored(read_records(archives, "response", "revisit", "request", "metadata"), "archive-records", "record_type")
-    main = records.where("record_type in ('response', 'revisit')")
-    parts = records.where("record_type in ('request', 'metadata')")
+    ties = stored(read_records(archives, "request", "metadata", bare=("response", "revisit")), "archive-ties")
+    main = read_records(archives, "response", "revisit")
+    parts = ties.where("record_type in ('request', 'metadata')")
     naming = parts.select("record_id", F.explode("concurrent_to").alias("owner"))
-    named = main.select(F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("owner"))
+    named = ties.where("record_type in ('response', 'revisit')").select(F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("owner"))
     part = F.struct("record_id", "content_type", "block")
     of = lambda kind: F.array_sort(F.collect_set(F.when(F.col("record_type") == kind, part)))
     found = parts.join(naming.unionByName(named).distinct(), "record_id").groupBy("owner").agg(of("request").alias("requests"), of("metadata").alias("metadata"))
