@@ -42,20 +42,18 @@ class ChunkCache(dict):
 
     def __init__(self, encode: Callable[[str], object], known: dict | None = None, limit: int = 1 << 27):
         super().__init__(known or {})
-        self.encode, self.limit, self.misses, self.held = encode, limit, {}, 0
+        self.encode, self.known, self.limit, self.held = encode, known or {}, limit, 0
 
     def __missing__(self, chunk: str):
-        value = self.misses.get(chunk)
-        if value is None:
-            if not chunk or chunk[0].isspace():
-                raise Irregular  # white space runs over this space: its split depends on what comes before
-            value, size = self.encode(" " + chunk), len(chunk) + self.ENTRY
-            if size > self.limit // 64:
-                return value
+        if not chunk or chunk[0].isspace():
+            raise Irregular  # white space runs over this space: its split depends on what comes before
+        value, size = self.encode(" " + chunk), len(chunk) + self.ENTRY
+        if size <= self.limit // 64:
             if self.held + size > self.limit:
-                self.misses.clear()
+                self.clear()
+                self.update(self.known)
                 self.held = 0
-            self.misses[chunk] = value
+            self[chunk] = value
             self.held += size
         return value
 

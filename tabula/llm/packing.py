@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.llm.chunks import END_OF_TEXT, END_OF_TEXT_ID, ChunkCache, chunk_encoder
+from tabula.llm.chunks import END_OF_TEXT, END_OF_TEXT_ID, chunk_encoder
 from tabula.llm.storage import stored, table
 
 SHARD_DOCUMENTS, SHARD_TOKENS = 4096, 1 << 23
@@ -32,15 +32,14 @@ DIRECTIONS, BRANCHES = 8, 512
 
 
 class TokenIds:
-    """Token ids of whole texts as little-endian unsigned 32-bit bytes, through a chunk cache."""
+    """Token ids of whole texts as little-endian unsigned 32-bit bytes."""
 
     def __init__(self, ranks_path: str):
-        encode = chunk_encoder(ranks_path)
-        self.chunks = ChunkCache(lambda chunk: np.array(encode(chunk), "<u4").tobytes())
+        self.encode = chunk_encoder(ranks_path)
 
     def __call__(self, text: str) -> bytes:
         end = np.array([END_OF_TEXT_ID], "<u4").tobytes()
-        return end.join(b"".join(self.chunks.of(part)) for part in text.split(END_OF_TEXT))
+        return end.join(np.array(self.encode(part), "<u4").tobytes() for part in text.split(END_OF_TEXT))
 
 
 def id_weights(frequencies: np.ndarray, documents: int) -> np.ndarray:

@@ -212,11 +212,11 @@ def test_turns_without_a_conversation_id_are_one_conversation(spark):
 
 
 def test_cache_of_long_chunks_stays_small():
-    cache = ChunkCache(len, limit=10_000)
+    cache = ChunkCache(len, {"kept": 5}, limit=10_000)
     for i in range(5000):
         assert cache[f"{i}é"] == len(f" {i}é")
-        assert sum(len(k) + cache.ENTRY for k in cache.misses) == cache.held <= cache.limit
-    assert cache["x" * 1000] == 1001 and "x" * 1000 not in cache.misses
+        assert sum(len(k) + cache.ENTRY for k in cache if k != "kept") == cache.held <= cache.limit
+    assert cache["x" * 1000] == 1001 and "x" * 1000 not in cache and "kept" in cache
 
 
 def test_documents_of_one_vocabulary_share_a_shard():
