@@ -31,7 +31,7 @@ LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 #: Bases of the two polynomials; odd, so that their powers can be divided out modulo 2^64.
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 #: Text that a task takes apart at a time; its arrays take some 20 times as much.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: 64-bit words of a filter of frequent phrases (8 MB), which is sent to every task.
 FILTER_WORDS = 1 << 20
 
