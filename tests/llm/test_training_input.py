@@ -102,46 +102,65 @@ def test_window_is_filled_from_its_first_document():
     assert {p[0] for p in packer.take() if p[5] == 0} == set(range(90))
 
 
-@pytest.mark.parametrize("classes", [4, 1000])
-def test_probabilities_after_every_word_sum_to_one(spark, classes):
+class BruteKatz:
+    """The same model by its definition, one recursive call per context length."""
+
+    def __init__(self, corpus, least):
+        self.seen = {n: collections.Counter() for n in (1, 2, 3)}
+        for text in corpus:
+            words = ["", *text.split(), ""]
+            self.seen[1].update((w,) for w in words[1:])
+            for n in (2, 3):
+                self.seen[n].update(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
+        self.factors = {n: katz.good_turing(collections.Counter(c.values())) for n, c in self.seen.items()}
+        self.least, self.tokens = least, self.seen[1].total()
+        self.held = sum(self.kept((w,)) for w, in self.seen[1])
+
+    def kept(self, gram):
+        n = self.seen[len(gram)][gram]
+        factors = self.factors[len(gram)]
+        return n * (factors[n - 1] if 1 <= n <= len(factors) else 1) if n >= self.least[len(gram) - 1] else 0
+
+    def chance(self, word, context):
+        if not context:
+            unseen = max(1 - self.held / self.tokens, 1 / (self.tokens + 1))
+            return (1 - unseen) * self.kept((word,)) / self.held or unseen
+        known = [w for w, in self.seen[1] if self.kept((*context, w))]
+        if not known:
+            return self.chance(word, context[1:])
+        n, total = self.seen[len(context)][context], sum(self.kept((*context, w)) for w in known)
+        left = max(1 - total / n, 1 / (n + 1))
+        if word in known:
+            return (1 - left) * self.kept((*context, word)) / total
+        return left / (1 - sum(self.chance(w, context[1:]) for w in known)) * self.chance(word, context[1:])
+
+
+@pytest.mark.parametrize("head, least", [(0, (1, 1, 1)), (20, (1, 1, 2)), (1 << 19, (1, 1, 2))])
+def test_katz_scores_equal_the_recursion(spark, head, least):
     rng = random.Random(4)
-    corpus = [" ".join(rng.choice("aabbbccdefghijklmnop") for _ in range(rng.randint(0, 30))) for _ in range(60)]
-    known = sorted({w for t in corpus for w in t.split()})
-    # One new word stands for all: what is left over is the chance of any new word.
-    probes = [f"{first} {second}" for first in known[:6] for second in [*known, "new"]] + known[:6]
-    rows = [(i, t) for i, t in enumerate(corpus + probes)]
-    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("x"))
-    got = {r["doc_id"]: r for r in katz.katz_scores(documents, F.col("doc_id") >= len(corpus), head_words=8, classes=classes).collect()}
-    scores = {t: got[len(corpus) + i] for i, t in enumerate(probes)}
-    index = {w: i for i, w in enumerate([*known, "new"])}
-    assert len(got) == len(rows)
-
-    # P(first second end) = P(first) P(second|first) P(end|second), so the ends are scored apart.
-    ends = [(i, w) for i, w in enumerate([*known, "new", ""])]
-    probe = spark.createDataFrame([(i, t) for i, t in enumerate(corpus)] + [(1000 + i, w) for i, w in ends], "doc_id long, text string")
-    alone = {r["doc_id"] - 1000: r["score"] for r in katz.katz_scores(probe, F.col("doc_id") >= 1000, head_words=8, classes=classes).collect()}
-    total = 10 ** alone[len(known) + 1]
-    assert 0 < total < 1  # the chance of an empty text
-    for first in known[:6]:
-        assert scores[first]["n_tokens"] == 2 and scores[first]["score"] == pytest.approx(alone[index[first]])
-
-
-def test_class_probabilities_are_normalised(spark):
-    rng = random.Random(6)
-    corpus = [(i, " ".join(rng.choice("aabbbccdefghijklmnopqrstuvwxyz") for _ in range(30))) for i in range(50)]
-    texts = spark.createDataFrame(corpus, "doc_id long, text string")
-    for classes in (5, 100):
-        model = katz.fit_words(katz.word_counts(texts), classes=classes)
-        assert model.class_probabilities().sum() == pytest.approx(1)
-        pairs, gains = katz.fit_pairs(katz.pair_counts(texts, model), model)
-        single, width = model.class_probabilities(), model.classes + 1
-        extra = {r["key"]: r["score"] for r in gains.collect()}
-        for first in range(1, width):
-            chances = [
-                10 ** (pairs.back_off[first] + math.log10(single[second]) + (extra.get(first * width + second, 0) if second else pairs.before_rare[first]))
-                for second in range(width)
-            ]
-            assert sum(chances) == pytest.approx(1), first
+    texts = [" ".join(rng.choice("aaaabbbccdefghijklmnop") for _ in range(rng.randint(0, 30))) for _ in range(80)]
+    corpus, probes = texts[:60], [*texts[60:], "new a b", "a new new b a", "", None]
+    brute = BruteKatz(corpus, least)
+    for context in [(), ("",), ("a",), ("", "a"), ("a", "b"), ("p", "q")]:
+        assert sum(brute.chance(w, context) for w in [*(w for w, in brute.seen[1]), "new"]) == pytest.approx(1), context
+
+    documents = spark.createDataFrame(list(enumerate(corpus + probes)), "doc_id long, text string").withColumn("score", F.lit("x")).repartition(3)
+    got = {r["doc_id"]: r for r in katz.katz_scores(documents, F.col("doc_id") >= 60, head, least).collect()}
+    assert len(got) == len(corpus) + len(probes)
+    for i, text in enumerate(corpus + probes):
+        words = ["", *(text or "").split(), ""]
+        score = sum(math.log10(brute.chance(words[j], tuple(words[max(0, j - 2) : j]))) for j in range(1, len(words)))
+        counts = [brute.seen[1][w,] for w in words[1:]]
+        base = sum(math.log10((n + 1) / (brute.tokens + len(brute.seen[1]) + 1)) for n in counts)
+        assert got[i]["score"] == pytest.approx(score), text
+        assert got[i]["base_score"] == pytest.approx(base)
+        assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(counts), sum(n > 0 for n in counts), brute.tokens)
+
+
+def test_katz_without_training_text(spark):
+    documents = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
+    rows = katz.katz_scores(documents, F.lit(True)).collect()
+    assert sorted((r["n_tokens"], r["n_known"], r["score"]) for r in rows) == [(1, 0, 0.0), (3, 0, 0.0)]
 
 
 def test_best_branches_of_reply_trees(spark):
