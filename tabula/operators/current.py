@@ -12,7 +12,7 @@ from __future__ import annotations
 import posixpath
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.sinks import CommittedBatches
@@ -57,6 +57,8 @@ class CurrentRatingsTable:
     """
 
     SCHEMA = "user_id bigint, item_id bigint, rating float, rated_at timestamp"
+    #: What is kept of some ratings; merging kept rows again must change nothing.
+    keep = staticmethod(latest_per_key)
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 32):
         self.spark = spark
@@ -83,11 +85,11 @@ class CurrentRatingsTable:
         parts, _ = self._parts()
         if not parts:
             return self.spark.createDataFrame([], self.SCHEMA)
-        return latest_per_key(reduce(DataFrame.unionByName, [p.select(*CURRENT_COLUMNS) for p in parts]))
+        return self.keep(reduce(DataFrame.unionByName, [p.select(*CURRENT_COLUMNS) for p in parts]))
 
     def upsert(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge ``batch``; returns False when a batch of that number is already merged."""
-        if not self.batches.write(current_ratings(batch), batch_id):
+        if not self.batches.write(self.keep(batch.where(is_valid_rating()).select(*CURRENT_COLUMNS)), batch_id):
             return False
         if len(self._parts()[1]) >= self.compact_every:
             self.compact()
@@ -99,3 +101,28 @@ class CurrentRatingsTable:
         number = max(self.snapshots.committed(), default=-1) + 1
         self.snapshots.write(self.read(), number)
         self.covered.write(self.spark.createDataFrame([(b,) for b in inside], "batch_id long"), number)
+
+
+def one_per_time(rows: DataFrame) -> DataFrame:
+    """One rating per user, title and time: the greatest."""
+    return rows.groupBy(*KEY, "rated_at").agg(F.max("rating").alias("rating")).select(*CURRENT_COLUMNS)
+
+
+class RatingHistoryTable(CurrentRatingsTable):
+    """A stored table of every valid rating, kept like the current ones.
+
+    The period in which a rating was in force follows from the next rating of the same user and title.
+    It is worked out when the table is read, so a late rating splits the period it falls into without
+    any stored row being changed.
+    """
+
+    keep = staticmethod(one_per_time)
+
+    def history(self) -> DataFrame:
+        """``user_id, item_id, rating, valid_from, valid_to``; ``valid_to`` is null while in force."""
+        following = F.lead("rated_at").over(Window.partitionBy(*KEY).orderBy("rated_at"))
+        return self.read().select(*KEY, "rating", F.col("rated_at").alias("valid_from"), following.alias("valid_to"))
+
+    def in_force(self, moment: Column) -> DataFrame:
+        """The ratings in force at ``moment``: of those up to then, the latest per user and title."""
+        return latest_per_key(self.read().where(F.col("rated_at") <= moment))

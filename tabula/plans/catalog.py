@@ -57,6 +57,7 @@ JOBS: dict[str, Job] = {
     "rain_year_pairs": rain.rain_year_pairs_job,
     "rain_year_correlation": rain.rain_year_correlation,
     "station_rain_correlation": rain.station_rain_correlation,
+    "rain_year_index": rain.rain_year_index_job,
     "rating_ingest": ratings.rating_ingest_job,
     "rating_sources_merge": ratings.rating_sources_merge_job,
     "rating_lines_quality_report": ratings.rating_lines_quality_report,
@@ -67,6 +68,7 @@ JOBS: dict[str, Job] = {
     "item_distinct_users_approx": ratings.item_distinct_users_approx,
     "rating_value_histogram": ratings.rating_value_histogram,
     "rating_current_upsert": ratings.rating_current_upsert_job,
+    "rating_history": ratings.rating_history_job,
     "als_fit_factors": recommend.als_fit_factors,
     "als_predict_cold_start": recommend.als_predict_cold_start,
     "als_recommend_top_k": recommend.als_recommend_top_k,

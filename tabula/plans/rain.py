@@ -9,6 +9,7 @@ from tabula.functions.stats import nonzeros, pearson, sample_variance
 from tabula.operators.correlation import pearson_by
 from tabula.operators.summary import summary_by_key
 from tabula.plans.job import JobResult
+from tabula.sinks import stored
 from tabula.sources.rain import (
     rain_amounts,
     rain_bad_lines,
@@ -73,3 +74,29 @@ def station_rain_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         "station_id", "years", "rains",
         F.when(F.col("years") == F.col("rains"), F.col("r")).alias("r"),
     )
+
+
+def rain_year_index_job(spark: SparkSession, data_dir: str) -> JobResult:
+    """Wet and dry years over all stations, each measured against its own normal, and the stations left
+    out: those with a field that is no number, unequal counts of years and rainfall, or no rain."""
+    lines = read_table(spark, data_dir, "rain_lines").where("layout = 'pairs'")
+    pairs, mismatched = parse_year_pairs(lines)
+    unreadable = rain_bad_lines(lines).select("station_id").distinct()
+    pairs = stored(pairs.join(unreadable, "station_id", "left_anti"), "rain-pairs")
+    normals = pairs.groupBy("station_id").agg(F.avg("rain").alias("normal"))
+    share = F.col("rain") / F.col("normal")
+    index = pairs.join(normals.where("normal > 0"), "station_id").groupBy("year").agg(
+        F.count_distinct("station_id").alias("stations"), F.avg(share).alias("of_normal")
+    )
+    reasons = [
+        unreadable.withColumn("reason", F.lit("not a number")),
+        mismatched.join(unreadable, "station_id", "left_anti").select("station_id", F.lit("unequal counts").alias("reason")),
+        normals.where("normal <= 0").select("station_id", F.lit("no rain").alias("reason")),
+    ]
+    return JobResult(index, {"left_out": reasons[0].unionByName(reasons[1]).unionByName(reasons[2])})
+
+
+def rain_year_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the stations that have it and their mean rainfall as a share of each one's normal, so
+    that stations with missing years don't distort the picture."""
+    return rain_year_index_job(spark, data_dir).main

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.operators.current import CurrentRatingsTable, current_ratings, is_valid_rating
+from tabula.operators.current import CurrentRatingsTable, RatingHistoryTable, current_ratings, is_valid_rating
 from tabula.plans.job import JobResult
 from tabula.session import fresh_dir
 from tabula.sources.ratings import parse_rating_lines, parse_timed_rating_lines, rating_line_reason
@@ -208,3 +208,20 @@ def rating_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_ratings_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest valid rating per (user, title) computed directly from the events."""
     return current_ratings(read_table(spark, data_dir, "movie_ratings"))
+
+
+def rating_history_job(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None, batch_id: int = 0, as_of: str | None = None
+) -> JobResult:
+    """Merge the rating events as one batch into a stored history. With ``as_of`` (a UTC time such as
+    ``2025-01-31 00:00:00``), the ratings in force then are a second output."""
+    table = RatingHistoryTable(spark, table_dir or fresh_dir(spark, "rating-history"))
+    table.upsert(read_table(spark, data_dir, "movie_ratings"), batch_id)
+    moment = F.to_timestamp(F.concat(F.lit(as_of), F.lit(" UTC")), "yyyy-MM-dd HH:mm:ss z")
+    return JobResult(table.history(), {"in_force": table.in_force(moment)} if as_of else {})
+
+
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid rating with the period in which it was in force, so that the ratings of any past
+    moment can be rebuilt, for instance to train a model again."""
+    return rating_history_job(spark, data_dir).main
