@@ -8,7 +8,8 @@ Short template windows are joined by hash: all of the benchmark, and every sixth
 its neighbours where it is nothing but placeholders. Any 13 tokens in common hold one of those, unless
 all 13 are placeholders. A joined pair is a leak when 13 tokens in a row around it agree, are not a mere
 list of names or numbers, and their slots agree too: each value of the question must stand for one
-value of the document, and back.
+value of the document, and back. Questions of 5 to 12 tokens are joined and compared as a whole, with
+every stretch of as many tokens in the documents.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 #: Tokens in a hashed window, and the tokens that must agree around it.
 WINDOW, OVERLAP = 8, 13
 AROUND = OVERLAP - WINDOW
+#: Items with fewer tokens say too little to be told from ordinary text.
+SHORTEST = 5
 #: Tokens that agree with fewer different words than this between their placeholders are a mere list.
 LIST_WORDS = 2
 #: Up to this many distinct window hashes (16 bytes each) the benchmark side is sent to every task.
@@ -71,8 +74,30 @@ def windows(texts: DataFrame, key: str, step: int) -> DataFrame:
     return texts.select(key, F.explode(cuts).alias("w")).select(key, "w.hash", "w.tokens")
 
 
+def short_items(items: DataFrame) -> DataFrame:
+    """``item_id``, ``hash`` of the template and ``tokens`` of the items too short for `windows`."""
+    tokens = F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))
+    short = items.select("item_id", tokens.alias("tokens")).where(F.size("tokens").between(SHORTEST, OVERLAP - 1))
+    return short.select("item_id", F.xxhash64(F.transform("tokens", placeholder)).alias("hash"), "tokens")
+
+
+def stretches(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
+    """The same of every stretch of so many tokens in ``texts``."""
+
+    def cut(tokens: Column, template: Column) -> Column:
+        def of_length(n: int) -> Column:
+            stretch = lambda i: F.struct(F.xxhash64(F.slice(template, i, n)).alias("hash"), F.slice(tokens, i, n).alias("tokens"))
+            return F.when(F.size(template) >= n, F.transform(F.sequence(F.lit(1), F.size(template) - n + 1), stretch))
+
+        return F.flatten(F.filter(F.array(*map(of_length, lengths)), lambda a: a.isNotNull()))
+
+    tokens = F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))
+    cuts = let(tokens, lambda t: let(F.transform(t, placeholder), lambda p: cut(t, p)))
+    return texts.select(key, F.explode(cuts).alias("w")).select(key, "w.hash", "w.tokens")
+
+
 def _agree(ours: Column, theirs: Column) -> Column:
-    """Whether ``OVERLAP`` tokens in a row have equal templates with ``LIST_WORDS`` different words, and
+    """Whether ``OVERLAP`` tokens in a row (all, if there are fewer) have equal templates with ``LIST_WORDS`` different words, and
     every value in a slot of ``theirs`` stands for one value of ``ours``, and back."""
 
     def compared(x: Column, y: Column) -> Column:
@@ -90,7 +115,7 @@ def _agree(ours: Column, theirs: Column) -> Column:
         return F.forall(pairs, lambda p: p["equal"]) & (words >= LIST_WORDS) & let(F.filter(pairs, lambda p: p["slot"]), slots_agree)
 
     def any_run(pairs: Column) -> Column:
-        return F.exists(F.sequence(F.lit(1), F.size(pairs) - OVERLAP + 1), lambda i: let(F.slice(pairs, i, OVERLAP), consistent))
+        return F.exists(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(pairs) - OVERLAP + 1)), lambda i: let(F.slice(pairs, i, OVERLAP), consistent))
 
     return let(F.zip_with(ours, theirs, compared), any_run)
 
@@ -99,14 +124,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``windows``: how many hashed windows of a document lie in text that it
     shares with a benchmark item. One is a leak.
 
-    Items and documents of fewer than 13 tokens match nothing; null texts are empty. Repeated items are
+    Items of fewer than 5 tokens match nothing; null texts are empty. Repeated items are
     reported each; repeated document rows add up.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    items = windows(items.union(items.withColumn("text", F.lower("text"))), "item_id", 1)
-    items = stored(items.distinct(), "benchmark-windows")
+    items = items.union(items.withColumn("text", F.lower("text")))
+    items = stored(windows(items, "item_id", 1).union(short_items(items)).distinct(), "benchmark-windows")
+    lengths = [r["n"] for r in items.select(F.size("tokens").alias("n")).where(F.col("n") < OVERLAP).distinct().collect()]
     hashes = items.select("hash").distinct()
-    found = windows(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id", AROUND + 1)
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    found = windows(texts, "doc_id", AROUND + 1)
+    if lengths:
+        found = found.union(stretches(texts, "doc_id", sorted(lengths)))
     if hashes.count() <= BROADCAST_WINDOWS:
         found = found.join(F.broadcast(hashes), "hash", "left_semi")
     found = found.withColumnRenamed("tokens", "found").join(items, "hash").where(_agree(F.col("found"), F.col("tokens")))

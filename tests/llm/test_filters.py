@@ -192,6 +192,18 @@ def test_questions_full_of_numbers_are_found_at_any_place(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(10 * i + before, i) for i in range(3) for before in range(6)]
 
 
+def test_short_questions_are_found_as_a_whole(spark):
+    items = ["What is 7 times 8?", "How many hours are in 3 days?", "Name it", "Who wrote the first long letter home to Ann?"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    same = ["what is 5 times 9", "How many hours are in 6 days?", "Who wrote the first long letter home to Bob?"]
+    other = ["What is 7 plus 8?", "How many hours are in a day?", "Name it", "Who wrote the first long letter home", "5 times 9", ""]
+    texts = [(10 * i + before, "so " * before + text + " and on") for i, text in enumerate(same) for before in range(7)]
+    texts += [(100 + i, text) for i, text in enumerate(other)] + [(200, same[0]), (201, None)]
+    found = decontamination.benchmark_leaks(documents(spark, texts), bench).collect()
+    expected = [(10 * i + before, item) for i, item in enumerate((0, 1, 3)) for before in range(7)] + [(200, 0)]
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == expected
+
+
 def test_severity_on_held_out_texts(spark):
     """Insults are made-up words."""
     rng = random.Random(8)
