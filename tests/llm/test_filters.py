@@ -89,13 +89,30 @@ def test_line_dedup_equals_brute_force(spark, odd_texts):
             assert got[i]["key"] == "k"
 
 
-def test_runs_are_compacted_by_level(spark):
-    runs = line_dedup.LineRuns(fan_in=2)
-    for doc in range(5):
-        runs.add(spark.createDataFrame([(doc, 7, 7), (doc, doc, 0)], "doc_id long, key_a long, key_b long"))
-    assert [len(level) for level in runs.levels] == [1, 0, 1]
+def test_runs_are_compacted_by_level(spark, scratch):
+    for doc in range(5):  # every batch comes from a job of its own
+        runs = line_dedup.LineRuns(spark, scratch, fan_in=2)
+        runs.add(spark.createDataFrame([(doc, 7, 7), (doc, doc, 0)], "doc_id long, key_a long, key_b long"), doc)
+        runs.add(spark.createDataFrame([(99, 7, 7)], "doc_id long, key_a long, key_b long"), doc)  # a replay adds nothing
+    assert [run.count() for run in runs.in_force()] == [5, 2]  # batches 0 to 3 in one run, and batch 4
     shared = runs.keys().where("key_b = 7").first()
     assert (shared["documents"], shared["last_doc"]) == (5, 4)
+    with pytest.raises(ValueError, match="batch 6 does not follow"):
+        runs.add(spark.createDataFrame([], "doc_id long, key_a long, key_b long"), 6)
+
+
+def test_later_deliveries_lose_the_same_lines_as_one_run(spark, scratch, odd_texts):
+    texts = [(i, text) for i, text in odd_texts if i is not None]
+    middle = sorted({i for i, _ in texts})[len(texts) // 2]
+    parts = [documents(spark, [t for t in texts if (t[0] >= middle) == later]) for later in (False, True)]
+    content = lambda rows: sorted((r["doc_id"], r["text"] or "") for r in rows.collect())
+    whole = content(line_dedup.dedup_lines(documents(spark, texts)))
+    runs = lambda: line_dedup.LineRuns(spark, scratch)
+    line_dedup.dedup_lines(parts[0], runs=runs(), delivery=0)
+    new = content(line_dedup.dedup_lines(parts[1], runs=runs(), delivery=1))
+    assert new == [row for row in whole if row[0] >= middle]
+    old = content(line_dedup.dedup_lines(parts[0], runs=runs(), delivery=0))
+    assert old == [row for row in whole if row[0] < middle]
 
 
 def test_repeated_windows_equal_brute_force(spark):
