@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabula.plans import bodies, flowers, houses, lineitem, rain, ratings, recommend, reviews, vectors
 from tabula.plans.job import JobResult
-from tabula.streaming import rating_streams, review_streams
+from tabula.streaming import rating_streams, recommendations, review_streams
 
 Job = Callable[[SparkSession, str], "JobResult | DataFrame"]
 
@@ -112,6 +112,7 @@ JOBS: dict[str, Job] = {
     "rating_stream_hourly_users_approx": rating_streams.rating_stream_hourly_users_approx,
     "rating_stream_late_report": rating_streams.rating_stream_late_report,
     "rating_stream_model_refresh": rating_streams.rating_stream_model_refresh,
+    "recommend_from_stream": recommendations.recommend_from_stream_job,
     "review_stream_scoring": review_streams.review_stream_scoring,
 }
 
