@@ -73,12 +73,14 @@ class CurrentRatingsTable:
 
     def _parts(self) -> tuple[list[DataFrame], set[int]]:
         """The newest snapshot, if any, with the batches beside it, and the numbers of those."""
-        done = self.covered.committed()
+        done, batches = self.covered.committed(), self.batches.committed()
         newest = max(done, default=None)
-        inside = set() if newest is None else {r["batch_id"] for r in self.covered.read(newest).collect()}
-        beside = set(self.batches.committed()) - inside
+        inside = set() if newest is None else {r["batch_id"] for r in self.spark.read.parquet(done[newest]).collect()}
+        beside = set(batches) - inside
         parts = [] if newest is None else [self.snapshots.read(newest)]
-        return parts + [self.batches.read(b) for b in sorted(beside)], beside
+        if beside:
+            parts.append(self.spark.read.schema(self.SCHEMA).parquet(*[batches[b] for b in sorted(beside)]))
+        return parts, beside
 
     def read(self) -> DataFrame:
         """The current rating per key; empty before the first batch."""

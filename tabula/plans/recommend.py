@@ -103,9 +103,11 @@ def _exploded_recommendations(recs: DataFrame) -> DataFrame:
     )
 
 
-def top_titles(model: ALSModel, k: int = 10, rated: DataFrame | None = None) -> DataFrame:
-    """Top-k titles for every user of ``model``, without the pairs in ``rated``."""
+def top_titles(model: ALSModel, k: int = 10, rated: DataFrame | None = None, chosen: DataFrame | None = None) -> DataFrame:
+    """Top-k titles for every user of ``model``, or those in ``chosen`` (``user_id``), without the pairs in
+    ``rated``."""
     users = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
+    users = users if chosen is None else users.join(chosen, "user_id", "left_semi")
     titles = model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features")
     return top_products(users, titles, rated, k)
 

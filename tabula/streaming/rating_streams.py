@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabula.operators.current import CurrentRatingsTable, is_valid_rating
 from tabula.plans.ratings import EVENT_COLUMNS, MICROS_PER_SECOND, utc_day
-from tabula.plans.recommend import fit_ratings
+from tabula.plans.recommend import fit_ratings, top_titles
 from tabula.session import fresh_dir
 from tabula.sources.ratings import parse_rating_lines
 from tabula.sources.tables import SCHEMAS
@@ -183,7 +183,7 @@ def rating_stream_hourly_users_approx(
 
 
 def rating_stream_model_refresh(
-    spark: SparkSession, data_dir: str, k: int = 10, work_dir: str | None = None, refit_every: int = 1
+    spark: SparkSession, data_dir: str, k: int = 10, work_dir: str | None = None, refit_every: int = 16
 ) -> DataFrame:
     """Keep current ratings from the stream, refit the rating model periodically and serve each
     user's top-k titles from the latest fit.
@@ -209,19 +209,9 @@ def rating_stream_model_refresh(
         model = fit_ratings(current)
         # A replayed batch refits the same model; each fit is kept in its own new folder.
         model.save(posixpath.join(work_dir, "models", f"batch_id={batch_id}", uuid.uuid4().hex))
-        recs = model.recommendForAllUsers(k).select(
-            F.col("user").cast("bigint").alias("user_id"), F.posexplode("recommendations").alias("pos", "rec")
-        ).select(
-            "user_id",
-            (F.col("pos") + 1).cast("int").alias("rank"),
-            F.col("rec.item").cast("bigint").alias("item_id"),
-            F.col("rec.rating").cast("float").alias("score"),
-            F.lit(batch_id).cast("bigint").alias("model_version"),
-        )
-        served.write_batch(recs, batch_id)
+        served.write_batch(top_titles(model, k).withColumn("model_version", F.lit(batch_id).cast("bigint")), batch_id)
 
     events = _events(spark, data_dir, deduplicate=False)
     run_available(events.writeStream.foreachBatch(refresh), posixpath.join(work_dir, "checkpoint"))
-    rows = served.all_rows("user_id bigint, rank int, item_id bigint, score float, model_version bigint")
-    newest = rows.agg(F.max("batch_id").alias("b")).first()["b"]
-    return rows.where(F.col("batch_id") == newest).select("user_id", "rank", "item_id", "score", "model_version")
+    newest = served.newest_batch("user_id bigint, rank int, item_id bigint, score float, model_version bigint")
+    return newest.select("user_id", "rank", "item_id", "score", "model_version")

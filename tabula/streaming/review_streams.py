@@ -7,6 +7,7 @@ import posixpath
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tabula.plans.reviews import sentiment_pipeline, split_reviews
 from tabula.session import fresh_dir
@@ -31,7 +32,7 @@ def review_stream_scoring(
     """
     work_dir = work_dir or fresh_dir(spark, "review-stream-scoring")
     model_dir = model_dir or posixpath.join(work_dir, "model")
-    if not _exists(model_dir):
+    if not _exists(spark, model_dir):
         fit_sentiment_model(spark, data_dir, model_dir)
     model = PipelineModel.load(model_dir)
     reviews = review_words(stream_table(spark, data_dir, "review_lines"))
@@ -40,13 +41,15 @@ def review_stream_scoring(
     )
     out = posixpath.join(work_dir, "predictions")
     run_available(scored.writeStream.format("parquet").option("path", out), posixpath.join(work_dir, "checkpoint"))
-    return spark.read.parquet(out)
+    return spark.read.schema(scored.schema).parquet(out)
 
 
-def _exists(path: str) -> bool:
-    """Whether a saved pipeline can be loaded from ``path``."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a pipeline is saved in ``path``; one that can't be read still counts."""
     try:
-        PipelineModel.load(path)
+        spark.read.text(posixpath.join(path, "metadata"))
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False

@@ -48,6 +48,11 @@ class ChangelogSink:
         """Every stored row with its ``batch_id``."""
         return self.batches.read_all(schema)
 
+    def newest_batch(self, schema: str) -> DataFrame:
+        """The rows of the latest batch alone; empty (with ``schema``) before any."""
+        done = self.batches.committed()
+        return self.spark.read.schema(schema).parquet(done[max(done)]) if done else self.spark.createDataFrame([], schema)
+
     def latest(self, keys: list[str], values: list[str], schema: str | None = None) -> DataFrame:
         rows = self.batches.read_all(schema)
         newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
