@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -36,10 +38,12 @@ class ChangelogSink:
     """Rows emitted per micro-batch, each batch stored exactly once (see ``CommittedBatches``);
     the row of the latest batch per key is the current value."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_every = compact_every
         self.batches = CommittedBatches(spark, self.path)
+        self.snapshots = CommittedBatches(spark, posixpath.join(self.path, "snapshots"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.batches.write(batch, batch_id)
@@ -54,6 +58,18 @@ class ChangelogSink:
         return self.spark.read.schema(schema).parquet(done[max(done)]) if done else self.spark.createDataFrame([], schema)
 
     def latest(self, keys: list[str], values: list[str], schema: str | None = None) -> DataFrame:
-        rows = self.batches.read_all(schema)
+        """The latest row per key. Where ``compact_every`` batches have come since the last snapshot, the
+        result is stored as a new one, so later reads start from there."""
+        taken = self.snapshots.committed()
+        upto = max(taken, default=-1)
+        later = [b for b in self.batches.committed() if b > upto]
+        rows = self.batches.read_all(schema).where(F.col("batch_id") > upto) if later or not taken else None
+        if taken:
+            snapshot = self.spark.read.parquet(taken[upto]).withColumn("batch_id", F.lit(upto).cast("long"))
+            rows = snapshot if rows is None else rows.select(snapshot.columns).unionByName(snapshot)
         newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-        return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+        current = rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+        if len(later) < self.compact_every:
+            return current
+        self.snapshots.write(current, max(later))
+        return self.snapshots.read(max(later))

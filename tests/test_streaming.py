@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabula.plans import ratings, reviews
 from tabula.streaming import rating_streams, review_streams
+from tabula.streaming.runner import ChangelogSink
 
 
 def _split_table(src_dir: str, name: str, dest: str, parts: int) -> list[str]:
@@ -132,3 +133,14 @@ def test_model_refresh_serves_top_lists_of_the_latest_fit(spark, tmp_path, small
         rows.sort(key=lambda r: r["rank"])
         assert [r["rank"] for r in rows] == list(range(1, min(10, titles) + 1))
         assert all(b["score"] <= a["score"] + 1e-6 for a, b in zip(rows, rows[1:]))
+
+
+def test_changelog_reads_start_from_the_last_snapshot(spark, scratch):
+    sink, expected = ChangelogSink(spark, scratch, compact_every=3), {}
+    for batch in range(8):
+        rows = [(batch % 3, batch), (10 + batch, batch)]
+        sink.write_batch(spark.createDataFrame(rows, "key long, value long"), batch)
+        expected.update(rows)
+        if batch != 5:
+            assert dict(sink.latest(["key"], ["value"]).collect()) == expected
+    assert sorted(sink.snapshots.committed()) == [2, 6]
