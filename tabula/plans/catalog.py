@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabula.plans import audience, bodies, flowers, houses, lineitem, rain, ratings, recommend, reviews, vectors
+from tabula.plans import audience, bodies, flowers, houses, lineitem, promotion, rain, ratings, recommend, reviews, vectors
 from tabula.plans.job import JobResult
 from tabula.streaming import rating_streams, recommendations, review_streams
 
@@ -80,6 +80,7 @@ JOBS: dict[str, Job] = {
     "recommender_full_run": recommend.recommender_full_run_job,
     "recommender_time_backtest": recommend.recommender_time_backtest_job,
     "recommender_ranking_quality": audience.recommender_ranking_quality_job,
+    "recommender_model_promotion": promotion.recommender_model_promotion_job,
     "user_taste_groups": audience.user_taste_groups_job,
     "titles_liked_together": recommend.titles_liked_together,
     "review_prep": reviews.review_prep_job,

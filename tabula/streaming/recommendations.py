@@ -15,13 +15,12 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.operators.current import CurrentRatingsTable, current_ratings, is_valid_rating
+from tabula.operators.current import CurrentRatingsTable, is_valid_rating
 from tabula.operators.top_products import top_products
 from tabula.plans.job import JobResult
-from tabula.plans.recommend import RANK, REG, fit_ratings
+from tabula.plans.promotion import saved_model
+from tabula.plans.recommend import RANK, REG
 from tabula.session import fresh_dir
-from tabula.sinks import CommittedBatches
-from tabula.sources.tables import read_table
 from tabula.streaming.runner import ChangelogSink, run_available, stream_table
 
 TITLES = "item_id bigint, features array<float>"
@@ -55,24 +54,15 @@ def user_factors(ratings: DataFrame, titles: DataFrame, reg: float = REG, rank:
 
 
 def saved_titles(spark: SparkSession, data_dir: str, work_dir: str, fitted_before: str) -> DataFrame:
-    """The title factors of the model saved in ``work_dir``. Without one, a model is first fitted on the
-    ratings loaded before ``fitted_before``; no such rating gives no titles."""
-    models = CommittedBatches(spark, posixpath.join(work_dir, "models"))
-    if 0 not in models.committed():
-        early = read_table(spark, data_dir, "movie_ratings").where(F.col("loaded_at") < F.to_timestamp(F.lit(fitted_before)))
-        known = current_ratings(early).select(F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"), "rating")
-        path = None if known.isEmpty() else fresh_dir(spark, "rating-model")
-        if path:
-            fit_ratings(known).save(path)
-        models.write(spark.createDataFrame([(path,)], "path string"), 0)
-    path = models.read(0).first()["path"]
+    """The title factors of the model that `saved_model` keeps in ``work_dir``; none without a model."""
+    path = saved_model(spark, data_dir, work_dir, fitted_before)
     if path is None:
         return spark.createDataFrame([], TITLES)
     return ALSModel.load(path).itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features")
 
 
 def recommend_from_stream_job(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, fitted_before: str = "2025-07-01T00:00:00Z", k: int = 10
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, fitted_before: str = "2025-07-01", k: int = 10
 ) -> JobResult:
     """Each user's ``k`` best unrated titles after all events that have arrived, and the title factors.
 
