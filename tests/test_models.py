@@ -223,3 +223,9 @@ def test_review_length_quantiles_within_rank_error(spark, medium_dir):
             lo = vals.index(v) + 1
             hi = n - vals[::-1].index(v)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+@pytest.mark.parametrize("classes", [2, 2156, 40_000])
+def test_scores_of_a_block_of_listings_take_little_memory(classes):
+    listings = houses.price_class_model(classes).getMaxBlockSizeInMB() * 2**20 / 16
+    assert 1 <= listings and listings * classes * 8 <= 2**24
