@@ -108,3 +108,10 @@ def test_movie_recommend(spark, medium_dir):
     top = result.sides["top_titles"]
     assert top.select("user_id").distinct().count() >= 1
     assert top.groupBy("user_id").agg(F.max("rank").alias("m")).where("m > 10").count() == 0
+
+
+def test_blocks_of_the_rating_model_follow_the_slots_not_the_ratings():
+    from tabula.plans.recommend import als_blocks
+
+    assert als_blocks(20_000, 12) == als_blocks(18_000_000, 12) == (12, 7)
+    assert als_blocks(110_000_000, 12) == (14, 14)
