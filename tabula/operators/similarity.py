@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 OUTPUT_SCHEMA = "id long, other_id long, cosine double"
 
 
-def _top_k_pairs(k: int, chunk: int = 1024):
+def _top_k_pairs(k: int, chunk: int = 128):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"id": [], "other_id": [], "cosine": []})
