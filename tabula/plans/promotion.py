@@ -17,7 +17,7 @@ from tabula.operators.current import current_ratings, is_valid_rating
 from tabula.plans.job import JobResult
 from tabula.plans.recommend import fit_ratings
 from tabula.session import fresh_dir
-from tabula.sinks import CommittedBatches
+from tabula.sinks import CommittedBatches, stored
 from tabula.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def saved_model(spark: SparkSession, data_dir: str, work_dir: str, day: str) ->
     versions, version = CommittedBatches(spark, posixpath.join(work_dir, "models")), int(day.replace("-", ""))
     if version not in versions.committed():
         early = read_table(spark, data_dir, "movie_ratings").where(F.col("loaded_at") < _midnight(day))
-        known = _for_model(current_ratings(early))
+        known = stored(_for_model(current_ratings(early)), "known-ratings")
         path = None if known.isEmpty() else fresh_dir(spark, "rating-model")
         if path:
             fit_ratings(known).save(path)
