@@ -31,8 +31,8 @@ def user_factors(ratings: DataFrame, titles: DataFrame, reg: float = REG, rank:
     """``user_id, features``: the factors ``x`` that minimise the sum of ``(rating - x·f)^2`` plus
     ``reg * n * |x|^2`` over a user's ``n`` ratings of ``titles`` (``item_id, features``).
 
-    The sums behind each equation are partly added before the shuffle, however many titles a user rated.
-    Users without a rating of these titles have no row.
+    A user's ratings are brought together with the titles' factors: the 65 sums of an equation take more
+    room than the factors of a few titles. Users without a rating of these titles have no row.
     """
     f = [F.get("features", i).cast("double") for i in range(rank)]
     pairs = [(i, j) for i in range(rank) for j in range(i, rank)]
@@ -49,7 +49,8 @@ def user_factors(ratings: DataFrame, titles: DataFrame, reg: float = REG, rank:
         left[:, range(rank), range(rank)] += reg * n.to_numpy()[:, None]
         return pd.Series(list(np.linalg.solve(left, values[:, len(rows) :, None])[:, :, 0]))
 
-    equations = ratings.join(titles, "item_id").groupBy("user_id").agg(F.count("*").alias("n"), F.array(*sums).alias("equation"))
+    rated = ratings.join(titles, "item_id").select("user_id", "rating", "features").repartition("user_id")
+    equations = rated.groupBy("user_id").agg(F.count("*").alias("n"), F.array(*sums).alias("equation"))
     return equations.select("user_id", solved("n", "equation").alias("features"))
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tabula.sources.tables import SCHEMAS
-from tabula.streaming.recommendations import recommend_from_stream_job
+from tabula.streaming.recommendations import recommend_from_stream_job, user_factors
 
 UTC = dt.timezone.utc
 
@@ -76,3 +76,10 @@ def test_lists_follow_the_stream_over_a_restart(spark, tmp_path):
 def test_no_early_rating_gives_no_lists(spark, tmp_path):
     _write(spark, _events([1], 9, 3), str(tmp_path / "movie_ratings.parquet"))
     assert recommend_from_stream_job(spark, str(tmp_path), work_dir=str(tmp_path / "work")).main.isEmpty()
+
+
+def test_sums_of_a_users_equation_are_not_shuffled(spark):
+    ratings = spark.range(100).selectExpr("id % 7 AS user_id", "id AS item_id", "float(1 + id % 5) AS rating")
+    titles = spark.range(100).selectExpr("id AS item_id", "transform(sequence(1, 10), i -> float(i * id % 11)) AS features")
+    plan = user_factors(ratings, titles)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("partial_sum") < plan.index("Exchange")
