@@ -127,3 +127,10 @@ def test_full_run_goes_on_behind_finished_stages(spark, medium_dir, scratch):
         lists[r["user_id"]].add(r["item_id"])
     assert not rated & {(r["user_id"], r["item_id"]) for r in rows}
     assert {u: len(items) for u, items in lists.items()} == {u: min(10, n) for u, n in seen.items() if n}
+
+
+def test_users_and_titles_are_dealt_into_few_large_blocks():
+    from tabula.operators.top_products import _blocks
+
+    assert _blocks(400_000, 4096, 12) == 13 and _blocks(2_400_000, 4096, 12) == 74
+    assert _blocks(40_000, 4096, 12) == 10 and _blocks(100, 4096, 12) == 1
