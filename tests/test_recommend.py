@@ -114,4 +114,5 @@ def test_blocks_of_the_rating_model_follow_the_slots_not_the_ratings():
     from tabula.plans.recommend import als_blocks
 
     assert als_blocks(20_000, 12) == als_blocks(18_000_000, 12) == (12, 7)
-    assert als_blocks(110_000_000, 12) == (14, 14)
+    assert als_blocks(110_000_000, 12) == als_blocks(135_000_000, 12) == (12, 7)
+    assert als_blocks(280_000_000, 12) == (15, 15)
