@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tabula.plans import audience
-from tabula.plans.recommend import rating_pairs
+from tabula.plans.recommend import rating_pairs, stored_pairs
 
 
 def test_ranking_quality_equals_its_lists(spark, small_dir):
@@ -41,6 +41,15 @@ def test_ranking_quality_equals_its_lists(spark, small_dir):
         assert row[f"{name}_ndcg"] == pytest.approx(np.mean([gain(hits[u]) / ideal[u] for u in users]))
 
 
+def test_stored_pairs_hold_only_what_lists_and_models_read(spark, small_dir):
+    pairs = stored_pairs(spark, small_dir)
+    files = spark.read.parquet(*pairs.inputFiles())
+    assert files.columns == ["user_id", "item_id", "rating", "side"]
+    columns = ["user_id", "item_id", "rating", "side", "user", "item"]
+    assert pairs.columns == columns
+    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, rating_pairs(spark, small_dir).select(*columns).collect()))
+
+
 def test_users_are_in_the_group_of_their_nearest_centre(spark, small_dir):
     result = audience.user_taste_groups_job(spark, small_dir)
     rows = result.main.collect()
