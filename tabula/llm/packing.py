@@ -117,8 +117,9 @@ class Bm25:
         self.size = len(documents)
         counted = [np.unique(ids, return_counts=True) for ids in documents]
         terms = np.concatenate([t for t, _ in counted])
-        tf = np.concatenate([n for _, n in counted])
-        owner = np.repeat(np.arange(self.size), [len(t) for t, _ in counted])
+        tf = np.concatenate([n for _, n in counted], dtype=np.int32)
+        owner = np.repeat(np.arange(self.size, dtype=np.int32), [len(t) for t, _ in counted])
+        del counted
         length = np.array([len(ids) for ids in documents], float)
         weights = id_weights(np.bincount(terms), self.size) if weights is None else weights
         common = 2 * np.bincount(terms, minlength=len(weights)) > self.size
@@ -127,7 +128,7 @@ class Bm25:
         weight = weights[terms] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length[owner] / (mean_length or length.mean())))
         self.of_document = np.split(terms, np.searchsorted(owner, np.arange(1, self.size)))
         order = np.argsort(terms, kind="stable")
-        self.owner, self.weight = owner[order], weight[order]
+        self.owner, self.weight = owner[order].astype(np.int64), weight[order]
         self.first = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(weights)))])
 
     def neighbours(self, document: int, unused: np.ndarray, most: int = 64) -> np.ndarray:
@@ -270,7 +271,8 @@ def in_shards(tokens: DataFrame, corpus: Corpus) -> DataFrame:
 
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
     keys, documents, tokens, shard = [], [], 0, None
-    for batch in batches:
+    # Only few rows of a batch are copied at a time, as its ids may take much more room than a shard's.
+    for batch in (whole.slice(at, 256) for whole in batches for at in range(0, len(whole), 256)):
         for branch, part, key, ids in zip(*(batch.column(name).to_pylist() for name in ("branch", "slice", "doc_id", "ids"))):
             if keys and ((branch, part) != shard or len(keys) == 2 * SHARD_DOCUMENTS or tokens >= SHARD_TOKENS):
                 yield keys, documents

@@ -6,9 +6,11 @@ import collections
 import math
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -252,6 +254,20 @@ def test_documents_of_one_vocabulary_share_a_shard():
     assert len(corpus.cuts) == 3 and together[alike].mean() > 0.6 and together[~alike].mean() < 0.15
 
 
+def test_a_shard_is_read_without_a_copy_of_its_whole_batch():
+    ids = np.arange(1024, dtype="<u4").tobytes()
+    numbers = pa.array(range(8192))
+    batch = pa.RecordBatch.from_arrays([pa.array([n // 512 for n in range(8192)]), pa.array([0] * 8192), numbers, pa.array([ids] * 8192)], ["branch", "slice", "doc_id", "ids"])
+    tracemalloc.start()
+    try:
+        sizes = [len(keys) for keys, _ in packing._shards([batch])]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes == [512] * 16
+    assert peak < 4 * 512 * len(ids) < 8192 * len(ids) / 2
+
+
 def test_packing_does_not_depend_on_the_files(spark, tokenizer_dir):
     rng = random.Random(9)
     rows = [(i, " ".join(rng.choices(["oak", "elm", "ash", "fir", "yew"], k=rng.randint(0, 60)))) for i in range(300)]
