@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,17 @@ SHARD_DOCUMENTS, SHARD_TOKENS = 4096, 1 << 23
 SAMPLE_DOCUMENTS, SAMPLE_IDS = 4096, 1024
 #: Directions, and the most branches; a branch with more documents than a shard is dealt out over several.
 DIRECTIONS, BRANCHES = 8, 512
+#: The index of a shard forgets its placed documents whenever this share of those in it is left.
+LEFT_TO_SHRINK = 0.8
+
+
+def id_type(end_id: int) -> np.dtype:
+    """How ids are stored between the steps: in 16 bits if all of them fit, which halves what is moved."""
+    return np.dtype("<u2" if max(END_OF_TEXT_ID, end_id) < 1 << 16 else "<u4")
+
+
+def read_ids(ids: bytes | pa.Buffer, stored_as: np.dtype) -> np.ndarray:
+    return np.frombuffer(ids, stored_as).astype("<u4", copy=False)
 
 
 class TokenIds:
@@ -131,13 +143,21 @@ class Bm25:
         self.owner, self.weight = owner[order].astype(np.int64), weight[order]
         self.first = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(weights)))])
 
+    def shrink(self, unused: np.ndarray) -> None:
+        """Forgets what only finds documents that are not ``unused``. They can still be asked about."""
+        keep = unused[self.owner]
+        self.first = np.concatenate([[0], np.cumsum(keep)])[self.first]
+        self.owner, self.weight = self.owner[keep], self.weight[keep]
+
     def neighbours(self, document: int, unused: np.ndarray, most: int = 64) -> np.ndarray:
         """The ``most`` best unused documents that share a weighted id with ``document``, best first.
         All its ids count."""
         terms = self.of_document[document]
-        if not len(terms):
-            return terms
-        runs = [slice(*ends) for ends in zip(self.first[terms].tolist(), self.first[terms + 1].tolist())]
+        starts, ends = self.first[terms], self.first[terms + 1]
+        held = ends > starts
+        if not held.any():
+            return terms[:0]
+        runs = list(map(slice, starts[held].tolist(), ends[held].tolist()))
         owner, weight = (np.concatenate([of[run] for run in runs]) for of in (self.owner, self.weight))
         scores = np.bincount(owner, weight, self.size) * unused
         best = np.argpartition(-scores, most)[:most] if self.size > most else np.arange(self.size)
@@ -195,12 +215,16 @@ class Packer:
 def pack_shard(packer: Packer, keys: list, documents: list[np.ndarray], weights: np.ndarray | None = None, mean_length: float | None = None) -> None:
     """Places every document of a shard once: seeds in order, each followed by its neighbours."""
     index, unused = Bm25(documents, weights, mean_length), np.ones(len(documents), bool)
+    indexed = len(documents)
     for seed in range(len(documents)):
         if not unused[seed]:
             continue
         unused[seed] = False
         packer.place(keys[seed], documents[seed])
         opener = seed
+        if (left := np.count_nonzero(unused)) < LEFT_TO_SHRINK * indexed:
+            index.shrink(unused)
+            indexed = left
         while packer.open and len(found := index.neighbours(opener, unused)):
             for near in found:
                 unused[near], before = False, packer.sequence
@@ -211,24 +235,31 @@ def pack_shard(packer: Packer, keys: list, documents: list[np.ndarray], weights:
 
 
 def token_ids(documents: DataFrame, ranks_path: str, end_id: int) -> DataFrame:
-    """``doc_id``, ``ids`` (little-endian unsigned 32-bit, ``end_id`` behind the text) of every row."""
+    """``doc_id``, ``ids`` (of ``id_type``, ``end_id`` behind the text) and ``hash`` of both for every row."""
+    stored_as = id_type(end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids, end = TokenIds(ranks_path), np.array([end_id], "<u4").tobytes()
         for batch in (whole.slice(at, 1024) for whole in batches for at in range(0, len(whole), 1024)):
-            ids = [to_ids(text.as_py() or "") + end for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            ids, hashes = [], []
+            for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                whole = to_ids(text.as_py() or "") + end
+                seed = 42 if key is None else xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
+                hashes.append(xxhash.xxh64_intdigest(whole, seed))
+                ids.append(np.frombuffer(whole, "<u4").astype(stored_as).tobytes())
+            columns = [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(np.array(hashes, np.uint64).view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "hash"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary, hash long")
 
 
-def id_frequencies(tokens: DataFrame) -> np.ndarray:
+def id_frequencies(tokens: DataFrame, stored_as: np.dtype) -> np.ndarray:
     """How many documents hold each token id; there are as many ids as the tokenizer has."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(0, np.int64)
         for batch in batches:
-            terms = np.concatenate([np.zeros(0, "<u4"), *(np.unique(np.frombuffer(ids.as_buffer(), "<u4")) for ids in batch.column("ids"))])
+            terms = np.concatenate([np.zeros(0, "<u4"), *(np.unique(read_ids(ids.as_buffer(), stored_as)) for ids in batch.column("ids"))])
             found = np.bincount(terms, minlength=len(held))
             found[: len(held)] += held
             held = found
@@ -241,35 +272,34 @@ def id_frequencies(tokens: DataFrame) -> np.ndarray:
     return frequencies
 
 
-def id_sample(tokens: DataFrame) -> list[np.ndarray]:
+def id_sample(tokens: DataFrame, stored_as: np.dtype) -> list[np.ndarray]:
     """The first ids of ``SAMPLE_DOCUMENTS`` different documents, the same ones on every run. They are chosen
     by their hashes, so that no ids move but theirs."""
-    hashed = tokens.withColumn("order", F.xxhash64("doc_id", "ids"))
-    last = hashed.select("order").distinct().orderBy("order").limit(SAMPLE_DOCUMENTS).agg(F.max("order").alias("order")).first()["order"]
+    last = tokens.select("hash").distinct().orderBy("hash").limit(SAMPLE_DOCUMENTS).agg(F.max("hash").alias("hash")).first()["hash"]
     if last is None:
         return []
-    chosen = hashed.where(F.col("order") <= last).select("order", F.substring("ids", 1, 4 * SAMPLE_IDS).alias("ids"))
-    rows = chosen.groupBy("order").agg(F.min("ids").alias("ids")).collect()
-    return [np.frombuffer(r["ids"], "<u4") for r in sorted(rows)]
+    chosen = tokens.where(F.col("hash") <= last).select("hash", F.substring("ids", 1, stored_as.itemsize * SAMPLE_IDS).alias("ids"))
+    rows = chosen.groupBy("hash").agg(F.min("ids").alias("ids")).collect()
+    return [read_ids(r["ids"], stored_as) for r in sorted(rows)]
 
 
-def in_shards(tokens: DataFrame, corpus: Corpus) -> DataFrame:
+def in_shards(tokens: DataFrame, corpus: Corpus, stored_as: np.dtype) -> DataFrame:
     """``branch``, ``slice``, ``doc_id``, ``ids``: the documents of one branch side by side, those of a large
     one dealt out by hash, so that no task gets more of it than others do."""
     shared = tokens.sparkSession.sparkContext.broadcast(corpus)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            branches = [shared.value.branch(np.frombuffer(ids.as_buffer(), "<u4")) for ids in batch.column("ids")]
+            branches = [shared.value.branch(read_ids(ids.as_buffer(), stored_as)) for ids in batch.column("ids")]
             yield batch.append_column("branch", pa.array(branches, pa.int64()))
 
-    placed = tokens.mapInArrow(place, "doc_id long, ids binary, branch long") if len(corpus.cuts) else tokens.withColumn("branch", F.lit(0).cast("long"))
+    placed = tokens.mapInArrow(place, "doc_id long, ids binary, hash long, branch long") if len(corpus.cuts) else tokens.withColumn("branch", F.lit(0).cast("long"))
     slices = F.get(F.array(*[F.lit(n) for n in corpus.slices]), F.col("branch").cast("int"))
-    dealt = placed.withColumn("slice", F.pmod(F.xxhash64("doc_id", "ids"), slices))
+    dealt = placed.withColumn("slice", F.pmod("hash", slices))
     return dealt.select("branch", "slice", "doc_id", "ids").repartition("branch", "slice").sortWithinPartitions("branch", "slice", "doc_id", "ids")
 
 
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
+def _shards(batches: Iterable[pa.RecordBatch], stored_as: np.dtype = np.dtype("<u4")) -> Iterator[tuple[list, list[np.ndarray]]]:
     keys, documents, tokens, shard = [], [], 0, None
     # Only few rows of a batch are copied at a time, as its ids may take much more room than a shard's.
     for batch in (whole.slice(at, 256) for whole in batches for at in range(0, len(whole), 256)):
@@ -279,7 +309,7 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[np.n
                 keys, documents, tokens = [], [], 0
             shard = branch, part
             keys.append(key)
-            documents.append(np.frombuffer(ids, "<u4"))
+            documents.append(read_ids(ids, stored_as))
             tokens += len(documents[-1])
     if keys:
         yield keys, documents
@@ -297,22 +327,22 @@ def pack(documents: DataFrame, ranks_path: str, window: int = 2048, end_id: int
     null text is empty. Rows with equal or null ``doc_id`` are packed as separate documents. What lies
     beside what depends on the documents alone, not on the files that they come in.
     """
-    tokens = stored(token_ids(documents, ranks_path, end_id), "token-ids")
-    size = tokens.agg(F.count("*").alias("documents"), F.avg(F.octet_length("ids") / 4).alias("mean")).first()
-    sample = id_sample(tokens)
-    corpus = fit_corpus(sample, id_frequencies(tokens), size["documents"], size["mean"] or 1.0)
+    tokens, stored_as = stored(token_ids(documents, ranks_path, end_id), "token-ids"), id_type(end_id)
+    size = tokens.agg(F.count("*").alias("documents"), F.avg(F.octet_length("ids") / stored_as.itemsize).alias("mean")).first()
+    sample = id_sample(tokens, stored_as)
+    corpus = fit_corpus(sample, id_frequencies(tokens, stored_as), size["documents"], size["mean"] or 1.0)
     shared = documents.sparkSession.sparkContext.broadcast((corpus.weights, corpus.mean_length))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(window, TaskContext.get().partitionId() << 36)
-        for keys, ids in _shards(batches):
+        for keys, ids in _shards(batches, stored_as):
             pack_shard(packer, keys, ids, *shared.value)
             yield _rows(packer.take())
         packer.close()
         yield _rows(packer.take())
 
     schema = ", ".join(f"{f.name} {'binary' if f.name == 'ids' else 'long'}" for f in PIECES)
-    pieces = in_shards(tokens, corpus).mapInArrow(pack_partition, schema)
+    pieces = in_shards(tokens, corpus, stored_as).mapInArrow(pack_partition, schema)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -268,6 +268,26 @@ def test_a_shard_is_read_without_a_copy_of_its_whole_batch():
     assert peak < 4 * 512 * len(ids) < 8192 * len(ids) / 2
 
 
+def test_stored_ids_take_two_bytes_where_all_fit(spark, tokenizer_dir, tokenizer):
+    ranks = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
+    documents = spark.createDataFrame([(1, "oak and elm"), (None, "oak"), (-3, None)], "doc_id long, text string")
+    for end_id, width in ((1, "<u2"), (70_000, "<u4")):
+        for row in packing.token_ids(documents, ranks, end_id).collect():
+            text = {1: "oak and elm", None: "oak", -3: ""}[row["doc_id"]]
+            assert row["ids"] == np.array([*tokenizer.encode(text, add_special_tokens=False).ids, end_id], width).tobytes()
+
+
+def test_an_index_that_forgets_placed_documents_finds_the_same():
+    rng = np.random.default_rng(8)
+    shelf = [rng.choice(300, 40).astype("<u4") for _ in range(200)]
+    unused = rng.random(200) < 0.5
+    whole, small = packing.Bm25(shelf), packing.Bm25(shelf)
+    small.shrink(unused)
+    assert len(small.owner) < 0.7 * len(whole.owner)
+    for document in range(200):
+        assert small.neighbours(document, unused).tolist() == whole.neighbours(document, unused).tolist()
+
+
 def test_packing_does_not_depend_on_the_files(spark, tokenizer_dir):
     rng = random.Random(9)
     rows = [(i, " ".join(rng.choices(["oak", "elm", "ash", "fir", "yew"], k=rng.randint(0, 60)))) for i in range(300)]
