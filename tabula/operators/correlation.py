Spearman matrix: ranks are worked out once and kept for both passes

Symptom: vector_correlation_matrices shuffles several times what it reads.
Evidence: The matrix reads its rows twice, first for means and variances and then for products. Each pass ranked all values again, with the join and the regrouping by row that this takes.
Fix: The ranked rows are written once to the checkpoint folder, and both passes read them there.
Effect: at 1 GB of input CPU 690 -> 612 s, shuffle 0.56 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.13 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2829 -> 2310 s, shuffle 3.38 -> 1.69 GB, spill 0.76 -> 0.38 GB, read 0.99 -> 0.80 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 676 -> 561 s, shuffle 0.56 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -115,10 +115,12 @@ def correlation_of_arrays(df: DataFrame, array: str, methods: Sequence[str] = ME
     rows = df.where(F.col(array).isNotNull() & ~F.exists(array, lambda x: x.isNull()))
     matrices = [pearson_matrix(rows, array)] if "pearson" in methods else []
     if "spearman" in methods:
+        checkpoint_root(df.sparkSession)
         if key is None:
-            checkpoint_root(df.sparkSession)
             key, rows = "row", rows.select(F.monotonically_increasing_id().alias("row"), array).checkpoint()
-        matrices.append(pearson_matrix(ranked(rows, array, key), "xs", "spearman"))
+        # The matrix reads its rows twice, and ranks take several shuffles.
+        ranks = ranked(rows, array, key).checkpoint()
+        matrices.append(pearson_matrix(ranks, "xs", "spearman"))
     both = matrices[0] if len(matrices) == 1 else matrices[0].join(matrices[1], ["i", "j"])
     return both.select("i", "j", *methods)
 

@@ -41,3 +41,12 @@ def test_rows_with_gaps_are_left_out(spark):
     got = correlation_of_arrays(spark.createDataFrame(rows, "xs array<double>"), "xs").collect()
     assert {(r["i"], r["j"]): (round(r["pearson"], 9), round(r["spearman"], 9)) for r in got} == {(0, 0): (1, 1), (0, 1): (-1, -1), (1, 0): (-1, -1), (1, 1): (1, 1)}
     assert correlation_of_arrays(spark.createDataFrame(rows[3:4], "xs array<double>"), "xs").count() == 0
+
+
+def test_ranks_are_worked_out_once(spark):
+    rows = [(1, [1.0, 4.0]), (2, [2.0, 4.0]), (3, [2.0, 1.0]), (4, None), (5, [None, 1.0])]
+    frame = spark.createDataFrame(rows, "id long, xs array<double>")
+    matrix = correlation_of_arrays(frame, "xs", ["spearman"], key="id")
+    plan = matrix._jdf.queryExecution().optimizedPlan().toString()
+    assert "posexplode" not in plan and "collect_list" not in plan
+    assert {(r["i"], r["j"]): round(r["spearman"], 9) for r in matrix.collect()} == {(0, 0): 1, (0, 1): -0.5, (1, 0): -0.5, (1, 1): 1}
