@@ -5,10 +5,12 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from datetime import datetime
 
 import pytest
 
 from tabula.plans import bodies, flowers, houses, rain, ratings, reviews, vectors
+from tabula.sources.tables import SCHEMAS
 
 SQL_JOBS = {
     "flower_column_summary": flowers.flower_column_summary,
@@ -73,3 +75,26 @@ def test_windows_are_partitioned_or_after_a_limit(spark, small_dir):
     assert all(s for s in specs)
     preview = _plan(flowers.flower_random_preview(spark, small_dir))
     assert "TakeOrderedAndProject" in preview
+
+
+def test_user_summary_sends_the_latest_rating_time_once(spark, scratch):
+    day = [None, *(datetime(2025, 1, d) for d in range(1, 10))]
+    rows = [  # made up for this test
+        (1, 10, 4.0, day[2], day[2]),
+        (1, 10, 4.0, day[2], day[2]),
+        (1, 10, 3.0, day[5], day[5]),
+        (1, 10, 9.0, day[9], day[9]),
+        (1, 11, 5.0, None, day[1]),
+        (2, 10, None, day[1], day[1]),
+        (3, 10, 2.0, None, None),
+        (None, 12, 1.0, day[3], day[3]),
+    ]
+    spark.createDataFrame(rows, SCHEMAS["movie_ratings"]).write.parquet(f"{scratch}/movie_ratings.parquet")
+    summary = ratings.user_rating_summary(spark, scratch)
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max(CASE WHEN") == 1
+    assert {tuple(r) for r in summary.collect()} == {
+        (1, 2, 4.0, day[2], day[5], 1),
+        (3, 1, 2.0, None, None, 0),
+        (None, 1, 1.0, day[3], day[3], 0),
+    }
